@@ -17,7 +17,6 @@ from waybill.model import ddl
 ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_TYPES = {"string": "STRING", "timestamp": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 _END_MARK = "_end_of_text"
 
 
@@ -34,19 +33,21 @@ def with_json_fields(rows: DataFrame, text: Column, columns: Mapping[str, str])
     wrapped = F.concat(
         F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]")
     )
-    schema = f"array<struct<{ddl(dict.fromkeys([*columns, _END_MARK], 'variant'))}>>"
-    parsed = with_computed(
-        rows, {"_values": F.from_json(wrapped, schema, _STANDARD_JSON), "_mark": mark}
-    )
+    fields = ddl(dict.fromkeys(columns, "variant") | {_END_MARK: "bigint"})
+    values = F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
+    parsed = with_computed(rows, {"_values": values, "_mark": mark})
 
     document, end = F.get("_values", 0), F.get("_values", 1)[_END_MARK]
-    well_formed = document.isNotNull() & end.try_cast("bigint").eqNullSafe(F.col("_mark"))
-    fields = {
-        name: F.when(F.col("well_formed"), _typed(document[name], kind))
+    checked = parsed.withColumn("well_formed", document.isNotNull() & end.eqNullSafe(F.col("_mark")))
+    scalars = {
+        f"_{name}": F.when(F.col("well_formed"), _scalar(document[name], kind))
+        for name, kind in columns.items()
+    }
+    typed = {
+        name: iso_instant(F.col(f"_{name}")) if kind == "timestamp" else F.col(f"_{name}")
         for name, kind in columns.items()
     }
-    checked = parsed.withColumn("well_formed", well_formed)
-    return with_computed(checked, fields).drop("_values", "_mark")
+    return with_computed(checked.withColumns(scalars), typed).drop("_values", "_mark", *scalars)
 
 
 def iso_instant(text: Column) -> Column:
@@ -58,6 +59,8 @@ def iso_instant(text: Column) -> Column:
     return F.when(matches_whole(text, ISO_INSTANT), complete.try_cast("timestamp"))
 
 
-def _typed(value: Column, kind: str) -> Column:
-    converted = iso_instant(value.cast("string")) if kind == "timestamp" else value.try_cast(kind)
-    return F.when(F.schema_of_variant(value) == _JSON_TYPES[kind], converted)
+def _scalar(value: Column, kind: str) -> Column:
+    """The integer or the string that a field of this kind needs; null if it is anything else."""
+    if kind in ("int", "bigint"):
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

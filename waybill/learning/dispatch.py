@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, elapsed, utc_day, utc_hour_of_day
-from waybill.learning.linear import category_tokens, with_estimate, with_probabilities, word_tokens
+from waybill.learning.linear import category_tokens, with_estimate, with_probability, word_tokens
 from waybill.model import DELIVERED, ENDED, RETURNED
 from waybill.plans.timeline import journeys
 from waybill.sources import dataset
@@ -38,11 +38,11 @@ def score_return_risk(events: DataFrame, train_before: datetime) -> DataFrame:
         {"tokens": tokens, "label": F.col("end_status") == RETURNED}
     )
     past, upcoming = _split(shipments, train_before)
-    return with_probabilities(past, upcoming, [False, True], prior_spread=0.4).select(
+    return with_probability(past, upcoming, prior_spread=0.4).select(
         "tracking_id",
         "shipped_at",
         F.col("label").alias("was_returned"),
-        F.col("probabilities")[1].alias("risk"),
+        F.col("probability").alias("risk"),
     )
 
 

@@ -1,27 +1,29 @@
-"""Linear models over hashed tokens such as ``carrier=DHL``.
+"""Linear models over tokens such as ``carrier=DHL``.
 
-Hashing needs no vocabulary, so the model has the same size at any data volume, and null or unseen
-values are just tokens without weight. The penalty is a fixed prior on each weight: it keeps rare
-tokens harmless on a small history and fades as the history grows.
+Training rows have ``tokens`` and a ``label``; rows to be scored have ``tokens``. A model weighs
+the commonest tokens of its training rows, so it has the same size at any data volume, and unseen
+values simply carry no weight. All three models are fitted from sums that take one or a few passes
+over the rows, where a gradient method would take dozens.
 
-Training rows have ``tokens`` and a ``label``; rows to be scored have ``tokens``.
+``prior_spread`` is how far a single token is expected to move the answer. It sets a penalty that
+keeps rare tokens harmless on a short history and fades as the history grows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import ColumnOrName, as_column
-from waybill.workspace import cached
 
-FEATURES = 1 << 14
-MAX_ITERATIONS = 40
-TOLERANCE = 1e-4
+# A regression solves a system of this size squared; naive Bayes only keeps a count per token.
+REGRESSION_TOKENS = 1_024
+BAYES_TOKENS = 65_536
 
 
 def category_tokens(**values: ColumnOrName) -> Column:
@@ -32,56 +34,52 @@ def category_tokens(**values: ColumnOrName) -> Column:
 
 
 def word_tokens(column: str) -> Column:
-    """One token per distinct word of a text column; none if it is null."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{column}:"), word))
-
-
-def with_probabilities(
-    training: DataFrame, rows: DataFrame, classes: Sequence[object], prior_spread: float
-) -> DataFrame:
-    """Fit a logistic regression and add ``probabilities`` to the rows, one for each class.
-
-    ``prior_spread`` is how far, in log-odds, a single token is expected to move the answer.
-    Without examples of two classes, every row gets the smoothed class frequencies.
-    """
-    index = F.array_position(F.lit(list(classes)), F.col("label")) - 1
-    weighted = training.groupBy("tokens", index.alias("label")).agg(F.count("*").alias("weight"))
-    with cached(_hashed(weighted)) as examples:
-        seen = dict(examples.groupBy("label").sum("weight").take(len(classes)))
-        size = sum(seen.values())
-        if len(seen) < 2:
-            shares = [(seen.get(n, 0) + 1) / (size + len(classes)) for n in range(len(classes))]
-            return rows.withColumn("probabilities", F.lit(shares))
-        estimator = LogisticRegression(weightCol="weight", **_fit_settings(size, prior_spread))
-        model = estimator.fit(examples)
-    absent = F.array_repeat(F.lit(0.0), len(classes) - model.numClasses)
-    probabilities = F.concat(vector_to_array(F.col("probability")), absent)
-    return model.transform(_hashed(rows)).select(*rows.columns, probabilities.alias("probabilities"))
+    """One token per word of a text column, in lower case; none if it is null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"\p{L}+"), 0)
+
+
+def with_likeliest(training: DataFrame, rows: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Fit naive Bayes; add the ``likeliest`` of the classes and its ``probability`` to the rows."""
+    seen = sorted(label for (label,) in training.select("label").distinct().take(len(classes)))
+    if not seen:
+        guess = {"likeliest": F.lit(classes[0]), "probability": F.lit(1 / len(classes))}
+        return rows.withColumns(guess)
+    numbered = training.withColumn("label", F.array_position(F.lit(seen), F.col("label")) - 1)
+    scored = _fit_and_score(NaiveBayes(smoothing=0.5), BAYES_TOKENS, numbered, rows)
+    return scored.select(
+        *rows.columns,
+        F.get(F.lit(seen), F.col("prediction").cast("int")).alias("likeliest"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
+    )
+
+
+def with_probability(training: DataFrame, rows: DataFrame, prior_spread: float) -> DataFrame:
+    """Fit a logistic regression; add the ``probability`` that a row's label is true."""
+    size, positives = training.agg(F.count("*"), F.count_if("label")).first()
+    if positives in (0, size):
+        return rows.withColumn("probability", F.lit((positives + 1) / (size + 2)))
+    # This solver weighs the penalty against the labels' total variance, not their number.
+    variance = positives * (size - positives) / size
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=1 / (variance * prior_spread**2), tol=0.01
+    )
+    numbered = training.withColumn("label", F.col("label").cast("double"))
+    scored = _fit_and_score(regression, REGRESSION_TOKENS, numbered, rows)
+    return scored.select(*rows.columns, F.col("prediction").alias("probability"))
 
 
 def with_estimate(training: DataFrame, rows: DataFrame, prior_spread: float) -> DataFrame:
-    """Fit a ridge regression and add ``estimate`` to the rows; 0 without any training row.
-
-    ``prior_spread`` is a token's expected effect relative to the noise in the labels.
-    """
-    with cached(_hashed(training)) as examples:
-        size, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return rows.withColumn("estimate", F.lit(lowest or 0.0))
-        model = LinearRegression(solver="l-bfgs", **_fit_settings(size, prior_spread)).fit(examples)
-    return model.setPredictionCol("estimate").transform(_hashed(rows)).drop("features")
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(rows)
-
-
-def _fit_settings(size: int, prior_spread: float) -> dict[str, object]:
-    return {
-        "regParam": 1 / (size * prior_spread**2),
-        "standardization": False,
-        "maxIter": MAX_ITERATIONS,
-        "tol": TOLERANCE,
-    }
+    """Fit a ridge regression; add an ``estimate`` of the label, 0 without any training row."""
+    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return rows.withColumn("estimate", F.lit(lowest or 0.0))
+    regression = LinearRegression(
+        solver="normal", regParam=1 / (size * prior_spread**2), standardization=False
+    )
+    scored = _fit_and_score(regression, REGRESSION_TOKENS, training, rows)
+    return scored.select(*rows.columns, F.col("prediction").alias("estimate"))
+
+
+def _fit_and_score(model: Estimator, tokens: int, training: DataFrame, rows: DataFrame) -> DataFrame:
+    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=tokens, binary=True)
+    return Pipeline(stages=[vectors, model]).fit(training.select("tokens", "label")).transform(rows)

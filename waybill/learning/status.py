@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.learning.linear import category_tokens, with_probabilities, word_tokens
+from waybill.learning.linear import category_tokens, with_likeliest, word_tokens
 from waybill.model import RECORD_KEY, STATUSES
 from waybill.sources import dataset
 
@@ -33,15 +33,11 @@ def suggest_statuses(events: DataFrame, train_before: datetime) -> DataFrame:
     )
     is_example = F.col("label").isNotNull() & (F.col("kafka_timestamp") < F.lit(train_before))
     others = described.where(~is_example.eqNullSafe(True) & F.col("tracking_id").isNotNull())
-    scored = with_probabilities(described.where(is_example), others, STATUSES, prior_spread=1.5)
-
-    confidence = F.array_max("probabilities")
-    likeliest = F.array_position("probabilities", confidence).cast("int")
-    return scored.select(
+    return with_likeliest(described.where(is_example), others, STATUSES).select(
         *RECORD_KEY,
         F.col("label").alias("known_status"),
-        F.element_at(F.lit(list(STATUSES)), likeliest).alias("predicted_status"),
-        confidence.alias("confidence"),
+        F.col("likeliest").alias("predicted_status"),
+        F.col("probability").alias("confidence"),
     )
 
 

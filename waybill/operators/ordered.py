@@ -10,14 +10,14 @@ once, and the result is exact: the sample only decides where the cuts fall.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from waybill.functions.columns import ColumnOrName, as_column
+from waybill.functions.columns import ColumnOrName, as_column, with_computed
 from waybill.operators.groups import join_null_safe, shuffle_partitions
 
-MAX_CUTS = 16_384
+MAX_SLICES = 16_384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
@@ -71,44 +71,49 @@ def with_preceding(
     ``order`` must tell all rows of a group apart. A step may use the columns of the steps before
     it. The input is scanned several times, so materialize it first if it is costly to compute.
     """
-    sliced = rows.withColumn("_slice", slice_number(rows, keys, order))
+    sliced = with_slices(rows, keys, order)
     for measures in steps:
         sliced = _look_back(sliced, keys, order, measures)
     return sliced.drop("_slice")
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """An expression that is 0 in ordinary groups and rises from 1 along the order of large ones."""
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: 0 in ordinary groups, and rising from 1 along the order of large ones."""
     position = F.struct(*keys, *order)
-    group_hash = F.xxhash64(F.lit(0), *keys)
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows), MAX_CUTS)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
-
-    sample = rows.select(*keys, *order).sample(fraction, seed=0)
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy(position))
-    cuts = (
-        sample.withColumn("_group", group_hash)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .orderBy(position)
-        .select("_group", F.to_json(position).alias("position"))
-        .take(2 * MAX_CUTS)
-    )
+    group = F.xxhash64(F.lit(0), *keys)
+    cuts = _sample_cuts(rows.select(group.alias("group"), position.alias("position")))
+    if not cuts:
+        return rows.withColumn("_slice", F.lit(0))
+
     points = F.from_json(
-        F.lit(f"[{','.join(cut['position'] for cut in cuts)}]"), ArrayType(sample.schema)
+        F.lit(f"[{','.join(cut['position'] for cut in cuts)}]"),
+        ArrayType(rows.select(*keys, *order).schema),
     )
-
-    # A binary search for the number of cuts at or before the row.
-    strides = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
-    passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda count, stride: F.when(
-            F.get(points, count + stride - 1) <= position, count + stride
-        ).otherwise(count),
+    is_large = group.isin(sorted({cut["group"] for cut in cuts}))
+    # A binary search adds the number of cuts at or before the row. One projection per step keeps
+    # it in generated code, which a loop in a higher-order function would leave.
+    number = F.col("_number")
+    searching = rows.withColumns({"_number": is_large.cast("int"), "_position": position})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = number + (1 << power)
+        passed = (number > 0) & (F.get(points, further - 2) <= F.col("_position"))
+        searching = searching.withColumn("_number", F.when(passed, further).otherwise(number))
+    return with_computed(searching, {"_slice": number}).drop("_number", "_position")
+
+
+def _sample_cuts(positions: DataFrame) -> list[Row]:
+    """Every so many sampled positions of each group, in order, as JSON. Small groups get none."""
+    slices = min(SLICES_PER_TASK * shuffle_partitions(positions), MAX_SLICES)
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(positions.count(), 1))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy("position"))
+    return (
+        positions.sample(fraction, seed=0)
+        .withColumn("rank", rank)
+        .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
+        .orderBy("position")
+        .withColumn("position", F.to_json("position"))
+        .take(2 * MAX_SLICES)
     )
-    is_large = group_hash.isin(sorted({cut["_group"] for cut in cuts}))
-    return F.when(is_large, passed + 1).otherwise(0)
 
 
 def _look_back(

@@ -32,6 +32,10 @@ class Folder:
         entries = self._files.globStatus(self._child(pattern)) or []
         return [entry.getPath().getName() for entry in entries]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a sub-folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from waybill.functions.text import matches_whole
 from waybill.model import COMMIT_COLUMNS, ENVELOPE_COLUMNS, LINE_COLUMNS, ddl
 from waybill.operators.groups import lookup
 from waybill.settings import require
@@ -18,9 +17,10 @@ DATA_FILES = "part-*.json"
 _COMMIT_LOG = "_spark_metadata"
 
 
-def is_data_file(file_name: str = "file_name") -> Column:
-    """Whether a path within the folder is one of the writer's files, not a stray one."""
-    return matches_whole(file_name, r"part-[^/]*\.json")
+def is_data_file() -> Column:
+    """Whether ``file_name``, a path within the folder, is one of the writer's own files."""
+    name = F.col("file_name")
+    return name.startswith("part-") & name.endswith(".json") & ~name.contains("/")
 
 
 class CommittedLanding(Protocol):
