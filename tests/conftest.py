@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -22,6 +25,13 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def no_live_services(monkeypatch):
+    """Keep tests away from any broker or database that the shell is set up for."""
+    for name in [name for name in os.environ if name.startswith("WAYBILL_")]:
+        monkeypatch.delenv(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
@@ -29,8 +39,6 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    from tests.awkward import awkward_tables, write_dataset
-
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 

@@ -1 +1 @@
-"""Row-wise logic as built-in column expressions, shared by batch and streaming jobs."""
+"""Row-wise logic as column expressions, shared by batch and streaming jobs."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import first_label, with_computed
-from waybill.functions.framing import FRAMED_FIELDS, HEADER_BYTES, with_frame
+from waybill.functions.framing import FRAMED_FIELDS, decode_frame
 from waybill.functions.json_objects import with_json_fields
 from waybill.functions.text import decode_utf8, matches_whole
 from waybill.model import PROBE_COLUMNS
@@ -52,24 +52,20 @@ def with_decoded_payload(records: DataFrame, payload: str = "message_value") ->
     kind, text = F.col("format"), F.col("_text")
     rows = with_computed(records, {"_text": F.rtrim(decode_utf8(payload), F.lit(_PADDING))})
     rows = with_computed(rows, {"format": _format_of(text)})
-    rows = with_computed(
-        rows, {"_framed": F.when(kind == "framed", F.col(payload)), "_parts": _parts(text)}
-    )
-    rows = with_frame(rows, "_framed")
+    rows = with_computed(rows, {"_parts": _parts(text)})
     rows = with_json_fields(rows, F.when(kind == "probe", text), PROBE_COLUMNS)
+    rows = with_computed(rows, {"frame": decode_frame(F.when(kind == "framed", F.col(payload)))})
 
-    after_frame = decode_utf8(F.substr("_framed", F.col("frame.end")))
     complete = (
-        F.when(kind == "framed", F.rtrim(after_frame, F.lit(_PADDING)).eqNullSafe(""))
+        F.when(kind == "framed", F.col("frame.complete"))
         .when(kind == "probe", F.col("well_formed"))
         .otherwise(~kind.isin("empty", "unknown"))
     )
-    schema_id = F.conv(F.hex(F.substring("_framed", 2, HEADER_BYTES - 1)), 16, 10).cast("bigint")
     return rows.select(
         *records.columns,
         "format",
         complete.alias("complete"),
-        F.when(F.octet_length("_framed") >= HEADER_BYTES, schema_id).alias("schema_id"),
+        "frame.schema_id",
         *(F.coalesce(F.col("frame")[name], _delimited(name)).alias(name) for name in FRAMED_FIELDS),
         F.when(F.col("well_formed"), F.struct(*PROBE_COLUMNS)).alias("probe"),
         _device(text).alias("device"),

@@ -7,102 +7,82 @@ count followed by that many values, closed by a count of zero; a negative count
 block's size. Lengths and counts are zig-zag integers of seven bits per byte.
 
 Unlike ``from_avro`` this needs no extra package and keeps the leading fields of a torn message.
+Each position depends on the bytes before it, which column expressions can only follow in a slow
+interpreted fold, so this is the one place where rows pass through Python, in Arrow batches.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import sys
+from contextlib import suppress
+from io import BytesIO
 
-from waybill.functions.columns import with_computed
-from waybill.functions.text import decode_utf8
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-HEADER_BYTES = 5
-FRAMED_FIELDS = (
-    "tracking_id",
-    "event_message",
-    "carrier",
-    "items",
-    "destination_code",
-    "shipment_status",
-)
+FRAMED_FIELDS = {
+    "tracking_id": pa.string(),
+    "event_message": pa.string(),
+    "carrier": pa.string(),
+    "items": pa.list_(pa.string()),
+    "destination_code": pa.string(),
+    "shipment_status": pa.string(),
+}
+_FRAME = pa.struct({"schema_id": pa.int64(), **FRAMED_FIELDS, "complete": pa.bool_()})
 
-# Four bytes hold any length below 128 MiB, far more than a broker accepts.
-_INTEGER_BYTES = 4
+# The decoder travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_frame(rows: DataFrame, data: str) -> DataFrame:
-    """Add ``frame``, a struct of the fields in a binary column and ``end``, the position after.
+def decode_frame(payload: Column) -> Column:
+    """A struct of the schema id, the six fields, and whether nothing but padding follows them.
 
     From the first field that is cut short or impossible, that field and all later ones are null.
     """
-    payload = F.col(data)
-    decoded, position = rows, F.lit(HEADER_BYTES + 1)
-    for name in FRAMED_FIELDS:
-        if name == "items":
-            decoded = with_computed(decoded, {"_items": _string_array(payload, position)})
-        else:
-            length = f"_{name}_length"
-            decoded = with_computed(decoded, {length: _integer(payload, position)})
-            decoded = with_computed(decoded, {f"_{name}": _string(payload, F.col(length))})
-        position = F.col(f"_{name}.end")
-    fields = (F.col(f"_{name}.value").alias(name) for name in FRAMED_FIELDS)
-    return decoded.select(*rows.columns, F.struct(*fields, position.alias("end")).alias("frame"))
-
-
-def _read(value: Column, end: Column) -> Column:
-    return F.struct(value.alias("value"), end.alias("end"))
-
-
-def _integer(payload: Column, position: Column) -> Column:
-    """The integer at a position; null if the payload ends before it does."""
-    choices, bits = [], F.lit(0)
-    for index in range(_INTEGER_BYTES):
-        byte = F.conv(F.hex(F.substring(payload, position + index, 1)), 16, 10).cast("int")
-        bits = bits + F.shiftleft(byte.bitwiseAND(0x7F), 7 * index)
-        choices.append(F.when(byte < 0x80, _read(bits, position + index + 1)))
-    return F.coalesce(*choices)
-
-
-def _is_negative(integer: Column) -> Column:
-    return integer["value"] % 2 == 1
-
-
-def _magnitude(integer: Column) -> Column:
-    return F.shiftright(integer["value"] + 1, 1)
-
-
-def _string(payload: Column, length: Column) -> Column:
-    """The string that follows its length; null if it does not fit into the payload."""
-    start, size = length["end"], _magnitude(length)
-    fits = ~_is_negative(length) & (start + size <= F.octet_length(payload) + 1)
-    return F.when(fits, _read(decode_utf8(F.substring(payload, start, size)), start + size))
-
-
-def _string_array(payload: Column, position: Column) -> Column:
-    """A fold that reads one block count or one string per step; ``left`` is null once closed."""
-
-    def state(values: Column, end: Column, left: Column) -> Column:
-        return F.struct(values.alias("value"), end.alias("end"), left.alias("left"))
-
-    def advance(current: Column, integer: Column) -> Column:
-        values, left = current["value"], current["left"]
-        item = _string(payload, integer)
-        block_start = F.when(_is_negative(integer), _integer(payload, integer["end"])["end"])
-        return F.when(
-            left > 0, state(F.array_append(values, item["value"]), item["end"], left - 1)
-        ).otherwise(
-            state(values, block_start.otherwise(integer["end"]), F.nullifzero(_magnitude(integer)))
-        )
-
-    def step(current: Column, _: Column) -> Column:
-        is_open = current["left"].isNotNull() & current["end"].isNotNull()
-        integer = F.array(_integer(payload, current["end"]))
-        return F.when(is_open, F.aggregate(integer, current, advance)).otherwise(current)
-
-    # Every step consumes at least one byte, so there cannot be more steps than bytes left.
-    steps = F.array_repeat(F.lit(0), F.octet_length(payload) - position + 1)
-    return F.aggregate(
-        steps,
-        state(F.array().cast("array<string>"), position, F.lit(0)),
-        step,
-        lambda last: F.when(last["left"].isNull(), _read(last["value"], last["end"])),
-    )
+
+    @F.arrow_udf(from_arrow_type(_FRAME))
+    def decode_frames(payloads: pa.Array) -> pa.Array:
+        return pa.array([_frame(data) if data else None for data in payloads.to_pylist()], _FRAME)
+
+    return decode_frames(payload)
+
+
+def _frame(data: bytes) -> dict[str, object]:
+    stream, frame = BytesIO(data), {"complete": False}
+    with suppress(ValueError):
+        frame["schema_id"] = int.from_bytes(_exactly(stream, 5)[1:])
+        for name in FRAMED_FIELDS:
+            frame[name] = _strings(stream) if name == "items" else _string(stream)
+        frame["complete"] = not stream.read().strip()
+    return frame
+
+
+def _exactly(stream: BytesIO, size: int) -> bytes:
+    data = stream.read(size)
+    if len(data) != size:
+        raise ValueError("The message does not hold that many bytes")
+    return data
+
+
+def _integer(stream: BytesIO) -> int:
+    bits = 0
+    for shift in range(0, 63, 7):
+        (byte,) = _exactly(stream, 1)
+        bits |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return (bits >> 1) ^ -(bits & 1)
+    raise ValueError("The integer does not end")
+
+
+def _string(stream: BytesIO) -> str:
+    return _exactly(stream, _integer(stream)).decode(errors="replace")
+
+
+def _strings(stream: BytesIO) -> list[str]:
+    values = []
+    while count := _integer(stream):
+        if count < 0:
+            _integer(stream)
+        values.extend(_string(stream) for _ in range(abs(count)))
+    return values

@@ -37,6 +37,11 @@ def tidy_items(span: Column) -> Column:
     return F.regexp_replace(tidy(span), STRAY_CAPITAL, "")
 
 
+def digest(content: ColumnOrName) -> Column:
+    """The 32 bytes of a SHA-256, which stand in for a long text where only equality matters."""
+    return F.unhex(F.sha2(content, 256))
+
+
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether the pattern matches all of the text, with no allowance for a final line break."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

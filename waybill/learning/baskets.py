@@ -33,7 +33,7 @@ def frequent_sets(
     if needed > total:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
-        # FP-growth takes a share and rounds the count up; half a basket less is safe from floats.
+        # FP-growth takes the ceiling of share times total; half a basket less is safe in floats.
         mining = FPGrowth(minSupport=(needed - 0.5) / total)
         found = mining.fit(baskets).freqItemsets
     return found.where(F.size("items") >= 2).select(

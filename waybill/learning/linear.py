@@ -11,7 +11,7 @@ keeps rare tokens harmless on a short history and fades as the history grows.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import ColumnOrName, as_column
+from waybill.workspace import cached
 
 # A regression solves a system of this size squared; naive Bayes only keeps a count per token.
 REGRESSION_TOKENS = 1_024
@@ -80,6 +81,11 @@ def with_estimate(training: DataFrame, rows: DataFrame, prior_spread: float) ->
     return scored.select(*rows.columns, F.col("prediction").alias("estimate"))
 
 
-def _fit_and_score(model: Estimator, tokens: int, training: DataFrame, rows: DataFrame) -> DataFrame:
-    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=tokens, binary=True)
-    return Pipeline(stages=[vectors, model]).fit(training.select("tokens", "label")).transform(rows)
+def _fit_and_score(
+    estimator: Estimator, vocabulary_size: int, training: DataFrame, rows: DataFrame
+) -> DataFrame:
+    counting = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+    vocabulary = counting.setVocabSize(vocabulary_size).fit(training)
+    with cached(vocabulary.transform(training).select("features", "label")) as examples:
+        model = estimator.fit(examples)
+    return model.transform(vocabulary.transform(rows))

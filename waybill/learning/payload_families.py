@@ -3,7 +3,7 @@
 Most words of a bad payload are ordinary: the same notes, goods and depots occur in good ones.
 What sets a family apart are its *telling words*, which are common among bad payloads and rare
 among good ones, such as the name of an unknown carrier or the keywords of a device log. Each
-payload is reduced to its sequence of landmarks: telling words, tracking ids, carriers and
+payload is reduced to its sequence of landmarks: telling words, ids, codes, carriers and
 statuses. Payloads with the same sequence are a family. Where all members have the same text
 between two landmarks the template keeps it, and where they differ it has a wildcard::
 
@@ -22,7 +22,9 @@ from waybill.model import CARRIERS, ESSENTIAL_FIELDS, STATUSES, TRACKING_ID_PATT
 from waybill.sources import dataset
 from waybill.workspace import materialize
 
-_WORD = rf"{TRACKING_ID_PATTERN}|{'|'.join(STATUSES)}|[\p{{L}}_]+"
+# Letters with a long number attached: a tracking id, or something that failed to be one.
+_CODE = "[A-Za-z]++[0-9]{5,}"
+_WORD = "|".join([TRACKING_ID_PATTERN, _CODE, *STATUSES, r"[\p{L}_]+"])
 # Stored messages hold no NUL, which leaves it free to mark where landmarks begin and end.
 _MARK = "\x00"
 
@@ -42,12 +44,11 @@ def telling_words(
     tally = (F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good"))
     bad_events, good_events = events.agg(*tally).first()
 
-    text = F.regexp_replace("raw_message", TRACKING_ID_PATTERN, " ")
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    words = F.array_distinct(F.regexp_extract_all("raw_message", F.lit(_WORD), 0))
     bad_share, good_share = F.col("bad") / max(bad_events, 1), F.col("good") / max(good_events, 1)
     ranked = (
         events.withColumn("word", F.explode(words))
-        .where(F.length("word") > 1)
+        .where((F.length("word") > 1) & ~F.substring("word", -1, 1).between("0", "9"))
         .groupBy("word")
         .agg(*tally)
         .where((F.col("bad") >= min_events) & (bad_share >= min_share))
@@ -64,6 +65,7 @@ def with_family(events: DataFrame, words: list[str]) -> DataFrame:
         slot = first_label(
             {
                 "<id>": matches_whole(token, TRACKING_ID_PATTERN),
+                "<code>": matches_whole(token, _CODE),
                 "<carrier>": token.isin(*CARRIERS),
                 "<status>": token.isin(*STATUSES),
             }

@@ -79,24 +79,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edge_count = edges.count()
     onward = edges.toDF("target", "next_target", "next_cost")
 
-    paths = edges.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-    while not (frontier := paths.where("improved")).isEmpty():
+    hops = 1
+    paths = edges.withColumn("hops", F.lit(hops))
+    while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
+        hops += 1
         longer = (
             lookup(frontier, onward, ["target"], ["origin"], "inner", edge_count)
             .where(F.col("origin") != F.col("next_target"))
             .select(
                 "origin",
                 F.col("next_target").alias("target"),
-                (F.col("cost") + F.col("next_cost")).alias("cost"),
-                (F.col("hops") + 1).alias("hops"),
-                "improved",
+                (F.col("cost") + F.col("next_cost")).alias("new_cost"),
             )
         )
+        known, offered = F.min("cost"), F.min("new_cost")
+        improved = known.isNull() | (offered < known)
         paths = materialize(
-            paths.withColumn("improved", F.lit(False))
-            .unionByName(longer)
+            paths.unionByName(longer, allowMissingColumns=True)
             .groupBy("origin", "target")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("best"))
-            .select("origin", "target", "best.*")
+            .agg(
+                F.least(known, offered).alias("cost"),
+                F.when(improved, hops).otherwise(F.min("hops")).alias("hops"),
+            )
         )
-    return paths.drop("improved")
+    return paths

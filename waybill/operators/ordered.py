@@ -18,7 +18,7 @@ from waybill.functions.columns import ColumnOrName, as_column, with_computed
 from waybill.operators.groups import join_null_safe, shuffle_partitions
 
 MAX_SLICES = 16_384
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
 SAMPLES_PER_SLICE = 20
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import all_labels, first_label
+from waybill.functions.text import digest
 from waybill.functions.times import now
 from waybill.jobs.load import count_lines, last_in_file_order, to_events
 from waybill.jobs.validate import LINE_KEY, accepted_records, judge_lines
@@ -90,9 +91,9 @@ def replay_conflicts(lines: DataFrame) -> DataFrame:
     File names are random, so the line that is last in file order need not be the newest. Copies
     are first folded per payload version, and payloads travel as their SHA-256 digests.
     """
-    versions = (
+    versions = materialize(
         accepted_records(judge_lines(lines))
-        .groupBy(*RECORD_KEY, "file_name", F.sha2("message_value", 256).alias("payload"))
+        .groupBy(*RECORD_KEY, "file_name", digest("message_value").alias("payload"))
         .agg(
             F.count("*").alias("copies"),
             F.min("ingested_at").alias("first_at"),
@@ -100,7 +101,6 @@ def replay_conflicts(lines: DataFrame) -> DataFrame:
             F.max("line_no").alias("line_no"),
         )
     )
-    versions = materialize(versions)
     files = versions.groupBy(*RECORD_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count_distinct("file_name").alias("files"),

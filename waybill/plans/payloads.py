@@ -7,7 +7,7 @@ from waybill.functions.columns import first_label
 from waybill.functions.extraction import parse_records
 from waybill.functions.formats import with_decoded_payload
 from waybill.functions.text import decode_utf8, matches_whole, printable, without_nuls
-from waybill.model import RECORD_KEY, TRACKING_ID_PATTERN
+from waybill.model import BUSINESS_FIELDS, RECORD_KEY, TRACKING_ID_PATTERN
 from waybill.sources import dataset
 
 
@@ -73,6 +73,39 @@ def key_agreement(records: DataFrame) -> DataFrame:
     )
 
 
+def extraction_errors(records: DataFrame) -> DataFrame:
+    """Per format and field, how the extracted value compares with the decoded one.
+
+    Only complete shipment messages are judged. A value is ``missed`` if the rules found nothing
+    where the message has something, and ``distorted`` if they found something else.
+    """
+    messages = with_decoded_payload(distinct_payloads(records)).where(
+        F.col("complete") & F.col("items").isNotNull()
+    )
+    sent = F.struct(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in BUSINESS_FIELDS))
+    decoded = messages.withColumn("item_list", F.array_join("items", " ")).select(
+        "format", "message_value", sent.alias("sent")
+    )
+    outcomes = {
+        name: first_label(
+            {"exact": F.col(name).eqNullSafe(F.col("sent")[name]), "missed": F.col(name).isNull()},
+            otherwise="distorted",
+        )
+        for name in BUSINESS_FIELDS
+    }
+    return (
+        parse_records(decoded)
+        .withColumns(outcomes)
+        .unpivot("format", list(BUSINESS_FIELDS), "field", "outcome")
+        .groupBy("format", "field")
+        .agg(
+            F.count("*").alias("records"),
+            *(F.count_if(F.col("outcome") == o).alias(o) for o in ("exact", "missed", "distorted")),
+        )
+        .withColumn("error_rate", 1 - F.col("exact") / F.col("records"))
+    )
+
+
 def parse_shipment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract tracking id, message, carrier, items, destination and status from each payload."""
     return business_fields(dataset.records(spark, data_dir))
@@ -83,6 +116,11 @@ def decode_payloads_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_payloads(dataset.records(spark, data_dir))
 
 
+def extraction_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often the extraction rules miss or distort each field of a sound message."""
+    return extraction_errors(dataset.records(spark, data_dir))
+
+
 def payload_text_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payload in printable and in storable form, with its sizes, for debugging."""
     return text_views(dataset.records(spark, data_dir))

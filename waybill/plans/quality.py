@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import all_labels, all_null, all_present
-from waybill.functions.text import UNPRINTABLE, matches_whole
+from waybill.functions.text import UNPRINTABLE, digest, matches_whole
 from waybill.functions.times import utc_day
 from waybill.model import (
     BUSINESS_FIELDS,
@@ -134,7 +134,7 @@ def sender_retries(events: DataFrame) -> DataFrame:
     """
     place = F.struct("partition_id", "kafka_offset")
     messages = events.where(F.col("kafka_timestamp").isNotNull()).select(
-        *RECORD_KEY, "kafka_timestamp", F.unhex(F.sha2("raw_message", 256)).alias("digest")
+        *RECORD_KEY, "kafka_timestamp", digest("raw_message").alias("digest")
     )
     counted = with_group_totals(
         messages,

@@ -65,13 +65,13 @@ def status_periods(events: DataFrame) -> DataFrame:
         {"periods_before": total(opens.cast("int"))},
     )
     inside = F.col("steps_back") == 0
+    status = F.when(inside, F.col("shipment_status")).otherwise(F.col("status_before"))
     return (
         numbered.withColumn("steps_back", F.explode(F.sequence(F.lit(0), opens.cast("int"))))
         .withColumn("version", version - F.col("steps_back"))
         .where(F.col("version") > 0)
-        .groupBy("tracking_id", "version")
+        .groupBy("tracking_id", "version", status.alias("shipment_status"))
         .agg(
-            F.max(F.when(inside, F.col("shipment_status"))).alias("shipment_status"),
             F.min(sent).alias("valid_from"),
             F.max(F.when(~inside, sent)).alias("valid_to"),
             F.bool_and(inside).alias("is_current"),

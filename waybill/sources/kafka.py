@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.settings import SettingsError, require
-from waybill.sources.topics import Start, check_start
+from waybill.sources.topics import EARLIEST, Start, check_start
 
+CONNECTOR = "kafka"
 SERVERS_VARIABLE = "WAYBILL_KAFKA_SERVERS"
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
@@ -89,24 +90,22 @@ class KafkaTopic:
         self.settings = settings
         self.records_per_task = records_per_task
 
+    def read(self) -> DataFrame:
+        """All records that the topic holds now."""
+        messages = self.spark.read.format(CONNECTOR).options(**self.reader_options(EARLIEST))
+        return _as_records(messages.load())
+
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """A stream of the topic's records that carries on past offsets that have expired.
 
         The connector itself prefers the offsets in the query's checkpoint to ``start``.
         """
-        messages = self.spark.readStream.format("kafka").options(**self.reader_options(start))
-        return messages.load().select(
-            "topic",
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("kafka_offset"),
-            F.col("timestamp").alias("kafka_timestamp"),
-            F.col("key").alias("message_key"),
-            F.col("value").alias("message_value"),
-        )
+        messages = self.spark.readStream.format(CONNECTOR).options(**self.reader_options(start))
+        return _as_records(messages.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send every row and wait for all in-sync replicas; a retried task sends its rows again."""
-        writer = messages.select("key", "value").write.format("kafka").mode("append")
+        writer = messages.select("key", "value").write.format(CONNECTOR).mode("append")
         writer.options(**self.writer_options()).save()
 
     def reader_options(self, start: Start) -> dict[str, str]:
@@ -139,6 +138,17 @@ class KafkaTopic:
         return json.dumps({topic: {n: known.get(n, _EARLIEST_OFFSET) for n in range(partitions)}})
 
 
+def _as_records(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_timestamp"),
+        F.col("key").alias("message_key"),
+        F.col("value").alias("message_value"),
+    )
+
+
 def _quoted(value: str) -> str:
     """A value for a JAAS entry that cannot end its quotes early."""
     escapes = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}

@@ -88,13 +88,16 @@ class LandingFolder:
         log = Folder(self.spark, f"{self.path}/{_COMMIT_LOG}")
         if not log.has_match("[0-9]*"):
             return self.spark.createDataFrame([], ddl(COMMIT_COLUMNS))
-        entry = F.from_json("value", "path string, size bigint, modificationTime bigint")
-        batch_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+        # The DataFrame readers hide everything in a sink's log folder.
+        files = self.spark.sparkContext.wholeTextFiles(f"{log.path}/[0-9]*")
+        batch_id = F.regexp_extract("name", r"(\d+)(\.compact)?$", 1).cast("bigint")
+        entry = F.from_json("line", "path string, size bigint, modificationTime bigint")
         return (
-            self.spark.read.text(f"{log.path}/[0-9]*")
-            .where(F.col("value").startswith("{"))
-            .select(entry.alias("entry"), batch_id.alias("batch_id"))
-            .groupBy(F.substring_index("entry.path", "/", -1).alias("file_name"))
+            self.spark.createDataFrame(files, "name string, text string")
+            .select(batch_id.alias("batch_id"), F.explode(F.split("text", "\n")).alias("line"))
+            .where(F.col("line").startswith("{"))
+            .withColumn("entry", entry)
+            .groupBy(_name_in_folder("entry.path").alias("file_name"))
             .agg(
                 F.min("batch_id").alias("batch_id"),
                 F.max("entry.size").alias("size_bytes"),
@@ -117,19 +120,29 @@ class LandingFolder:
             return self.spark.createDataFrame([], ddl(LINE_COLUMNS))
         lines = materialize(
             self.spark.read.text(paths).select(
-                F.col("_metadata.file_name").alias("file_name", metadata={}),
+                F.col("_metadata.file_path").alias("path", metadata={}),
                 F.col("_metadata.file_block_start").alias("split_start", metadata={}),
                 F.monotonically_increasing_id().alias("line_id"),
                 F.make_valid_utf8("value").alias("line_text"),
             )
         )
-        split = ["file_name", "split_start"]
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+        split = ["path", "split_start"]
+        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
         shifts = (
             lines.groupBy(*split)
             .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-            .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
+            .select(
+                *split,
+                _name_in_folder("path").alias("file_name"),
+                (lines_so_far - F.col("last_id")).alias("shift"),
+            )
         )
-        return lookup(lines, shifts, split, ["line_id"], "inner").select(
+        return lookup(lines, materialize(shifts), split, ["line_id"], "inner").select(
             "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
         )
+
+
+def _name_in_folder(uri: str) -> Column:
+    """A file's name, with its sub-folder if a glob took that folder for a data file."""
+    name = F.regexp_extract(uri, r"/((?:part-[^/]*\.json/.*)|[^/]*)$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

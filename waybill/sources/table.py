@@ -28,6 +28,8 @@ from waybill.workspace import cached
 
 # Bounds a commit file, and the list of segments that a merge fetches, at any table size.
 MAX_SEGMENTS = 65_536
+# Appending to a segment that has this many folders rewrites it as one.
+MAX_WRITES_PER_SEGMENT = 32
 _ONLY_SEGMENT = "0"
 
 
@@ -38,6 +40,9 @@ class _Commit:
     writes_by_segment: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def writes_of(self, segment: str) -> list[str]:
+        return self.writes_by_segment.get(segment, [])
+
 
 class VersionedTable:
     """A table at ``path`` with one row per ``key``, segmented by the ``segment_by`` expressions.
@@ -117,14 +122,21 @@ class VersionedTable:
         )
 
     def insert_missing(self, rows: DataFrame, **progress: int) -> None:
-        """Append the rows, one per key, whose key is new. No stored file is rewritten."""
+        """Append the rows, one per key, whose key is new. Stored rows never change."""
         base = self._latest()
         if not base.version:
             self._commit(base, rows, (), progress)
             return
         with cached(rows):
-            known = self._scan(base, self._segments_of(rows)).select(*self.key)
-            self._commit(base, join_null_safe(rows, known, self.key, "left_anti"), (), progress)
+            touched = self._segments_of(rows)
+            # Narrowing the stored keys to the offered ones first spares them a shuffle.
+            offered = rows.select(*self.key)
+            known = join_null_safe(self._scan(base, touched), offered, self.key, "left_semi")
+            new = join_null_safe(rows, known.select(*self.key), self.key, "left_anti")
+            crowded = [s for s in touched if len(base.writes_of(s)) >= MAX_WRITES_PER_SEGMENT]
+            if crowded:
+                new = new.unionByName(self._scan(base, crowded))
+            self._commit(base, new, crowded, progress)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to remove.
@@ -173,7 +185,7 @@ class VersionedTable:
         folders = [
             f"{self.path}/data/{write}/_segment={segment}"
             for segment in segments
-            for write in commit.writes_by_segment.get(segment, ())
+            for write in commit.writes_of(segment)
         ]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 

@@ -24,6 +24,9 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 class Topic(Protocol):
     """What the ingest and publish jobs need from a broker."""
 
+    def read(self) -> DataFrame:
+        """All records that the topic holds now."""
+
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """A stream of records. ``start`` only counts while the checkpoint is new."""
 
@@ -97,7 +100,7 @@ class FolderTopic:
         """
         check_start(start)
         positions = VersionedTable(self.spark, f"{checkpoint}/starting_offsets")
-        is_new = not positions.exists() and not Folder(self.spark, checkpoint).has("offsets")
+        is_new = not positions.exists() and not Folder(self.spark, checkpoint).has("metadata")
         if is_new and isinstance(start, DataFrame):
             positions.replace(start.select(*PARTITION_KEY, "next_offset"))
         elif is_new and start == LATEST:

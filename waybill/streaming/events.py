@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.columns import all_null, all_present, first_label
 from waybill.functions.extraction import parse_records
+from waybill.functions.text import digest
 from waybill.functions.times import DAY, now, period_number
 from waybill.jobs.ingest import to_envelopes
 from waybill.jobs.load import to_events
@@ -20,8 +21,9 @@ from waybill.model import (
     RECORD_KEY,
     ddl,
 )
+from waybill.operators.groups import keep_last
 from waybill.sources import dataset
-from waybill.sources.record_tables import event_table, read_events
+from waybill.sources.record_tables import event_table, read_events, record_table
 from waybill.sources.table import VersionedTable
 from waybill.streaming.runner import CONTINUOUS, replay, start_batches, start_query
 from waybill.workspace import cached
@@ -40,11 +42,12 @@ def upsert_events(
     """
     spark = records.sparkSession
     target = event_table(spark, f"{output}/events")
-    quarantine = VersionedTable(spark, f"{output}/quarantine", key=RECORD_KEY)
+    quarantine = record_table(spark, f"{output}/quarantine")
     has_payload = F.col("message_value").isNotNull()
 
     def apply(envelopes: DataFrame) -> None:
-        with cached(envelopes.distinct()) as batch:
+        one_per_key = keep_last(envelopes, RECORD_KEY, [has_payload, "kafka_timestamp"])
+        with cached(one_per_key) as batch:
             loadable, empty = batch.agg(F.count_if(has_payload), F.count_if(~has_payload)).first()
             if empty:
                 quarantine.insert_missing(batch.where(~has_payload))
@@ -76,13 +79,13 @@ def pass_messages_once(
         segment_by=[period_number("kafka_timestamp", segment_span)],
     )
     # JSON keeps the parts apart and tells a null from an empty value.
-    digest = F.unhex(F.sha2(F.to_json(F.struct("topic", "message_key", "message_value")), 256))
+    content = F.to_json(F.struct("topic", "message_key", "message_value"))
 
     def apply(batch: DataFrame) -> None:
         first_copy = F.min(F.struct("partition_id", "kafka_offset")).alias("first_copy")
         messages = batch.groupBy(*MESSAGE_IDENTITY).agg(first_copy)
         passed.insert_missing(
-            messages.select(*MESSAGE_IDENTITY, "first_copy.*", digest.alias("digest"))
+            messages.select(*MESSAGE_IDENTITY, "first_copy.*", digest(content).alias("digest"))
         )
 
     return start_batches(records, apply, checkpoint, mode)
@@ -104,7 +107,7 @@ def with_route(records: DataFrame) -> DataFrame:
 def route_records(
     records: DataFrame, output: str, checkpoint: str, mode: str = CONTINUOUS
 ) -> StreamingQuery:
-    """Write every record to ``<output>/route=<route>``, from where it can be replayed as a topic.
+    """Write every record to ``<output>/route=<route>``, whole, so that it can be replayed.
 
     One file sink serves all four routes, so they are committed together and exactly once.
     """
@@ -112,9 +115,13 @@ def route_records(
     return start_query(records.sparkSession, writer.option("path", output), checkpoint, mode)
 
 
-def route_totals(spark: SparkSession, output: str) -> DataFrame:
+def read_routed(spark: SparkSession, output: str) -> DataFrame:
+    """The committed records of all routes; a filter on ``route`` reads just that folder."""
+    return spark.read.schema(ddl(RECORD_COLUMNS | {"route": "string"})).parquet(output)
+
+
+def route_totals(routed: DataFrame) -> DataFrame:
     """How many rows, records and payload bytes each route has received from each partition."""
-    routed = spark.read.schema(ddl(RECORD_COLUMNS | {"route": "string"})).parquet(output)
     return routed.groupBy("route", *PARTITION_KEY).agg(
         F.count("*").alias("routed_rows"),
         F.count_distinct("kafka_offset").alias("records"),
@@ -136,4 +143,5 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the broker records into usable, incomplete and dead-letter folders; count each."""
-    return route_totals(spark, replay(route_records, dataset.records(spark, data_dir)))
+    output = replay(route_records, dataset.records(spark, data_dir))
+    return route_totals(read_routed(spark, output))
