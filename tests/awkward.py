@@ -24,7 +24,7 @@ FRAGMENTS = [
     *STATUSES,
     *STOPS,
     *ITEMS,
-    *("TRAB1", "TRBEL38776", "TRABCD1", "EGLL", "7", "_", "x", "😀", "é"),
+    *("TRAB1", "TRKOV10269", "TRABCD1", "EGLL", "7", "_", "x", "😀", "é"),
     *("|", "|", "\x00", "\x06", "\n", " ", "  ", "$", "*", "\x7f", " "),
 ]
 
@@ -62,7 +62,8 @@ def _maybe(dice, value, chance=0.12):
 
 def _key(dice):
     partition = dice.choice([0, 0, 0, 1, 2])
-    return dice.choice(TOPICS), partition, dice.randrange(90) + (2**33 - 40 if partition == 1 else 0)
+    first_offset = 2**33 - 40 if partition == 1 else 0
+    return dice.choice(TOPICS), partition, first_offset + dice.randrange(90)
 
 
 def _keys(dice, count):
@@ -169,10 +170,11 @@ def _commits(dice, lines):
 
 
 def _checkpoint(dice):
+    committed_batches = {"scans": 2, "Scans": 1, "007": 0, "retired": 2, "unread": 0}
     return [
-        (batch, topic, partition, dice.randrange(60), at(batch), batch < 2 and topic != "007")
+        (batch, topic, partition, dice.randrange(60), at(batch), batch < committed)
         for batch in range(3)
-        for topic in ("scans", "007", "retired", "Scans")
+        for topic, committed in committed_batches.items()
         for partition in (0, 1)
     ]
 

@@ -21,7 +21,8 @@ def waybill(spark, tmp_path, monkeypatch, capsys):
 
 
 def test_a_pipeline_is_run_maintained_exported_and_queried(spark, tmp_path, awkward_dir, waybill):
-    FolderTopic(spark, f"{tmp_path}/scans").append(records_frame(spark, [record(0), record(1, None)]))
+    backlog = records_frame(spark, [record(0), record(1, None)])
+    FolderTopic(spark, f"{tmp_path}/scans").append(backlog)
     source = "--topic-folder ~/scans --landing ~/landing --checkpoint ~/checkpoint"
     target = "--table ~/events --quarantine ~/quarantine"
 
@@ -54,6 +55,7 @@ def test_a_pipeline_is_run_maintained_exported_and_queried(spark, tmp_path, awkw
         ("ingest --landing ~/landing --checkpoint ~/checkpoint", "WAYBILL_KAFKA_SERVERS"),
         ("load --landing ~/landing --database --strict", "WAYBILL_DB_URL"),
         ("load --landing ~/landing --table ~/events", "quarantine"),
+        ("stream route --output ~/out --checkpoint ~/checkpoint --remember 1d", "does not apply"),
         ("latest --table ~/events", "No table"),
     ],
 )

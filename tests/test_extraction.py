@@ -4,7 +4,6 @@ import random
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward import jumble, write_dataset
 from tests.support import assert_same, physical_plan, record, records_frame, rows_of, run_sql
@@ -17,9 +16,9 @@ from waybill.sources import dataset
 
 CASES = {
     "binary framing": (
-        "\x00\x00\x00\x00\x01\x14TRBEL38776\x18Left the hub\x06DHL\x04\x10Red lamp\x08Desk"
+        "\x00\x00\x00\x00\x01\x14TRKOV10269\x18Left the hub\x06DHL\x04\x10Red lamp\x08Desk"
         "\x00\x06BER\x12Delivered",
-        ("TRBEL38776", "Left the hub", "DHL", "Red lamp Desk", "BER", "Delivered"),
+        ("TRKOV10269", "Left the hub", "DHL", "Red lamp Desk", "BER", "Delivered"),
     ),
     "dollar before the status": (
         "TRUS42\x10Bad addr\x08USPS\x02\x08Book\x00\x04NY$Returned_to_sender",

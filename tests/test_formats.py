@@ -62,7 +62,7 @@ def test_encoded_messages_come_back_exactly(spark):
 
 def test_a_torn_message_keeps_exactly_its_leading_fields(spark):
     whole = framed(*MESSAGE)
-    torn = decode(spark, [whole[:size] for size in range(1, len(whole))], "complete", *FRAMED_FIELDS)
+    torn = decode(spark, [whole[:end] for end in range(1, len(whole))], "complete", *FRAMED_FIELDS)
     kept = [sum(field is not None for field in fields) for _, *fields in torn]
     assert kept == sorted(kept) and set(kept) == set(range(6))
     assert torn == [(False, *MESSAGE[:count], *[None] * (6 - count)) for count in kept]
@@ -91,7 +91,7 @@ def test_probes_and_device_messages(spark):
             {"unit": 0, "site": "NY", "state": "open"},
         ),
         "8,NY,157.5,kg,weighbridge": ("weighbridge", {"unit": 8, "site": "NY", "weight_kg": 157.5}),
-        "WARN printer 3 jammed after 7 jobs": ("printer", {"unit": 3, "state": "jammed", "jobs": 7}),
+        "WARN printer 3 stuck after 7 jobs": ("printer", {"unit": 3, "state": "stuck", "jobs": 7}),
         '{"event_id": 4, "sent_at": "2025-04-01T00:00:00Z"}': (
             "probe",
             {"event_id": 4, "sent_at": at(0)},
@@ -102,7 +102,7 @@ def test_probes_and_device_messages(spark):
     }
     rows = decode(spark, cases, "format", "complete", "probe", "device")
     for (kind, complete, probe, device), (wanted_kind, wanted) in zip(rows, cases.values()):
-        fields = {name: value for name, value in (probe or device or {}).items() if value is not None}
+        fields = {k: v for k, v in (probe or device or {}).items() if v is not None}
         assert (kind, complete, fields) == (wanted_kind, bool(wanted), wanted)
 
 
@@ -128,5 +128,6 @@ def test_extraction_errors_tell_missed_from_distorted(spark):
 
 
 def test_error_rates_account_for_every_message(spark, data_dir):
-    rates = rows_of(extraction_error_rates(spark, data_dir), "records", "exact", "missed", "distorted")
+    counts = ("records", "exact", "missed", "distorted")
+    rates = rows_of(extraction_error_rates(spark, data_dir), *counts)
     assert rates and all(records == sum(outcomes) for records, *outcomes in rates)

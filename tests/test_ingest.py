@@ -49,7 +49,7 @@ def test_lines_omit_null_fields_and_have_utc_milliseconds(topic, landing, checkp
 @pytest.mark.parametrize(
     ("first", "later", "landed"), [(EARLIEST, LATEST, [0, 1, 2]), (LATEST, EARLIEST, [2])]
 )
-def test_the_checkpoint_overrides_the_start(spark, topic, landing, checkpoint, first, later, landed):
+def test_a_checkpoint_overrides_the_start(spark, topic, landing, checkpoint, first, later, landed):
     drain(topic, landing.path, checkpoint, first)
     topic.append(records_frame(spark, [record(2)]))
     for _ in range(2):

@@ -45,7 +45,10 @@ class StandInConnector(DataSource):
         return "stand_in"
 
     def schema(self):
-        return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+        return (
+            "key binary, value binary, topic string, partition int, offset long, "
+            "timestamp timestamp"
+        )
 
     def simpleStreamReader(self, schema):
         self.note_options()
@@ -69,7 +72,8 @@ class TwoRecords(SimpleDataSourceStreamReader):
         return self.readBetweenOffsets(start, {"next": 9}), {"next": 9}
 
     def readBetweenOffsets(self, start, end):
-        return iter([(None, b"abc", "scans", 3, n, START) for n in range(start["next"], end["next"])])
+        offsets = range(start["next"], end["next"])
+        return iter([(None, b"abc", "scans", 3, offset, START) for offset in offsets])
 
 
 class Acknowledger(DataSourceWriter):
@@ -109,7 +113,8 @@ def test_credentials_cannot_break_out_of_their_quotes_and_are_not_printed():
 
 
 @pytest.mark.parametrize(
-    "change", [{"servers": " "}, {"user": None}, {"topic": "scans Copy"}, {"ca_certificate": "ca.pem"}]
+    "change",
+    [{"servers": " "}, {"user": None}, {"topic": "two words"}, {"ca_certificate": "ca.pem"}],
 )
 def test_bad_settings_fail_at_once(change):
     with pytest.raises(SettingsError):
@@ -140,6 +145,7 @@ def test_a_new_reader_takes_over_the_committed_offsets_of_an_old_checkpoint(spar
     positions = committed_positions(read_checkpoint(spark, str(tmp_path)))
 
     options = KafkaTopic(spark, replace(SETTINGS, partitions=3)).reader_options(positions)
-    assert json.loads(options["startingOffsets"]) == {"scans": {"0": 5, "1": -2, "2": 5_000_000_000}}
+    offsets = json.loads(options["startingOffsets"])
+    assert offsets == {"scans": {"0": 5, "1": -2, "2": 5_000_000_000}}
     with pytest.raises(SettingsError, match="partitions"):
         KafkaTopic(spark, SETTINGS).reader_options(positions)

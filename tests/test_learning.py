@@ -44,7 +44,8 @@ def test_every_tracked_event_outside_the_training_gets_a_valid_status(spark, awk
 @pytest.mark.parametrize("taught", [[], ["Shipped"], ["Shipped", "Returned_to_sender"]])
 def test_statuses_can_be_learned_from_few_classes(spark, taught):
     rows = [event(n, event_message=name, shipment_status=name) for n, name in enumerate(taught)]
-    rows += [event(9 + n, tracking_id="x", event_message=name) for n, name in enumerate([*taught, None])]
+    notes = enumerate([*taught, None], start=10)
+    rows += [event(n, tracking_id="TRAB1", event_message=note) for n, note in notes]
     suggested = status.suggest_statuses(events_frame(spark, rows), at(1))
     *familiar, unseen = (row[1] for row in rows_of(suggested, "kafka_offset", "predicted_status"))
     assert familiar == taught and unseen in STATUSES
@@ -66,7 +67,8 @@ def test_transit_estimates_beat_the_training_median(spark, sample_dir):
     known = transits(sample_dir, "hours")
     usual = median(h for _, start, h in known if h and start + h * HOUR < dispatch.TRAIN_BEFORE)
     estimates = rows_of(dispatch.predict_transit_hours(spark, sample_dir))
-    assert [row[:3] for row in estimates] == [row for row in known if row[1] >= dispatch.TRAIN_BEFORE]
+    held_out = [row for row in known if row[1] >= dispatch.TRAIN_BEFORE]
+    assert [row[:3] for row in estimates] == held_out
     delivered = [(actual, estimate) for *_, actual, estimate in estimates if actual is not None]
     assert sum(abs(a - e) for a, e in delivered) < 0.8 * sum(abs(a - usual) for a, _ in delivered)
 
@@ -87,7 +89,8 @@ def test_the_forecast_of_a_busy_topic_beats_a_flat_one(spark, sample_dir):
     ((busiest, count),) = recent.most_common(1)
 
     rows = rows_of(forecast.forecast_topic_volume(spark, sample_dir))
-    assert [row[:2] for row in rows] == [(t, start + n * HOUR) for t in sorted(recent) for n in range(168)]
+    hours = [(topic, start + n * HOUR) for topic in sorted(recent) for n in range(168)]
+    assert [row[:2] for row in rows] == hours
     week = [(actual, predicted) for topic, _, actual, predicted in rows if topic == busiest]
     assert sum(abs(a - p) for a, p in week) < 0.7 * sum(abs(a - count / 672) for a, _ in week)
 
@@ -99,7 +102,9 @@ def test_the_forecast_ignores_an_outage_a_wrong_clock_and_the_future(spark):
     week = forecast.forecast_week(events_frame(spark, rows), at(0))
     assert week.count() == 3 * 168
     assert rows_of(week.where("forecast > 0"), "topic", "hour_start", "forecast") == [
-        (topic, at(24 * day + 9), volume) for topic, volume in [("new", 1), ("scans", 3)] for day in range(7)
+        (topic, at(24 * day + 9), volume)
+        for topic, volume in [("new", 1), ("scans", 3)]
+        for day in range(7)
     ]
     assert rows_of(week.where("actual > 0"), "hour_start", "actual") == [(at(2), 50)]
 

@@ -101,11 +101,15 @@ def test_spellings_of_one_instant(spark):
     assert column_of(judged, "ingested_at") == [at(0)] * len(spellings)
 
 
-def test_a_folder_is_loaded_in_file_order_without_its_stray_files(spark, folder, target, quarantine):
+def test_a_folder_is_loaded_in_file_order_without_stray_files(spark, folder, target, quarantine):
     landing = folder(
         {
             "part-a.json": [envelope(1, "first"), "", "torn {", envelope(2, "a\x00b")],
-            "part-b.json": [envelope(1, "second"), envelope(1, "third"), envelope(1, "x", partition=1)],
+            "part-b.json": [
+                envelope(1, "second"),
+                envelope(1, "third"),
+                envelope(1, "x", partition=1),
+            ],
             "part-empty.json": [],
             "part-z.json.tmp": [envelope(1, "stray")],
             "old/part-z.json": [envelope(1, "stray")],
@@ -182,7 +186,11 @@ def test_incremental_runs_read_only_new_batches_and_keep_the_newest_copy(spark,
 
 def test_strict_batches_write_only_the_sound_ones_in_batch_order(spark, target):
     landing = batches(
-        spark, [""], [envelope(1, "early")], [envelope(2), "torn"], [envelope(1, "late"), envelope(3, "")]
+        spark,
+        [""],
+        [envelope(1, "early")],
+        [envelope(2), "torn"],
+        [envelope(1, "late"), envelope(3, "")],
     )
     assert rows_of(load_batches_strictly(landing, target)) == [
         (0, "empty", 0, None, None, 0),
@@ -224,7 +232,8 @@ def test_a_backfill_restamps_only_what_it_repairs_and_is_then_done(spark, tmp_pa
 
 def test_loading_a_record_again_replaces_its_items(spark, tmp_path):
     table = item_table(spark, str(tmp_path))
-    load_items(records_frame(spark, [record(n, payload(items="Cup\x02Jar")) for n in range(3)]), table)
+    first = [record(offset, payload(items="Cup\x02Jar")) for offset in range(3)]
+    load_items(records_frame(spark, first), table)
     load_items(records_frame(spark, [record(1, payload(items="Pen")), record(2, "noise")]), table)
     assert rows_of(table.read(), "kafka_offset", "item_no", "item") == [
         (0, 1, "Cup"),

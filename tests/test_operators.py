@@ -66,8 +66,8 @@ def test_percentiles_are_exact_ranks(rows, skewed):
     for key, tick, row_id, _ in skewed:
         values[key].append(tick + row_id // 100)
     expected = {
-        (key, len(found), *(sorted(found)[math.ceil(len(found) * p / 100) - 1] for p in (1, 50, 100)))
-        for key, found in values.items()
+        (key, len(own), *(sorted(own)[math.ceil(len(own) * p / 100) - 1] for p in (1, 50, 100)))
+        for key, own in values.items()
     }
     scored = rows.withColumn("score", F.expr("tick + id div 100"))
     result = exact_percentiles(scored, ["key"], "score", ["id"], {"low": 1, "mid": 50, "top": 100})
@@ -82,7 +82,7 @@ def test_group_totals_reach_every_row_also_of_the_null_group(rows, skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_lookup_too_large_to_broadcast_is_salted_to_the_same_result(spark, rows, monkeypatch, how):
+def test_a_lookup_too_large_to_broadcast_is_salted_instead(spark, rows, monkeypatch, how):
     table = spark.createDataFrame([("hot", 1), ("k1", 2), ("unused", 3)], "key string, code int")
     broadcast = groups.lookup(rows, table, ["key"], ["id"], how)
     monkeypatch.setattr(groups, "BROADCAST_ROWS", 2)

@@ -26,7 +26,8 @@ def test_a_sketch_stays_small_for_many_shipments(spark):
     )
     daily = sketches.daily_shipment_sketches(events)
     assert len(column_of(daily, "sketch")[0]) < 17_000
-    assert all(abs(n - 300_000) < 9_000 for n in column_of(sketches.distinct_shipments(daily), "shipments"))
+    estimates = column_of(sketches.distinct_shipments(daily), "shipments")
+    assert all(abs(estimate - 300_000) < 9_000 for estimate in estimates)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
@@ -38,7 +39,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
                 waits[topic, stage].append((end - start).total_seconds())
 
     quantiles = rows_of(sketches.approx_latency_quantiles(spark, data_dir))
-    assert [row[:3] for row in quantiles] == sorted((*key, p) for key in waits for p in (50, 90, 99))
+    assert [row[:3] for row in quantiles] == sorted((*k, p) for k in waits for p in (50, 90, 99))
     for topic, stage, percentile, count, seconds in quantiles:
         ordered = sorted(waits[topic, stage])
         assert count == len(ordered)

@@ -4,7 +4,16 @@ import shutil
 
 import pytest
 
-from tests.support import at, column_of, event, events_frame, payload, record, records_frame, rows_of
+from tests.support import (
+    at,
+    column_of,
+    event,
+    events_frame,
+    payload,
+    record,
+    records_frame,
+    rows_of,
+)
 from waybill.model import RECORD_COLUMNS
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
@@ -26,9 +35,11 @@ class Stream:
         old, new = (self.folder / f"checkpoint-{run}" for run in (self.runs, self.runs + 1))
         committed = {path.name for path in old.glob("commits/*")}
         last_batch = self.run(job, old, arguments).lastProgress.batchId
-        shutil.copytree(
-            old, new, ignore=lambda at, names: set(names) - committed if at.endswith("commits") else ()
-        )
+
+        def new_commits(folder, names):
+            return set(names) - committed if folder.endswith("commits") else ()
+
+        shutil.copytree(old, new, ignore=new_commits)
         self.runs += 1
         query = self.run(job, new, arguments)
         assert query.recentProgress[0].batchId == last_batch
@@ -109,7 +120,7 @@ def test_late_events_never_set_a_shipment_back(spark, stream):
     def state_after(*records):
         stream.deliver(shipment_state.track_shipments, *records, history=history)
         state = shipment_state.read_shipment_state(spark, stream.output)
-        return rows_of(state, "shipment_status", "carrier", "first_seen", "events", "streamed_events")
+        return rows_of(state.drop("tracking_id", "destination_code", "status_at"))
 
     late = scan(1, 5, "Shipped")
     assert state_after(late) == [("En Route", None, at(5), 2, 1)]

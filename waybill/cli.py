@@ -75,6 +75,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--output", required=True, help="folder for the job's tables")
     sub.add_argument("--history", help="event table that shipment-state starts from")
+    sub.add_argument("--remember", help='how long to recognise redeliveries, such as "7 days"')
 
     sub = command("publish", _publish, _topic_options)
     sub.add_argument("--input", required=True, help="Parquet table of outbound events")
@@ -111,7 +112,7 @@ def _reader_options(parser: ArgumentParser) -> None:
 
 
 def _mode_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--mode", choices=MODES, default=CONTINUOUS, help="stop when drained or not")
+    parser.add_argument("--mode", choices=MODES, default=CONTINUOUS, help="once stops when drained")
 
 
 def _target_options(parser: ArgumentParser) -> None:
@@ -162,18 +163,20 @@ def _load(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Drain the topic, then load the landing folder."""
-    topic, target, landing = _topic(options), _target(options), _landing(options)
-    print(
-        drain_and_load(topic, landing, options.checkpoint, target, options.quarantine, options.start)
+    topic, target = _topic(options), _target(options)
+    report = drain_and_load(
+        topic, _landing(options), options.checkpoint, target, options.quarantine, options.start
     )
+    print(report)
 
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from the topic."""
-    job, extra = STREAM_JOBS[options.job], {}
+    job = STREAM_JOBS[options.job]
+    extra = {name: value for name in ("history", "remember") if (value := getattr(options, name))}
+    if unknown := extra.keys() - inspect.signature(job).parameters.keys():
+        raise SettingsError(f"--{min(unknown)} does not apply to {options.job}")
     if options.history:
-        if job is not shipment_state.track_shipments:
-            raise SettingsError("--history only applies to shipment-state")
         extra["history"] = event_table(build_session(), options.history).read()
     records = _topic(options).subscribe(options.start, options.checkpoint)
     job(records, options.output, options.checkpoint, options.mode, **extra).awaitTermination()

@@ -4,7 +4,7 @@ Three landmarks are looked up independently in the printable form of the payload
 tracking id, the first carrier that stands as a word, and the status that ends the text. The
 other fields are what lies between them::
 
-    |||||TRBEL38776|Left the hub|DHL||Red lamp|Desk||BER|Delivered
+    |||||TRKOV10269|Left the hub|DHL||Red lamp|Desk||BER|Delivered
          tracking   message      carrier items       dest status
 
 A field whose landmarks are missing or out of order is null.

@@ -38,7 +38,8 @@ def with_json_fields(rows: DataFrame, text: Column, columns: Mapping[str, str])
     parsed = with_computed(rows, {"_values": values, "_mark": mark})
 
     document, end = F.get("_values", 0), F.get("_values", 1)[_END_MARK]
-    checked = parsed.withColumn("well_formed", document.isNotNull() & end.eqNullSafe(F.col("_mark")))
+    ends_in_mark = end.eqNullSafe(F.col("_mark"))
+    checked = parsed.withColumn("well_formed", document.isNotNull() & ends_in_mark)
     scalars = {
         f"_{name}": F.when(F.col("well_formed"), _scalar(document[name], kind))
         for name, kind in columns.items()

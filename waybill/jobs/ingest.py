@@ -105,7 +105,7 @@ def ingest_past_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_continuous_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land records that arrive while the job runs and while it is down; count them per partition."""
+    """Land records that arrive while the job runs and while it is down, and count them."""
     folder = new_folder(spark, "ingest")
     topic = FolderTopic(spark, f"{folder}/topic")
     landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"

@@ -1,5 +1,4 @@
--- Where a reader goes on in each partition.
-SELECT topic, partition_id, arg_max(end_offset, batch_id) AS next_offset
+-- Where a reader goes on in each partition; null if it never committed there.
+SELECT topic, partition_id, arg_max(end_offset, batch_id) FILTER (is_committed) AS next_offset
 FROM checkpoint_offsets
-WHERE is_committed
 GROUP BY ALL

@@ -53,7 +53,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node links itself and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("least"), F.col("node")).otherwise(neighbour)
     return (
         _with_least_neighbour(links)
         .select(moved.alias("node"), F.col("least").alias("neighbour"))

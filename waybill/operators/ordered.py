@@ -85,20 +85,19 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     if not cuts:
         return rows.withColumn("_slice", F.lit(0))
 
-    points = F.from_json(
-        F.lit(f"[{','.join(cut['position'] for cut in cuts)}]"),
-        ArrayType(rows.select(*keys, *order).schema),
-    )
+    # A binary search counts the cuts at or before each row, one binary digit per projection.
+    # Unlike a loop in a higher-order function, projections run as generated code.
+    cut_type = ArrayType(rows.select(*keys, *order).schema)
     is_large = group.isin(sorted({cut["group"] for cut in cuts}))
-    # A binary search adds the number of cuts at or before the row. One projection per step keeps
-    # it in generated code, which a loop in a higher-order function would leave.
-    number = F.col("_number")
-    searching = rows.withColumns({"_number": is_large.cast("int"), "_position": position})
-    for power in reversed(range(len(cuts).bit_length())):
-        further = number + (1 << power)
-        passed = (number > 0) & (F.get(points, further - 2) <= F.col("_position"))
-        searching = searching.withColumn("_number", F.when(passed, further).otherwise(number))
-    return with_computed(searching, {"_slice": number}).drop("_number", "_position")
+    passed = F.col("_passed")
+    searching = rows.withColumns({"_passed": F.when(is_large, 0), "_position": position})
+    for digit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << digit
+        pivots = ",".join(cut["position"] for cut in cuts[stride - 1 :: 2 * stride])
+        reached = F.get(F.from_json(F.lit(f"[{pivots}]"), cut_type), passed) <= F.col("_position")
+        searching = searching.withColumn("_passed", 2 * passed + F.when(reached, 1).otherwise(0))
+    sliced = with_computed(searching, {"_slice": F.coalesce(passed + 1, F.lit(0))})
+    return sliced.drop("_passed", "_position")
 
 
 def _sample_cuts(positions: DataFrame) -> list[Row]:
@@ -131,7 +130,7 @@ def _look_back(
         .agg(*(m.per_slice(F.struct(*order)).alias(far[name]) for name, m in measures.items()))
     )
     carried = summaries.withColumns(
-        {far[name]: m.running(F.col(far[name])).over(earlier_slices) for name, m in measures.items()}
+        {far[n]: m.running(F.col(far[n])).over(earlier_slices) for n, m in measures.items()}
     )
     near = sliced.withColumns(
         {name: m.running(m.value).over(earlier_rows) for name, m in measures.items()}

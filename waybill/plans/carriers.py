@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, elapsed, utc_day, utc_week
 from waybill.model import DELIVERED, ENDED, RETURNED
-from waybill.operators.groups import top_per_group
+from waybill.operators.groups import join_null_safe, top_per_group
 from waybill.operators.ordered import exact_percentiles, latest
 from waybill.plans.timeline import first_known, journeys, last_known, timeline, with_earlier
 from waybill.sources import dataset
@@ -103,12 +103,13 @@ def top_destinations(events: DataFrame, size: int = 10) -> DataFrame:
         .groupBy("carrier", utc_week("kafka_timestamp").alias("week_start"), "destination_code")
         .agg(F.count_distinct("tracking_id").alias("shipments"))
     )
-    # The window sees one aggregated row per destination code.
-    shared = destinations.withColumn(
-        "share", F.col("shipments") / F.sum("shipments").over(Window.partitionBy(*cohort))
+    totals = destinations.groupBy(*cohort).agg(F.sum("shipments").alias("total"))
+    ranking = [F.desc("shipments"), "destination_code"]
+    busiest = top_per_group(destinations, cohort, ranking, size, "place")
+    share = F.col("shipments") / F.col("total")
+    return join_null_safe(busiest, totals, cohort, "inner").select(
+        *cohort, "place", "destination_code", "shipments", share.alias("share")
     )
-    busiest = top_per_group(shared, cohort, [F.desc("shipments"), "destination_code"], size, "place")
-    return busiest.select(*cohort, "place", "destination_code", "shipments", "share")
 
 
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:

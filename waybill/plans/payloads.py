@@ -112,7 +112,7 @@ def parse_shipment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_payloads_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each payload by its format, keeping non-ASCII text and unknown carriers or statuses."""
+    """Decode each payload by its format, keeping non-ASCII text and values outside the rules."""
     return decoded_payloads(dataset.records(spark, data_dir))
 
 

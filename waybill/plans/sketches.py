@@ -95,7 +95,7 @@ def heavy_hitters(
 
 
 def approx_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per carrier and day, and estimate shipments per day, week and span from them."""
+    """Store a sketch per carrier and day; estimate shipments per day, week and span from them."""
     sketches = daily_shipment_sketches(dataset.events(spark, data_dir))
     return distinct_shipments(publish_table(sketches, new_folder(spark, "shipment-sketches")))
 

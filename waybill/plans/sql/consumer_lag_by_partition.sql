@@ -1,5 +1,5 @@
 WITH joined AS (
-    SELECT *, next_offset IS NULL OR kafka_offset >= next_offset AS pending
+    SELECT *, kafka_offset >= coalesce(next_offset, kafka_offset) AS pending
     FROM (SELECT DISTINCT * FROM broker_records)
     FULL JOIN ({{jobs/committed_positions}}) USING (topic, partition_id)
 )

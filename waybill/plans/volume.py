@@ -14,7 +14,7 @@ BASELINE_DAYS = 7
 
 
 def highest_offsets(events: DataFrame, size: int = 20) -> DataFrame:
-    """The events with the highest offsets. Offsets count per partition, so this is no time order."""
+    """The events with the highest offsets. Offsets count per partition, not in time."""
     return events.orderBy(F.desc("kafka_offset"), *PARTITION_KEY).limit(size)
 
 
@@ -57,7 +57,7 @@ def size_profile(events: DataFrame) -> DataFrame:
 
 
 def hourly_counts(events: DataFrame, clock: str) -> DataFrame:
-    """The ``events`` per topic and ``hour`` of a timestamp column, hours numbered from the epoch."""
+    """The ``events`` per topic and ``hour`` of a timestamp column, numbered from the epoch."""
     return (
         events.where(F.col(clock).isNotNull())
         .groupBy("topic", period_number(clock, HOUR).alias("hour"))
@@ -66,7 +66,7 @@ def hourly_counts(events: DataFrame, clock: str) -> DataFrame:
 
 
 def fill_hours(counts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Hourly counts for every hour from each topic's ``first`` to its ``last``, 0 if it is empty."""
+    """Hourly counts for every hour from each topic's ``first`` to its ``last``, 0 if empty."""
     hours = spans.select("topic", F.explode(F.sequence("first", "last")).alias("hour"))
     return hours.join(counts, ["topic", "hour"], "left").fillna({"events": 0})
 

@@ -2,10 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session that shows times in UTC. Sizing is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("waybill").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("waybill").config(map=DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

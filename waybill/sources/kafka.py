@@ -134,7 +134,7 @@ class KafkaTopic:
         topic, partitions = self.settings.topic, self.settings.partitions
         require(partitions=partitions)
         own = positions.where((F.col("topic") == topic) & (F.col("partition_id") < partitions))
-        known = dict(own.select("partition_id", "next_offset").collect())
+        known = dict(own.select("partition_id", "next_offset").dropna().collect())
         return json.dumps({topic: {n: known.get(n, _EARLIEST_OFFSET) for n in range(partitions)}})
 
 

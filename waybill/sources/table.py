@@ -99,16 +99,15 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert new keys and overwrite every column of existing ones; rows are one per key."""
-        self._rewrite(rows, lambda stored: self._overlay(stored, rows, self.key, rows), progress)
+        keys = rows.select(*self.key)
+        self._rewrite(rows, lambda stored: _union(_without(stored, keys), rows), progress)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress: int) -> None:
         """Remove the stored rows that equal a row of ``groups`` in its columns; add ``rows``."""
         if not self.exists():
             self.replace(rows, **progress)
             return
-        self._rewrite(
-            groups, lambda stored: self._overlay(stored, groups, groups.columns, rows), progress
-        )
+        self._rewrite(groups, lambda stored: _union(_without(stored, groups), rows), progress)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: int
@@ -117,9 +116,7 @@ class VersionedTable:
         if not self.exists():
             self.replace(combine(rows), **progress)
             return
-        self._rewrite(
-            rows, lambda stored: combine(stored.unionByName(rows, allowMissingColumns=True)), progress
-        )
+        self._rewrite(rows, lambda stored: combine(_union(stored, rows)), progress)
 
     def insert_missing(self, rows: DataFrame, **progress: int) -> None:
         """Append the rows, one per key, whose key is new. Stored rows never change."""
@@ -132,10 +129,10 @@ class VersionedTable:
             # Narrowing the stored keys to the offered ones first spares them a shuffle.
             offered = rows.select(*self.key)
             known = join_null_safe(self._scan(base, touched), offered, self.key, "left_semi")
-            new = join_null_safe(rows, known.select(*self.key), self.key, "left_anti")
+            new = _without(rows, known.select(*self.key))
             crowded = [s for s in touched if len(base.writes_of(s)) >= MAX_WRITES_PER_SEGMENT]
             if crowded:
-                new = new.unionByName(self._scan(base, crowded))
+                new = _union(self._scan(base, crowded), new)
             self._commit(base, new, crowded, progress)
 
     def superseded_folders(self) -> list[str]:
@@ -147,13 +144,6 @@ class VersionedTable:
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{write}" for write in data.names() if write not in used]
 
-    @staticmethod
-    def _overlay(
-        stored: DataFrame, gone: DataFrame, on: Sequence[str], rows: DataFrame
-    ) -> DataFrame:
-        kept = join_null_safe(stored, gone.select(*on), on, "left_anti")
-        return kept.unionByName(rows, allowMissingColumns=True)
-
     def _rewrite(
         self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], progress: dict[str, int]
     ) -> None:
@@ -207,10 +197,19 @@ class VersionedTable:
         for name in folder.names("_segment=*"):
             segment = name.removeprefix("_segment=")
             writes[segment] = [*writes.get(segment, ()), write]
-        commit = _Commit(base.version + 1, rows.schema.jsonValue(), writes, base.progress | progress)
+        schema = rows.schema.jsonValue()
+        commit = _Commit(base.version + 1, schema, writes, base.progress | progress)
         self._commits.publish_text(f"{commit.version}.json", json.dumps(asdict(commit)))
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_null_safe(rows, keys, keys.columns, "left_anti")
+
+
+def _union(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.unionByName(rows, allowMissingColumns=True)
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at the path with the rows, all or nothing, and read it back."""
     table = VersionedTable(rows.sparkSession, path)

@@ -54,11 +54,10 @@ def positions_at(records: DataFrame, instant: Column) -> DataFrame:
 
 
 def committed_positions(checkpoint_offsets: DataFrame) -> DataFrame:
-    """For each partition, where a reader goes on: the end of its last committed batch."""
-    return (
-        checkpoint_offsets.where("is_committed")
-        .groupBy(*PARTITION_KEY)
-        .agg(F.max_by("end_offset", "batch_id").alias("next_offset"))
+    """For each partition, where a reader goes on: the end of its last committed batch, or null."""
+    committed_batch = F.when(F.col("is_committed"), F.col("batch_id"))
+    return checkpoint_offsets.groupBy(*PARTITION_KEY).agg(
+        F.max_by("end_offset", committed_batch).alias("next_offset")
     )
 
 
