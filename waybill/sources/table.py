@@ -3,7 +3,7 @@
 Plain Parquet has no merge and no safe overwrite. So each write is an ordinary Spark write into a
 new folder, and only then a small numbered commit file says which folders make up the table::
 
-    <table>/data/<write>/_segment=<n>/part-*.parquet
+    <table>/data/<write>/segment=<n>/part-*.parquet
     <table>/_commits/<version>.json
 
 A write that dies leaves files that no commit names, and a reader keeps the version it started
@@ -30,6 +30,7 @@ from waybill.workspace import cached
 MAX_SEGMENTS = 65_536
 # Appending to a segment that has this many folders rewrites it as one.
 MAX_WRITES_PER_SEGMENT = 32
+_SEGMENT = "segment"
 _ONLY_SEGMENT = "0"
 
 
@@ -173,7 +174,7 @@ class VersionedTable:
 
     def _scan(self, commit: _Commit, segments: Iterable[str]) -> DataFrame:
         folders = [
-            f"{self.path}/data/{write}/_segment={segment}"
+            f"{self.path}/data/{write}/{_SEGMENT}={segment}"
             for segment in segments
             for write in commit.writes_of(segment)
         ]
@@ -184,18 +185,18 @@ class VersionedTable:
     ) -> None:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/data/{write}")
-        placed = rows.withColumn("_segment", self._segment())
+        placed = rows.withColumn(_SEGMENT, self._segment())
         if self._segment_by:
             # Rebalancing gathers small segments into one file each and splits large ones.
-            placed = placed.hint("rebalance", "_segment")
-            placed = placed.sortWithinPartitions("_segment", *self.key)
-        placed.write.partitionBy("_segment").parquet(folder.path)
+            placed = placed.hint("rebalance", _SEGMENT)
+            placed = placed.sortWithinPartitions(_SEGMENT, *self.key)
+        placed.write.partitionBy(_SEGMENT).parquet(folder.path)
 
         writes = dict(base.writes_by_segment)
         for segment in replaced:
             writes.pop(segment, None)
-        for name in folder.names("_segment=*"):
-            segment = name.removeprefix("_segment=")
+        for name in folder.names(f"{_SEGMENT}=*"):
+            segment = name.removeprefix(f"{_SEGMENT}=")
             writes[segment] = [*writes.get(segment, ()), write]
         schema = rows.schema.jsonValue()
         commit = _Commit(base.version + 1, schema, writes, base.progress | progress)
