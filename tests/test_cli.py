@@ -55,7 +55,7 @@ def test_a_pipeline_is_run_maintained_exported_and_queried(spark, tmp_path, awkw
         ("ingest --landing ~/landing --checkpoint ~/checkpoint", "WAYBILL_KAFKA_SERVERS"),
         ("load --landing ~/landing --database --strict", "WAYBILL_DB_URL"),
         ("load --landing ~/landing --table ~/events", "quarantine"),
-        ("stream route --output ~/out --checkpoint ~/checkpoint --remember 1d", "does not apply"),
+        ("stream route --output ~/out --checkpoint ~/checkpoint --history ~/old", "does not apply"),
         ("latest --table ~/events", "No table"),
     ],
 )

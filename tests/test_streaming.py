@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     at,
@@ -14,12 +15,13 @@ from tests.support import (
     records_frame,
     rows_of,
 )
-from waybill.model import RECORD_COLUMNS
+from waybill.model import EVENT_ORDER, RECORD_COLUMNS
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
 from waybill.sources.topics import FolderTopic
 from waybill.streaming import deliveries, events, monitors, shipment_state, silence
-from waybill.streaming.runner import ONCE, STATE_DEFAULTS
+from waybill.streaming.redeliveries import without_redeliveries
+from waybill.streaming.runner import ONCE, STATE_DEFAULTS, start_query
 
 
 class Stream:
@@ -96,11 +98,34 @@ def test_dead_letters_keep_their_bytes(spark, stream):
     assert rows_of(routed, *RECORD_COLUMNS) == [tuple(letter.values())]
 
 
-@pytest.mark.parametrize("remember", [None, "7 days"])
-def test_late_records_correct_old_hours_and_redeliveries_do_not(spark, stream, remember):
+def first_deliveries(records, output, checkpoint, mode):
+    writer = without_redeliveries(records.select(*EVENT_ORDER)).writeStream.option("path", output)
+    return start_query(records.sparkSession, writer, checkpoint, mode)
+
+
+def test_redeliveries_are_recognised_across_blocks_and_restarts(spark, stream):
+    edges = [-65_537, -1, 0, 65_535, 65_536, 2**40, 2**63 - 1]
+    # Both are half past one in the session's zone, on the night that summer time ends.
+    twice_the_same_local_time = [record(7, hours=5164), record(7, hours=5165, partition=1)]
+    rows = [*map(record, edges), *twice_the_same_local_time]
+    stream.deliver(first_deliveries, *rows[::2] * 2)
+    stream.deliver(first_deliveries, *rows)
+    passed = spark.read.parquet(stream.output)
+    assert rows_of(passed) == rows_of(records_frame(spark, rows), *EVENT_ORDER)
+
+
+def test_remembering_many_records_takes_one_state_row_per_block(spark, stream):
+    offsets = F.expr("explode(sequence(0L, 199999L) || array_repeat(5L, 100000))")
+    stream.topic.append(records_frame(spark, [record(0)]).withColumn("kafka_offset", offsets))
+    query = stream.run(first_deliveries, stream.folder / "checkpoint", {})
+    assert spark.read.parquet(stream.output).count() == 200_000
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
+def test_late_records_correct_old_hours_and_redeliveries_do_not(spark, stream):
     job = monitors.count_statuses_hourly
-    stream.deliver(job, record(0), record(1, hours=900), remember=remember)
-    query = stream.deliver(job, record(0), record(2, hours=0.9), remember=remember)
+    stream.deliver(job, record(0), record(1, hours=900))
+    query = stream.deliver(job, record(0), record(2, hours=0.9))
     assert rows_of(stream.table().read(), "hour_start", "events") == [(at(0), 2), (at(900), 1)]
     assert "rocksdb" in query.lastProgress.json
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)

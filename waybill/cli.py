@@ -75,7 +75,6 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--output", required=True, help="folder for the job's tables")
     sub.add_argument("--history", help="event table that shipment-state starts from")
-    sub.add_argument("--remember", help='how long to recognise redeliveries, such as "7 days"')
 
     sub = command("publish", _publish, _topic_options)
     sub.add_argument("--input", required=True, help="Parquet table of outbound events")
@@ -172,11 +171,10 @@ def _run(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from the topic."""
-    job = STREAM_JOBS[options.job]
-    extra = {name: value for name in ("history", "remember") if (value := getattr(options, name))}
-    if unknown := extra.keys() - inspect.signature(job).parameters.keys():
-        raise SettingsError(f"--{min(unknown)} does not apply to {options.job}")
+    job, extra = STREAM_JOBS[options.job], {}
     if options.history:
+        if job is not shipment_state.track_shipments:
+            raise SettingsError(f"--history does not apply to {options.job}")
         extra["history"] = event_table(build_session(), options.history).read()
     records = _topic(options).subscribe(options.start, options.checkpoint)
     job(records, options.output, options.checkpoint, options.mode, **extra).awaitTermination()

@@ -8,7 +8,7 @@ block's size. Lengths and counts are zig-zag integers of seven bits per byte.
 
 Unlike ``from_avro`` this needs no extra package and keeps the leading fields of a torn message.
 Each position depends on the bytes before it, which column expressions can only follow in a slow
-interpreted fold, so this is the one place where rows pass through Python, in Arrow batches.
+interpreted fold, so these payloads pass through Python, in Arrow batches.
 """
 
 import sys

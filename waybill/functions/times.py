@@ -27,7 +27,7 @@ def micros(span: timedelta) -> int:
 
 
 def whole(microseconds: Column, unit: timedelta) -> Column:
-    """Microseconds as whole units, rounded down in exact integer arithmetic."""
+    """The floor of microseconds in the given unit, by exact integer arithmetic."""
     size = F.lit(micros(unit))
     return F.call_function("div", microseconds - F.pmod(microseconds, size), size)
 

@@ -59,6 +59,8 @@ def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 4) ->
     )
 
 
-def forecast_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_topic_volume(
+    spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
+) -> DataFrame:
     """Forecast each topic's hourly records for a week, with the true counts for comparison."""
-    return forecast_week(dataset.events(spark, data_dir), FORECAST_FROM)
+    return forecast_week(dataset.events(spark, data_dir), start)

@@ -41,6 +41,8 @@ def suggest_statuses(events: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
-def predict_missing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_status(
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """Predict the status of events from their other fields, with the known one for comparison."""
-    return suggest_statuses(dataset.events(spark, data_dir), TRAIN_BEFORE)
+    return suggest_statuses(dataset.events(spark, data_dir), train_before)

@@ -101,23 +101,17 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert new keys and overwrite every column of existing ones; rows are one per key."""
         keys = rows.select(*self.key)
-        self._rewrite(rows, lambda stored: _union(_without(stored, keys), rows), progress)
+        self._rewrite(rows, rows, lambda stored: _union(_without(stored, keys), rows), progress)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress: int) -> None:
         """Remove the stored rows that equal a row of ``groups`` in its columns; add ``rows``."""
-        if not self.exists():
-            self.replace(rows, **progress)
-            return
-        self._rewrite(groups, lambda stored: _union(_without(stored, groups), rows), progress)
+        self._rewrite(groups, rows, lambda stored: _union(_without(stored, groups), rows), progress)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: int
     ) -> None:
         """Store what ``combine`` makes of the new rows together with those of their segments."""
-        if not self.exists():
-            self.replace(combine(rows), **progress)
-            return
-        self._rewrite(rows, lambda stored: combine(_union(stored, rows)), progress)
+        self._rewrite(rows, combine(rows), lambda stored: combine(_union(stored, rows)), progress)
 
     def insert_missing(self, rows: DataFrame, **progress: int) -> None:
         """Append the rows, one per key, whose key is new. Stored rows never change."""
@@ -146,14 +140,19 @@ class VersionedTable:
         return [f"{data.path}/{write}" for write in data.names() if write not in used]
 
     def _rewrite(
-        self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], progress: dict[str, int]
+        self,
+        touching: DataFrame,
+        if_absent: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        progress: dict[str, int],
     ) -> None:
+        """Apply ``change`` to the segments that ``touching`` falls into, or create the table."""
         base = self._latest()
         if not base.version:
-            self._commit(base, rows, (), progress)
+            self._commit(base, if_absent, (), progress)
             return
-        with cached(rows):
-            touched = self._segments_of(rows)
+        with cached(touching):
+            touched = self._segments_of(touching)
             self._commit(base, change(self._scan(base, touched)), touched, progress)
 
     def _segment(self) -> Column:

@@ -1,8 +1,7 @@
 """Live counts over time windows.
 
 The aggregates run in update mode and their running totals overwrite the rows of a keyed table, so
-unfinished windows are visible, late records correct old ones, and a replayed batch changes
-nothing. ``remember`` bounds how long record keys are kept to recognise redeliveries.
+unfinished windows are visible, late records correct old ones, and a replayed batch changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +14,18 @@ from waybill.functions.times import WEEK, period_number
 from waybill.model import ESSENTIAL_FIELDS, EVENT_ORDER
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
-from waybill.streaming.runner import CONTINUOUS, replay, start_batches, without_redeliveries
+from waybill.streaming.redeliveries import without_redeliveries
+from waybill.streaming.runner import CONTINUOUS, replay, start_batches
 
 
 def count_statuses_hourly(
-    records: DataFrame,
-    output: str,
-    checkpoint: str,
-    mode: str = CONTINUOUS,
-    remember: str | None = None,
+    records: DataFrame, output: str, checkpoint: str, mode: str = CONTINUOUS
 ) -> StreamingQuery:
     """Keep a table of the events sent in each UTC hour, by carrier and status."""
     parsed = parse_records(records.where(F.col("message_value").isNotNull()), ESSENTIAL_FIELDS)
     key = ("hour_start", "carrier", "shipment_status")
     counts = (
-        without_redeliveries(parsed.select(*EVENT_ORDER, *ESSENTIAL_FIELDS), remember)
+        without_redeliveries(parsed.select(*EVENT_ORDER, *ESSENTIAL_FIELDS))
         .withColumn("hour_start", F.window("kafka_timestamp", "1 hour").start)
         .groupBy(*key)
         .agg(F.count("*").alias("events"), F.count("tracking_id").alias("tracked_events"))
@@ -43,7 +39,6 @@ def watch_parse_failures(
     output: str,
     checkpoint: str,
     mode: str = CONTINUOUS,
-    remember: str | None = None,
     alert_records: int = 20,
     alert_rate: float = 0.25,
 ) -> StreamingQuery:
@@ -58,7 +53,7 @@ def watch_parse_failures(
     key = ("topic", "window_start")
     failure_rate = F.col("failed") / F.col("records")
     windows = (
-        without_redeliveries(parsed, remember)
+        without_redeliveries(parsed)
         .withColumn("window_start", F.window("kafka_timestamp", "6 hours", "1 hour").start)
         .groupBy(*key)
         .agg(F.count("*").alias("records"), F.count_if(~F.col("usable")).alias("failed"))

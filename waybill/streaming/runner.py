@@ -59,19 +59,6 @@ def start_batches(
     return start_query(stream.sparkSession, writer, checkpoint, mode)
 
 
-def without_redeliveries(records: DataFrame, remember: str | None = None) -> DataFrame:
-    """Pass each record of a stream once, however often the broker delivers it.
-
-    Keys are remembered for good unless ``remember`` gives a span such as ``"7 days"``; the
-    topic's retention is a safe one. The span runs on arrival time, so nothing is dropped as late.
-    """
-    if remember is None:
-        return records.dropDuplicates(list(RECORD_KEY))
-    arrived = records.withColumn("_arrived_at", F.current_timestamp())
-    watched = arrived.withWatermark("_arrived_at", remember)
-    return watched.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("_arrived_at")
-
-
 def deliveries(records: DataFrame, count: int) -> list[DataFrame]:
     """Split records into parts that together hold every row, in no order of time or offset."""
     part = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(count))

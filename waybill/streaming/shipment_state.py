@@ -11,7 +11,8 @@ from waybill.functions.extraction import parse_records
 from waybill.model import EVENT_ORDER
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
-from waybill.streaming.runner import CONTINUOUS, replay, start_batches, without_redeliveries
+from waybill.streaming.redeliveries import without_redeliveries
+from waybill.streaming.runner import CONTINUOUS, replay, start_batches
 
 _REPORTED = ("shipment_status", "carrier", "destination_code")
 
@@ -39,7 +40,6 @@ def track_shipments(
     checkpoint: str,
     mode: str = CONTINUOUS,
     history: DataFrame | None = None,
-    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep one row per shipment at ``output``, starting from the events in ``history``.
 
@@ -51,7 +51,7 @@ def track_shipments(
     if history is not None and not table.exists():
         known = history.where(all_present(["tracking_id", "shipment_status", "kafka_timestamp"]))
         table.replace(_summarize(known, streamed=False))
-    events = without_redeliveries(status_events(records, ["carrier", "destination_code"]), remember)
+    events = without_redeliveries(status_events(records, ["carrier", "destination_code"]))
     summaries = _summarize(events, streamed=True)
     return start_batches(summaries, lambda rows: table.merge(rows, _combine), checkpoint, mode)
 
