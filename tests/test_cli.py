@@ -32,8 +32,8 @@ def test_a_pipeline_is_run_maintained_exported_and_queried(spark, tmp_path, awkw
 
     waybill(f"publish --topic-folder ~/scans --input {awkward_dir}/outbound_events.parquet")
     waybill(f"ingest {source} --mode once")
-    for new in (46, 0):
-        assert f"Loaded {new} " in waybill(f"load --landing ~/landing {target} --incremental")
+    assert "Loaded 46 records" in waybill(f"load --landing ~/landing {target} --incremental")
+    assert "Loaded 0 records" in waybill(f"run {source} {target} --incremental")
     assert "Repaired 0 events" in waybill("backfill --table ~/events")
     waybill("compact --landing ~/landing --archive ~/archive")
 

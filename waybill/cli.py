@@ -12,7 +12,7 @@ from waybill.catalog import all_queries
 from waybill.jobs.backfill import backfill
 from waybill.jobs.batch_loads import load_new_batches
 from waybill.jobs.compact import compact
-from waybill.jobs.end_to_end import drain_and_load
+from waybill.jobs.end_to_end import drain_and_load, drain_and_load_new
 from waybill.jobs.ingest import start_ingest
 from waybill.jobs.load import RejectedLinesError, load_folder
 from waybill.jobs.publish import publish_probes
@@ -65,7 +65,8 @@ def build_parser() -> ArgumentParser:
         return sub
 
     command("ingest", _ingest, _topic_options, _landing_options, _reader_options, _mode_options)
-    command("run", _run, _topic_options, _landing_options, _reader_options, _load_options)
+    sub = command("run", _run, _topic_options, _landing_options, _reader_options, _load_options)
+    sub.add_argument("--incremental", action="store_true", help="load only new committed batches")
 
     kind = command("load", _load, _landing_options, _load_options).add_mutually_exclusive_group()
     kind.add_argument("--strict", action="store_true", help="write nothing if a line is rejected")
@@ -162,11 +163,11 @@ def _load(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Drain the topic, then load the landing folder."""
-    topic, target = _topic(options), _target(options)
-    report = drain_and_load(
-        topic, _landing(options), options.checkpoint, target, options.quarantine, options.start
-    )
-    print(report)
+    if options.incremental:
+        require(table=options.table)
+    job = drain_and_load_new if options.incremental else drain_and_load
+    topic, target, landing = _topic(options), _target(options), _landing(options)
+    print(job(topic, landing, options.checkpoint, target, options.quarantine, options.start))
 
 
 def _stream(options: Namespace) -> None:

@@ -33,22 +33,20 @@ def with_json_fields(rows: DataFrame, text: Column, columns: Mapping[str, str])
     wrapped = F.concat(
         F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]")
     )
-    fields = ddl(dict.fromkeys(columns, "variant") | {_END_MARK: "bigint"})
-    values = F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
-    parsed = with_computed(rows, {"_values": values, "_mark": mark})
+    # Only a JSON string can look like a timestamp, so those fields need no variant to tell.
+    raw = {name: "string" if kind == "timestamp" else "variant" for name, kind in columns.items()}
+    schema = f"array<struct<{ddl(raw | {_END_MARK: 'bigint'})}>>"
+    values = F.from_json(wrapped, schema, _STANDARD_JSON)
 
     document, end = F.get("_values", 0), F.get("_values", 1)[_END_MARK]
-    ends_in_mark = end.eqNullSafe(F.col("_mark"))
-    checked = parsed.withColumn("well_formed", document.isNotNull() & ends_in_mark)
-    scalars = {
-        f"_{name}": F.when(F.col("well_formed"), _scalar(document[name], kind))
-        for name, kind in columns.items()
-    }
-    typed = {
-        name: iso_instant(F.col(f"_{name}")) if kind == "timestamp" else F.col(f"_{name}")
+    parsed = with_computed(rows, {"_values": values, "_mark": mark}).withColumn(
+        "well_formed", document.isNotNull() & end.eqNullSafe(F.col("_mark"))
+    )
+    fields = {
+        name: F.when(F.col("well_formed"), _typed(document[name], kind))
         for name, kind in columns.items()
     }
-    return with_computed(checked.withColumns(scalars), typed).drop("_values", "_mark", *scalars)
+    return with_computed(parsed, fields).drop("_values", "_mark")
 
 
 def iso_instant(text: Column) -> Column:
@@ -60,8 +58,8 @@ def iso_instant(text: Column) -> Column:
     return F.when(matches_whole(text, ISO_INSTANT), complete.try_cast("timestamp"))
 
 
-def _scalar(value: Column, kind: str) -> Column:
-    """The integer or the string that a field of this kind needs; null if it is anything else."""
-    if kind in ("int", "bigint"):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        return iso_instant(value)
+    json_type = "STRING" if kind == "string" else "BIGINT"
+    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(kind))

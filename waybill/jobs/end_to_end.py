@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.json_objects import with_json_fields
+from waybill.jobs.batch_loads import load_new_batches
 from waybill.jobs.ingest import drain
 from waybill.jobs.load import LoadReport, Target, load_folder
 from waybill.jobs.publish import publish_probes
@@ -12,6 +13,7 @@ from waybill.settings import require
 from waybill.sources import dataset
 from waybill.sources.landing import LandingFolder
 from waybill.sources.record_tables import event_table, import_events, read_events
+from waybill.sources.table import VersionedTable
 from waybill.sources.topics import EARLIEST, LATEST, FolderTopic, Start, Topic
 from waybill.workspace import new_folder
 
@@ -35,6 +37,20 @@ def drain_and_load(
     return load_folder(landing, target, quarantine, committed_only=True)
 
 
+def drain_and_load_new(
+    topic: Topic,
+    landing: LandingFolder,
+    checkpoint: str,
+    target: VersionedTable,
+    quarantine: str,
+    start: Start = LATEST,
+) -> LoadReport:
+    """Like :func:`drain_and_load`, but a run costs only as much as has arrived since the last."""
+    require(target=target, quarantine=quarantine)
+    drain(topic, landing.path, checkpoint, start)
+    return load_new_batches(landing, target, quarantine)
+
+
 def ingest_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the recorded topic and load it into a copy of the event table; return that table."""
     folder = new_folder(spark, "drain-and-load")
