@@ -7,7 +7,7 @@ on, so the actual outcomes returned beside the predictions were never seen in tr
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, elapsed, utc_day, utc_hour_of_day
@@ -24,13 +24,14 @@ LONGEST_CREDIBLE_HOURS = 60 * 24
 
 
 def score_return_risk(events: DataFrame, train_before: datetime) -> DataFrame:
-    """The probability of a return, by carrier, sender (the id's letters), goods and depot."""
+    """The probability of a return, by carrier, sender (the id's letters), goods, depot and day."""
     tokens = F.concat(
         category_tokens(
             topic="topic",
             carrier="carrier",
             depot="destination_code",
-            sender=F.upper(F.regexp_extract("tracking_id", "^[A-Za-z]*", 0)),
+            weekday=F.weekday(utc_day("shipped_at")),
+            sender=_sender(),
         ),
         word_tokens("item_list"),
     )
@@ -47,7 +48,7 @@ def score_return_risk(events: DataFrame, train_before: datetime) -> DataFrame:
 
 
 def estimate_transit_hours(events: DataFrame, train_before: datetime) -> DataFrame:
-    """The hours until delivery, by carrier, topic, depot and time of the week.
+    """The hours until delivery, by carrier, topic, depot, sender and time of the week.
 
     The model works on the logarithm of the hours. Effects then multiply, as those of a slow
     carrier and a remote depot do, and the estimate is a typical time that outliers hardly move.
@@ -58,6 +59,7 @@ def estimate_transit_hours(events: DataFrame, train_before: datetime) -> DataFra
         topic="topic",
         carrier="carrier",
         depot="destination_code",
+        sender=_sender(),
         weekday=weekday,
         shift=shift,
         shift_of_week=F.array(weekday, shift),
@@ -78,6 +80,10 @@ def estimate_transit_hours(events: DataFrame, train_before: datetime) -> DataFra
     )
 
 
+def _sender() -> Column:
+    return F.upper(F.regexp_extract("tracking_id", "^[A-Za-z]*", 0))
+
+
 def _dispatches(events: DataFrame, ends: Sequence[str]) -> DataFrame:
     known_at_start = ("carrier", "item_list", "destination_code")
     return materialize(
