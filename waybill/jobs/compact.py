@@ -1,4 +1,4 @@
-"""Fold the many small landing files into a typed archive that can be replayed by topic and day."""
+"""Keep landed envelopes for the long term in a few Parquet files, not thousands of JSON ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -84,12 +84,12 @@ def landed_by_partition(envelopes: DataFrame) -> DataFrame:
 
 
 def ingest_drain_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the recorded topic from its beginning into a new landing folder; return its lines."""
+    """Land everything the recorded topic holds and read the envelopes back from the folder."""
     return _drain_to_new_folder(spark, dataset.recorded_topic(spark, data_dir), EARLIEST)
 
 
 def ingest_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over from a stopped reader: land the records from its last committed offsets on."""
+    """Pick up where another reader last committed, so that a handover neither skips nor repeats."""
     positions = committed_positions(dataset.checkpoint_offsets(spark, data_dir))
     return _drain_to_new_folder(spark, dataset.recorded_topic(spark, data_dir), positions)
 

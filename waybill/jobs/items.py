@@ -1,4 +1,4 @@
-"""The items of each record as a child table, instead of one run-together text."""
+"""A row for every item of a record, since ``item_list`` loses where one item ends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

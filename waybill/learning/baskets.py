@@ -44,5 +44,5 @@ def frequent_sets(
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of items, of any size, that share at least 5 and 0.2% of the shipments."""
+    """Mine the combinations of goods found in at least five and 0.2% of all shipments."""
     return frequent_sets(shipment_baskets(dataset.records(spark, data_dir)))

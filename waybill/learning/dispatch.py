@@ -107,12 +107,12 @@ def _split(shipments: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame
 def predict_return_risk(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Score at dispatch how likely a shipment is to be returned to its sender."""
+    """Give each new shipment a probability of coming back, beside what really happened."""
     return score_return_risk(dataset.events(spark, data_dir), train_before)
 
 
 def predict_transit_hours(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Estimate at dispatch how many hours a shipment will take to be delivered."""
+    """Give each new shipment an expected transit time, beside the time it really took."""
     return estimate_transit_hours(dataset.events(spark, data_dir), train_before)

@@ -1,4 +1,4 @@
-"""Forecast each topic's hourly volume a week ahead, to size the ingest and load runs."""
+"""A seasonal forecast of each topic's traffic, for planning the capacity of the pipeline."""
 
 from datetime import UTC, datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, period_number, period_start
-from waybill.plans.volume import fill_hours, hourly_counts
+from waybill.plans.volume import hourly_counts
 from waybill.sources import dataset
 
 FORECAST_FROM = datetime(2025, 3, 10, tzinfo=UTC)
@@ -32,7 +32,7 @@ def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 4) ->
         .withColumn("last", origin + HOURS_PER_WEEK - 1)
     )
     # From here on a topic has one row per hour of a few weeks, whatever its volume.
-    hours = fill_hours(counts, spans).withColumns(
+    hours = _fill_hours(counts, spans).withColumns(
         {
             "day": F.floor((hour - origin) / HOURS_PER_DAY),
             "past": F.when(hour < origin, F.col("events")),
@@ -59,8 +59,14 @@ def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 4) ->
     )
 
 
+def _fill_hours(counts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Hourly counts for every hour from each topic's ``first`` to its ``last``, 0 if empty."""
+    hours = spans.select("topic", F.explode(F.sequence("first", "last")).alias("hour"))
+    return hours.join(counts, ["topic", "hour"], "left").fillna({"events": 0})
+
+
 def forecast_topic_volume(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
 ) -> DataFrame:
-    """Forecast each topic's hourly records for a week, with the true counts for comparison."""
+    """Project the coming week's records hour by hour, beside the counts that really came."""
     return forecast_week(dataset.events(spark, data_dir), start)

@@ -29,8 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of :func:`undirected_links` with its ``component``, named by its least node.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A chain shrinks by half with each iteration and the number of
-    links never grows. A node's links are never gathered in one task, so hubs do no harm.
+    MapReduce and Beyond" (2014). Even a long chain takes only about log n iterations, and the
+    number of links never grows. A node's links are never gathered in one task, so hubs do no harm.
     """
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))

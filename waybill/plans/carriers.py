@@ -113,12 +113,12 @@ def top_destinations(events: DataFrame, size: int = 10) -> DataFrame:
 
 
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves from one status to the next per carrier, and how long they take."""
+    """Show which status follows which at each carrier, and after how many hours."""
     return status_transitions(dataset.events(spark, data_dir))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare carriers by weekly cohort: delivered, returned, still open and handed over."""
+    """Tally how each week's new shipments turned out, so that carriers can be compared."""
     return scorecard(dataset.events(spark, data_dir))
 
 
@@ -128,10 +128,10 @@ def transit_time_by_destination(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def open_shipments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each carrier's backlog of open shipments from day to day."""
+    """Balance each carrier's new shipments against its finished ones, to spot a growing backlog."""
     return daily_backlog(dataset.events(spark, data_dir))
 
 
 def top_destinations_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each carrier's ten busiest delivery destinations per week."""
+    """Name the ten places where each carrier delivered the most shipments, week by week."""
     return top_destinations(dataset.events(spark, data_dir))

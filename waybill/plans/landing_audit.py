@@ -134,23 +134,23 @@ def replay_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stray, uncommitted, empty, missing and damaged files of the landing folder."""
+    """Give each landing file a state, to learn whether the folder still holds what was written."""
     return audit_files(
         dataset.landing_lines(spark, data_dir), dataset.landing_commits(spark, data_dir)
     )
 
 
 def load_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for a load of the landing lines into the event table, in one row of counts."""
+    """Sum up in one row what a load would read and how many event rows it would affect."""
     return account_for_load(dataset.landing_lines(spark, data_dir), dataset.events(spark, data_dir))
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview, record by record, what loading the landing lines would change or erase."""
+    """Preview a load key by key, before its upsert overwrites stored values for good."""
     winners = last_in_file_order(judge_lines(dataset.landing_lines(spark, data_dir)))
     return change_feed(to_events(winners, now()), dataset.events(spark, data_dir))
 
 
 def replayed_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records that landed repeatedly, and those where file order favours an old payload."""
+    """List the records with several landing lines, flagging those that a full load gets wrong."""
     return replay_conflicts(dataset.landing_lines(spark, data_dir))

@@ -62,10 +62,10 @@ def fastest_routes(events: DataFrame) -> DataFrame:
 
 
 def linked_shipment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group ids that name each other, to follow relabelled or bundled parcels as one."""
+    """Treat parcels whose scan notes mention each other as one group, through any chain of ids."""
     return linked_groups(dataset.events(spark, data_dir))
 
 
 def fastest_routes_between_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the quickest usual route between stops over the legs that shipments have taken."""
+    """Build a travel-time table between all stops from the median times of observed legs."""
     return fastest_routes(dataset.events(spark, data_dir))

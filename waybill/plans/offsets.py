@@ -107,24 +107,24 @@ def reconcile(**stages: DataFrame) -> DataFrame:
 
 
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the reader's checkpoint is behind the broker in each partition."""
+    """Size the unread backlog of every partition, to tell whether ingestion keeps up."""
     return consumer_lag(
         dataset.records(spark, data_dir), dataset.checkpoint_offsets(spark, data_dir)
     )
 
 
 def event_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset ranges that the event table lacks, so that they can be replayed."""
+    """Find the holes in each partition's stored offsets, which mark records never loaded."""
     return offset_gaps(dataset.events(spark, data_dir))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late records arrive in each partition, to choose a lateness policy from."""
+    """Quantify the disorder of sender clocks, to learn what a watermark would throw away."""
     return lateness_profile(dataset.records(spark, data_dir))
 
 
 def reconcile_broker_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records that are on the broker, landed or loaded, to find those stuck between."""
+    """Cross-check the three stages by record key, to see where records stopped moving."""
     return reconcile(
         on_broker=dataset.records(spark, data_dir),
         landed=accepted_records(judge_lines(dataset.landing_lines(spark, data_dir))),

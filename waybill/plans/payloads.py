@@ -107,7 +107,7 @@ def extraction_errors(records: DataFrame) -> DataFrame:
 
 
 def parse_shipment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract tracking id, message, carrier, items, destination and status from each payload."""
+    """Run the extraction rules on the broker records and return the six business fields."""
     return business_fields(dataset.records(spark, data_dir))
 
 
@@ -122,10 +122,10 @@ def extraction_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_text_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each payload in printable and in storable form, with its sizes, for debugging."""
+    """Put the parser's and the table's view of each payload side by side, to debug a rule."""
     return text_views(dataset.records(spark, data_dir))
 
 
 def key_tracking_id_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check extracted tracking ids against message keys, to catch missed or distorted ids."""
+    """Use the message keys as a second opinion on the extracted tracking ids."""
     return key_agreement(dataset.records(spark, data_dir))

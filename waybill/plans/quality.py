@@ -152,30 +152,30 @@ def sender_retries(events: DataFrame) -> DataFrame:
 
 
 def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run nine quality checks on the event table and set the failing rows aside."""
+    """Report each topic's failures of nine checks, and store which events failed which."""
     return check_quality(dataset.events(spark, data_dir), new_folder(spark, "failed-checks"))
 
 
 def parse_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many events have each field, to notice when payloads drift from the rules."""
+    """Chart the daily yield of each extraction rule; a fall points to a changed sender."""
     return field_coverage(dataset.events(spark, data_dir))
 
 
 def unrecognized_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what payloads end with when no status was found, to extend the vocabulary."""
+    """Collect the last words of events without a status, as candidates for new statuses."""
     return unrecognized_endings(dataset.events(spark, data_dir))
 
 
 def unparsed_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which shapes of message yield no field and need rules of their own."""
+    """Reduce wholly unparsed payloads to outlines, to see what else is sent to the topics."""
     return unparsed_shapes(dataset.events(spark, data_dir))
 
 
 def parse_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 25 events for each way the extraction can come out, to be checked by hand."""
+    """Pick the same 25 events of every mix of found and missing fields, for a person to read."""
     return outcome_sample(dataset.events(spark, data_dir))
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find messages that a sender published again, which the table's key cannot collapse."""
+    """Point each resent message to its original; having its own offset, it was loaded twice."""
     return sender_retries(dataset.events(spark, data_dir))

@@ -106,22 +106,22 @@ def sequence_anomalies(events: DataFrame) -> DataFrame:
 
 
 def shipment_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of shipments with their latest status, carrier, destination and items."""
+    """Publish one row per shipment that says where it stands now."""
     shipments = current_state(dataset.events(spark, data_dir))
     return publish_table(shipments, new_folder(spark, "shipments"))
 
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of status periods, to look up a shipment's status as of any moment."""
+    """Publish when each status of each shipment began and ended, for point-in-time joins."""
     periods = status_periods(dataset.events(spark, data_dir))
     return publish_table(periods, new_folder(spark, "status-history"))
 
 
 def stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shipments that are under way but have not been heard of for three days."""
+    """Name the unfinished shipments that have been silent for over 72 hours and need chasing."""
     return stalled(dataset.events(spark, data_dir))
 
 
 def shipment_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag activity after a shipment's end, ends without a start, steps back and new carriers."""
+    """Point out scans that make no sense after what the shipment has already reported."""
     return sequence_anomalies(dataset.events(spark, data_dir))

@@ -95,16 +95,16 @@ def heavy_hitters(
 
 
 def approx_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per carrier and day; estimate shipments per day, week and span from them."""
+    """Count shipments per day, week and overall from stored daily HyperLogLog sketches."""
     sketches = daily_shipment_sketches(dataset.events(spark, data_dir))
     return distinct_shipments(publish_table(sketches, new_folder(spark, "shipment-sketches")))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of the wait for landing and for loading, per topic."""
+    """Give the 50th, 90th and 99th percentile of the delay in each pipeline stage."""
     return latency_quantiles(dataset.events(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids, destinations, messages and item lists that hold 1% of the traffic or more."""
+    """Name every value that fills 1% of a busy column; these are the keys that cause skew."""
     return heavy_hitters(dataset.events(spark, data_dir))

@@ -65,54 +65,52 @@ def hourly_counts(events: DataFrame, clock: str) -> DataFrame:
     )
 
 
-def fill_hours(counts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Hourly counts for every hour from each topic's ``first`` to its ``last``, 0 if empty."""
-    hours = spans.select("topic", F.explode(F.sequence("first", "last")).alias("hour"))
-    return hours.join(counts, ["topic", "hour"], "left").fillna({"events": 0})
-
-
 def volume_anomalies(events: DataFrame, factor: int = 4) -> DataFrame:
     """The hours whose ingestion is ``factor`` times above or below the usual for that hour.
 
     Usual is the median of the same hour on the seven days before. One is added to both sides, so
-    that a handful of events after an empty week is no spike.
+    that a handful of events after an empty week is no spike. Each busy hour reports its count to
+    the same hour of the following days. An hour that hears from none is empty and usually empty,
+    so the calendar need not be filled in, even if a wrong clock stretches it over decades.
     """
     counts = hourly_counts(events, "ingested_at")
-    spans = counts.groupBy("topic").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    days_before = (
-        Window.partitionBy("topic", F.pmod("hour", F.lit(24)))
-        .orderBy("hour")
-        .rowsBetween(-BASELINE_DAYS, -1)
+    judged = counts.groupBy("topic").agg(
+        (F.min("hour") + 24 * BASELINE_DAYS).alias("first"), F.max("hour").alias("last")
     )
+    days_later = F.col("days_later")
+    busiest_first = F.sort_array(F.collect_list(F.when(days_later > 0, F.col("events"))), asc=False)
     seen, usual = F.col("events") + 1, F.col("baseline") + 1
     kind = first_label({"spike": seen > factor * usual, "drop": usual > factor * seen})
     return (
-        fill_hours(counts, spans)
-        .withColumn("week", F.collect_list("events").over(days_before))
-        .where(F.size("week") == BASELINE_DAYS)
-        .withColumn("baseline", F.get(F.sort_array("week"), BASELINE_DAYS // 2))
+        counts.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        .groupBy("topic", (F.col("hour") + 24 * days_later).alias("hour"))
+        .agg(
+            F.max(F.when(days_later == 0, F.col("events")).otherwise(0)).alias("events"),
+            F.coalesce(F.get(busiest_first, BASELINE_DAYS // 2), F.lit(0)).alias("baseline"),
+        )
+        .join(judged, "topic")
+        .where(F.col("hour").between(F.col("first"), F.col("last")) & kind.isNotNull())
         .withColumn("hour_start", period_start(F.col("hour"), HOUR))
         .select("topic", "hour_start", "events", "baseline", kind.alias("kind"))
-        .where(F.col("kind").isNotNull())
     )
 
 
 def latest_events_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the twenty events with the highest offsets, as a look at the table after a load."""
+    """Return the twenty highest offsets of the event table, a quick sign that loads arrive."""
     return highest_offsets(dataset.events(spark, data_dir))
 
 
 def daily_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the reporting table of events and shipments by day, carrier and status."""
+    """Publish a cube over day, carrier and status that dashboards can read without summing."""
     cube = volume_cube(dataset.events(spark, data_dir))
     return publish_table(cube, new_folder(spark, "daily-volume"))
 
 
 def payload_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how payload sizes are spread in each topic and what the large ones weigh."""
+    """Draw a histogram of payload sizes per topic, to see where the storage goes."""
     return size_profile(dataset.events(spark, data_dir))
 
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a topic's ingestion dropped or spiked against the week before."""
+    """Detect outages and bursts: hours four times quieter or busier than is usual for them."""
     return volume_anomalies(dataset.events(spark, data_dir))
