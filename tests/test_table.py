@@ -39,6 +39,23 @@ def test_a_merge_rewrites_only_the_segments_it_touches(table, rows):
     assert before.count() == 3
 
 
+def test_new_keys_are_appended_until_a_segment_is_crowded(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_WRITES_PER_SEGMENT", 2)
+    tens = F.expr("id div 10")
+    table = VersionedTable(spark, str(tmp_path), ["id"], [tens], mostly_new_keys=True)
+
+    def files_kept_by(*values):
+        before = set(table.read().inputFiles())
+        table.upsert(rows(*values))
+        return len(before & set(table.read().inputFiles()))
+
+    table.upsert(rows((1, "a"), (11, "b")))
+    assert files_kept_by((2, "new"), (11, "changed")) == 1
+    assert files_kept_by((12, "new")) == 3
+    assert files_kept_by((3, "new")) == 2
+    assert rows_of(table.read()) == [(1, "a"), (2, "new"), (3, "new"), (11, "changed"), (12, "new")]
+
+
 def test_a_failed_write_changes_neither_rows_nor_progress(table, rows):
     table.upsert(rows((1, "a")), batch=1)
     failing = rows((1, "b"), (11, "c")).withColumn(

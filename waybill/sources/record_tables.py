@@ -7,14 +7,16 @@ from waybill.model import EVENT_COLUMNS, PARTITION_KEY, RECORD_KEY, ddl
 from waybill.sources.table import VersionedTable
 
 # About four million consecutive offsets of a partition share a segment. New records have the
-# highest offsets, so a load rewrites the tail of each partition and leaves the history alone.
+# highest offsets, so a load only looks at the tail of each partition and leaves the history alone.
 SEGMENT_OFFSET_BITS = 22
 
 
 def record_table(spark: SparkSession, path: str, *sub_key: str) -> VersionedTable:
     """A table keyed by record, and by ``sub_key`` within a record, segmented by offset range."""
     offset_range = F.shiftright(F.col("kafka_offset"), SEGMENT_OFFSET_BITS)
-    return VersionedTable(spark, path, (*RECORD_KEY, *sub_key), [*PARTITION_KEY, offset_range])
+    return VersionedTable(
+        spark, path, (*RECORD_KEY, *sub_key), [*PARTITION_KEY, offset_range], mostly_new_keys=True
+    )
 
 
 def event_table(spark: SparkSession, path: str) -> VersionedTable:

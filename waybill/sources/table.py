@@ -44,10 +44,16 @@ class _Commit:
     def writes_of(self, segment: str) -> list[str]:
         return self.writes_by_segment.get(segment, [])
 
+    def crowded(self, segments: Iterable[str]) -> set[str]:
+        return {s for s in segments if len(self.writes_of(s)) >= MAX_WRITES_PER_SEGMENT}
+
 
 class VersionedTable:
     """A table at ``path`` with one row per ``key``, segmented by the ``segment_by`` expressions.
 
+    Set ``mostly_new_keys`` if merges seldom meet a stored key. A merge then first compares keys,
+    and where none collides it adds files to the segment instead of rewriting it.
+
     Every write takes ``progress``, counters that are committed together with the rows. Jobs keep
     their place in the input there, so that it can never disagree with the table.
     """
@@ -58,12 +64,14 @@ class VersionedTable:
         path: str,
         key: Sequence[str] = (),
         segment_by: Sequence[ColumnOrName] = (),
+        mostly_new_keys: bool = False,
     ):
         require(table_path=path)
         self.spark = spark
         self.path = path
         self.key = tuple(key)
         self._segment_by = tuple(segment_by)
+        self._mostly_new_keys = mostly_new_keys
         self._commits = Folder(spark, f"{path}/_commits")
 
     def version(self) -> int:
@@ -122,10 +130,8 @@ class VersionedTable:
         with cached(rows):
             touched = self._segments_of(rows)
             # Narrowing the stored keys to the offered ones first spares them a shuffle.
-            offered = rows.select(*self.key)
-            known = join_null_safe(self._scan(base, touched), offered, self.key, "left_semi")
-            new = _without(rows, known.select(*self.key))
-            crowded = [s for s in touched if len(base.writes_of(s)) >= MAX_WRITES_PER_SEGMENT]
+            new = _without(rows, self._collisions(base, touched, rows).select(*self.key))
+            crowded = base.crowded(touched)
             if crowded:
                 new = _union(self._scan(base, crowded), new)
             self._commit(base, new, crowded, progress)
@@ -152,18 +158,26 @@ class VersionedTable:
             self._commit(base, if_absent, (), progress)
             return
         with cached(touching):
-            touched = self._segments_of(touching)
-            self._commit(base, change(self._scan(base, touched)), touched, progress)
+            segments = self._segments_of(touching)
+            if self._mostly_new_keys:
+                collisions = self._collisions(base, segments, touching)
+                segments = self._segments_of(collisions) | base.crowded(segments)
+            self._commit(base, change(self._scan(base, segments)), segments, progress)
+
+    def _collisions(self, commit: _Commit, segments: set[str], rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of the rows in all the key columns that it has."""
+        key = [name for name in self.key if name in rows.columns]
+        return join_null_safe(self._scan(commit, segments), rows.select(*key), key, "left_semi")
 
     def _segment(self) -> Column:
         if not self._segment_by:
             return F.lit(_ONLY_SEGMENT)
         return F.pmod(F.xxhash64(*self._segment_by), F.lit(MAX_SEGMENTS))
 
-    def _segments_of(self, rows: DataFrame) -> list[str]:
+    def _segments_of(self, rows: DataFrame) -> set[str]:
         if not self._segment_by:
-            return [_ONLY_SEGMENT]
-        return [str(segment) for (segment,) in rows.select(self._segment()).distinct().collect()]
+            return {_ONLY_SEGMENT}
+        return {str(segment) for (segment,) in rows.select(self._segment()).distinct().collect()}
 
     def _latest(self) -> _Commit:
         version = self.version()
