@@ -1,4 +1,7 @@
-"""Streams step by step: late records, redeliveries, restarts and batches that are run again."""
+"""Streams step by step: late records, redeliveries, restarts and batches that are run again.
+
+All records, those with corrupted bytes included, are made up for the tests.
+"""
 
 import shutil
 

@@ -157,7 +157,7 @@ def ingest_starting_position(
 
 
 def secured_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain a live topic over SASL and TLS, and count what was landed per partition.
+    """Drain the broker over SASL and TLS, or the recorded topic if none is set; count lines.
 
     The broker is the one in the ``WAYBILL_KAFKA_*`` variables. If they name none, the same job
     runs on the recorded topic and nothing is encrypted; ``transport`` tells which it was.
