@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import column_of, envelope, record, records_frame, rows_of
 from waybill.jobs.batch_loads import load_new_batches
+from waybill.jobs.compact import compact, read_archive
 from waybill.jobs.end_to_end import drain_and_load, publish_ingest_load_roundtrip
 from waybill.jobs.ingest import drain, secured_broker_subscription, start_ingest
 from waybill.jobs.publish import publish_keyed_messages, publish_probes, secured_broker_publish
@@ -116,6 +117,23 @@ def test_incremental_loads_follow_the_sink_log_across_its_compaction(spark, land
     assert column_of(target.read(), "kafka_offset") == list(range(11))
 
 
+def test_jobs_carry_on_after_archived_files_are_cleaned_up(
+    spark, topic, landing, checkpoint, tmp_path, caplog
+):
+    target, archive = event_table(spark, f"{tmp_path}/events"), f"{tmp_path}/archive"
+    drain_and_load(topic, landing, checkpoint, target, f"{tmp_path}/quarantine", EARLIEST)
+    compact(landing, archive)
+    for path in (tmp_path / "landing").glob("part-*.json"):
+        path.unlink()
+
+    topic.append(records_frame(spark, [record(2)]))
+    assert drain_and_load(topic, landing, checkpoint, target, f"{tmp_path}/quarantine").records == 1
+    compact(landing, archive)
+    assert column_of(target.read(), "kafka_offset") == [0, 2]
+    assert column_of(read_archive(spark, archive), "offset") == [0, 2]
+    assert "committed files are gone" in caplog.text
+
+
 def test_published_messages_are_json_that_says_exactly_what_the_rows_say(spark, data_dir):
     messages = rows_of(publish_keyed_messages(spark, data_dir))
     for key, value, *fields in messages:

@@ -1,5 +1,6 @@
 """The landing zone: an append-only folder of JSON lines and the log of its committed files."""
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +14,8 @@ from waybill.settings import require
 from waybill.sources.files import Folder
 from waybill.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DATA_FILES = "part-*.json"
 _COMMIT_LOG = "_spark_metadata"
 
@@ -85,11 +88,11 @@ class LandingFolder:
         The sink folds old batches into one log entry from time to time; once their own entries
         have been cleaned up, their files count towards the batch that folded them.
         """
-        log = Folder(self.spark, f"{self.path}/{_COMMIT_LOG}")
-        if not log.has_match("[0-9]*"):
+        entries = Folder(self.spark, f"{self.path}/{_COMMIT_LOG}")
+        if not entries.has_match("[0-9]*"):
             return self.spark.createDataFrame([], ddl(COMMIT_COLUMNS))
         # The DataFrame readers hide everything in a sink's log folder.
-        files = self.spark.sparkContext.wholeTextFiles(f"{log.path}/[0-9]*")
+        files = self.spark.sparkContext.wholeTextFiles(f"{entries.path}/[0-9]*")
         batch_id = F.regexp_extract("name", r"(\d+)(\.compact)?$", 1).cast("bigint")
         entry = F.from_json("line", "path string, size bigint, modificationTime bigint")
         return (
@@ -106,9 +109,16 @@ class LandingFolder:
         )
 
     def lines_of(self, commits: DataFrame) -> DataFrame:
-        """The lines of the files that the given commits name. No other file is opened."""
-        names = commits.select("file_name").toLocalIterator()
-        return self._numbered([f"{self.path}/{name}" for (name,) in names])
+        """The lines of the files that the given commits name. No other file is opened.
+
+        The log goes on listing files that have been cleaned up; they are skipped with a warning.
+        """
+        folder = Folder(self.spark, self.path)
+        names = [name for (name,) in commits.select("file_name").toLocalIterator()]
+        paths = [f"{self.path}/{name}" for name in names if folder.has(name)]
+        if len(paths) < len(names):
+            log.warning("%d committed files are gone from %s", len(names) - len(paths), self.path)
+        return self._numbered(paths)
 
     def _numbered(self, paths: list[str]) -> DataFrame:
         """Number the lines of text files without shuffling them or reading a file in one task.
@@ -118,8 +128,10 @@ class LandingFolder:
         """
         if not paths:
             return self.spark.createDataFrame([], ddl(LINE_COLUMNS))
+        # Spark warns about, and skips, committed files that have since been cleaned up.
+        files = self.spark.read.option("ignoreMissingFiles", "true").text(paths)
         lines = materialize(
-            self.spark.read.text(paths).select(
+            files.select(
                 F.col("_metadata.file_path").alias("path", metadata={}),
                 F.col("_metadata.file_block_start").alias("split_start", metadata={}),
                 F.monotonically_increasing_id().alias("line_id"),
