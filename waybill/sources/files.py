@@ -55,6 +55,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def discard(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._files.delete(self._folder, True)
+
     def discard_at_exit(self) -> None:
         """Have a scratch folder that this application just made removed when it ends."""
         self._files.deleteOnExit(self._folder)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waybill.model import RECORD_KEY
 from waybill.settings import require, require_choice
 from waybill.sources.topics import FolderTopic
-from waybill.workspace import new_folder
+from waybill.workspace import new_folder, session_defaults
 
 ONCE = "once"
 CONTINUOUS = "continuous"
@@ -21,6 +21,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would otherwise reserve megabytes of disk for every partition, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 StreamJob = Callable[..., StreamingQuery]
@@ -37,14 +39,8 @@ def start_query(
         writer = writer.trigger(availableNow=True)
 
     # A query copies the session's settings as it starts, so the defaults need not stay behind.
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
+    with session_defaults(spark, STATE_DEFAULTS):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_batches(

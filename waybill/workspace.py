@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.settings import SettingsError
 from waybill.sources.files import Folder
 
+# Once a result is on shared storage, the shuffles that led to it only take up local disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -32,15 +35,56 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, except those for which the session has made its own choice."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage, without their lineage.
 
     Spark then plans with their measured size. The files go when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_at_exit()
+    path = new_folder(rows.sparkSession, "scratch")
+    stored = _store(rows.sparkSession, rows, path)
+    Folder(rows.sparkSession, path).discard_at_exit()
+    return stored
+
+
+class Scratch:
+    """A new shared folder for the intermediate tables of one job; it goes when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> "Scratch":
+        self._folder.create()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that are not needed after the block."""
+        return _store(self._spark, rows, self.new_path())
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
