@@ -34,6 +34,8 @@ def no_live_services(monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -90,10 +90,10 @@ def lines_frame(spark, files):
     return frame(spark, rows, model.LINE_COLUMNS)
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=TABLES):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
