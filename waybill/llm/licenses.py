@@ -19,14 +19,14 @@ UNKNOWN = "UNKNOWN"
 _PROSE = "~"
 
 LEGAL_WORD = (
-    r"(?i)li(?:cen[cs]|ab(?:le|ility))|c(?:opyright|c[- ]?(?:by|0)|reative\W+commons)"
-    r"|r(?:ights\W+reserved|edistribut)|p(?:ermission|ublic\W+domain)|warrant|gpl"
-    r"|misrepresent|advertising\W+materials|source\W+distribution"
+    r"(?i)(?<![a-z])(?:(?:un|sub)?licen[cs]|liab(?:le|ility)|copyright|rights\W+reserved|warrant"
+    r"|redistribut|permission|public\W+domain|creative\W+commons|cc[- ]by|cc0|[al]?gpl(?![a-uw-z])"
+    r"|misrepresent|advertising\W+materials|source\W+distribution)"
 )
 
 # A sentence ends at its mark, at a blank line, or before a line that opens a notice.
 SENTENCE_END = (
-    r"(?<!\b[vV])[.!?]\s+|\n[^\p{L}\p{N}\n]*+\n"
+    r"[.!?](?<!\b(?i:v|inc|ltd|corp|co)\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
     r"|\n(?=[^\p{L}\n]{0,8}(?:SPDX-|Copyright|Licen[cs]ed|Released|Permission|Redistribution))"
 )
 
