@@ -21,20 +21,22 @@ from waybill.llm.rows import bounded_sample, bytes_of, text_of
 
 BLOCK_BREAK = "\n\n"
 
-# How many sure words of an article make up for one tag that is surely outside it.
+# How many sure words of an article make up for one tag that is surely outside it. Furniture costs
+# less: it is left out wherever it stands, and often stands in the middle of an article.
 TAG_COST = 3.25
+FURNITURE_COST = 0.25
 
 # The share of each kind of token that is expected in the main text before any page is seen.
 PRIOR_SHARES = {
     "prose word": 0.9,
     "heading word": 0.8,
     "bare word": 0.5,
-    "item word": 0.4,
+    "item word": 0.6,
     "link word": 0.1,
     "prose tag": 0.95,
     "inline tag": 0.95,
     "heading tag": 0.9,
-    "item tag": 0.5,
+    "item tag": 0.85,
     "link tag": 0.3,
     "container tag": 0.2,
     "furniture tag": 0.2,
@@ -69,11 +71,12 @@ def fit_weights(
     seen = Counter({tuple(row[:3]): row[3] for row in counts.collect()})
     weights = {}
     for kind, share in PRIOR_SHARES.items():
+        cost = FURNITURE_COST if kind == "furniture tag" else TAG_COST
         priors = {"unmarked": share, "inside": 1 - (1 - share) / 20, "outside": share / 20}
         for zone, prior in priors.items():
             main, other = seen[zone, kind, True], seen[zone, kind, False]
             learned = (main + _PRIOR_TOKENS * prior) / (main + other + _PRIOR_TOKENS)
-            weights[zone, kind] = learned if kind.endswith("word") else TAG_COST * (learned - 1)
+            weights[zone, kind] = learned if kind.endswith("word") else cost * (learned - 1)
     return weights
 
 

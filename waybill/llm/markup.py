@@ -13,12 +13,14 @@ FURNITURE = frozenset(
 PROSE = frozenset("blockquote figcaption p pre".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ITEMS = frozenset("caption dd dt li td th".split())
+LISTS = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
 CONTAINERS = frozenset(
-    "address article aside body center details dialog div dl fieldset figure footer form header "
-    "hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()
+    "address article aside body center details dialog div fieldset footer form header hgroup hr "
+    "html main menu nav section summary".split()
 )
-BLOCKS = PROSE | HEADINGS | ITEMS | CONTAINERS
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+BLOCKS = PROSE | HEADINGS | ITEMS | LISTS | CONTAINERS
+UNSEEN = frozenset("base head link meta".split())
+VOID = frozenset("area br col embed hr img input param source track wbr".split())
 
 # Words in a class, id or role that give furniture away, unless they follow "has", "no" or "with".
 _FURNITURE_NAME = re.compile(
@@ -87,10 +89,9 @@ def tokenize(html: str) -> list[Token]:
         around = elements.stack[-1]
         if text and not around.is_furniture:
             tokens.append(Token(around.words, around.marker, block, unescape(text)))
-        if not name:
+        if not name or (name := name.lower()) in UNSEEN:
             continue
 
-        name = name.lower()
         if closing:
             element = elements.close(name)
         else:
@@ -105,7 +106,7 @@ def tokenize(html: str) -> list[Token]:
 
         block += name in BLOCKS
         if not element.is_furniture:
-            tokens.append(Token(_tag_kind(name), element.marker, block, None))
+            tokens.append(Token(_tag_kind(name, element), element.marker, block, None))
             if name == "br":
                 tokens.append(Token(element.words, element.marker, block, " "))
         elif not around.is_furniture:
@@ -135,20 +136,21 @@ def _element(name: str, attributes: str, around: _Element) -> _Element:
         signs.discard("header")
     is_hidden = ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes)
     is_furniture = bool(around.is_furniture or signs or is_hidden)
-    part = _part(name)
+    part = _part(name, around)
     words = around.words if part is None or around.words == "link word" else f"{part} word"
     return _Element(name, is_furniture, "article" if name == "article" else around.marker, words)
 
 
-def _part(name: str) -> str | None:
+def _part(name: str, around: _Element) -> str | None:
     if name in PROSE:
         return "prose"
     if name in HEADINGS:
         return "heading"
-    if name in ITEMS:
+    if name in ITEMS or name in LISTS:
         return "item"
-    return "link" if name == "a" else None
+    # A link in running text is just part of that text.
+    return "link" if name == "a" and around.words not in ("prose word", "heading word") else None
 
 
-def _tag_kind(name: str) -> str:
-    return f"{_part(name) or ('container' if name in CONTAINERS else 'inline')} tag"
+def _tag_kind(name: str, element: _Element) -> str:
+    return f"{_part(name, element) or ('container' if name in CONTAINERS else 'inline')} tag"
