@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import flat_bytes, ranges
-from waybill.llm.rows import bounded_sample, bytes_of, text_of
+from waybill.llm.rows import bounded_sample, bytes_of, text_of, use_small_batches
 from waybill.operators.groups import lookup
 from waybill.workspace import materialize
 
@@ -185,6 +185,7 @@ def predicted_language(network: ByteNetwork, text_column: str = "text") -> Colum
             fields = [languages.take(shares.argmax(1)), pa.array(shares.max(1))]
             yield pa.StructArray.from_arrays(fields, ["lang", "score"])
 
+    use_small_batches(SparkSession.active())
     has_letter = text_of(text_column).rlike(LETTER)
     return F.when(has_letter, predict(bytes_of(text_column))).otherwise(unknown)
 

@@ -13,11 +13,11 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.markup import Token, blocks_of, tokenize
-from waybill.llm.rows import bounded_sample, bytes_of, text_of
+from waybill.llm.rows import bounded_sample, bytes_of, text_of, use_small_batches
 
 BLOCK_BREAK = "\n\n"
 
@@ -161,4 +161,5 @@ def _per_page(read: Callable[[list[Token]], str], html_column: str) -> Column:
     def page_text(bodies: pa.Array) -> pa.Array:
         return pa.array((read(_tokens(body)) for body in bodies), pa.string(), size=len(bodies))
 
+    use_small_batches(SparkSession.active())
     return page_text(bytes_of(html_column))

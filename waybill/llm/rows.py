@@ -1,10 +1,22 @@
 """Naming, sampling and finding again the rows of a corpus whose ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOC_KEY = ["key_id", "key_hash"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts go to Python a few megabytes at a time, unless the session has its own limit.
+
+    Both sides hold a batch several times over, outside the heap. The setting is read when a plan
+    runs, so it has to stay in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
 
 def id_of(column: str) -> Column:
     """An id column as ``doc_id``."""
