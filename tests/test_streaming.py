@@ -5,6 +5,7 @@ All records, those with corrupted bytes included, are made up for the tests.
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tests.support import (
     event,
     events_frame,
     payload,
+    physical_plan,
     record,
     records_frame,
     rows_of,
@@ -22,9 +24,10 @@ from waybill.model import EVENT_ORDER, RECORD_COLUMNS
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
 from waybill.sources.topics import FolderTopic
-from waybill.streaming import deliveries, events, monitors, shipment_state, silence
+from waybill.streaming import deliveries, events, monitors, runner, shipment_state, silence
 from waybill.streaming.redeliveries import without_redeliveries
 from waybill.streaming.runner import ONCE, STATE_DEFAULTS, start_query
+from waybill.workspace import session_defaults
 
 
 class Stream:
@@ -55,6 +58,10 @@ class Stream:
         query.awaitTermination()
         return query
 
+    def rows_written(self):
+        files = self.folder.glob("output/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
     def table(self, name=""):
         return VersionedTable(self.spark, f"{self.output}/{name}")
 
@@ -72,7 +79,10 @@ def test_upserts_wait_for_a_payload_and_absorb_redeliveries(stream):
     stream.deliver(events.upsert_events, record(0, None))
     assert not stream.table("events").exists()
     stream.deliver(events.upsert_events, record(0, None), record(1), record(1))
+    stored = set(stream.table("events").read().inputFiles())
     stream.deliver(events.upsert_events, record(1), record(2))
+    assert stored < set(stream.table("events").read().inputFiles())
+    assert stream.rows_written() == 3
     assert column_of(stream.table("events").read(), "kafka_offset") == [1, 2]
     assert column_of(stream.table("quarantine").read(), "kafka_offset") == [0]
 
@@ -86,6 +96,25 @@ def test_messages_pass_once_and_null_differs_from_empty(stream):
     assert column_of(stream.table().read(), "kafka_offset") == [*range(len(variants)), 200]
 
 
+def test_stored_digests_are_scanned_only_for_the_times_of_the_batch(spark, stream):
+    stream.deliver(events.pass_messages_once, *(record(n, hours=n) for n in range(48)))
+    batch = records_frame(spark, [record(0, hours=3), record(0, hours=5)])
+    with session_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        compared = events.passed_messages(spark, stream.output).read(near=batch)
+        assert "LessThanOrEqual(kafka_timestamp" in physical_plan(compared)
+    assert column_of(compared, "kafka_offset") == [3, 4, 5]
+    (file,) = compared.inputFiles()
+    times = pq.read_metadata(file.removeprefix("file://")).row_group(0).column(1)
+    assert times.path_in_schema == "kafka_timestamp" and times.statistics.has_min_max
+
+
+def test_replays_put_copies_of_a_record_into_different_deliveries(spark, sample_dir):
+    records = dataset.records(spark, sample_dir)
+    first, second = (rows_of(part, *EVENT_ORDER) for part in runner.deliveries(records, 2))
+    assert sorted(first + second) == rows_of(records, *EVENT_ORDER)
+    assert set(first) & set(second)
+
+
 def test_each_message_is_passed_as_one_of_its_copies(spark, data_dir):
     passed = events.stream_dedup_messages(spark, data_dir)
     records = dataset.records(spark, data_dir)
@@ -164,7 +193,7 @@ def test_matches_follow_ever_earlier_dispatches(spark, stream):
     assert matches_after(scan(2, 390, "Shipped"), scan(3, 410, "Delivered")) == [(at(390), 10)]
     assert matches_after(scan(4, 0, "Shipped")) == [(at(0), 336)]
     assert matches_after(scan(5, -1, "Shipped")) == [(at(-1), None)]
-    assert stream.table("candidates").read().count() == 1
+    assert deliveries.still_decisive(stream.table("candidates").read()).count() == 1
 
 
 def test_silence_alerts_are_raised_closed_and_withdrawn(spark, stream):
@@ -176,3 +205,15 @@ def test_silence_alerts_are_raised_closed_and_withdrawn(spark, stream):
     assert alerts_after(record(2, None, hours=49)) == [(at(0), None)]
     assert alerts_after(scan(3, 90, "Delivered")) == [(at(0), at(90))]
     assert alerts_after(scan(4, 48, "En Route")) == []
+
+
+@pytest.mark.parametrize(
+    "job", [shipment_state.track_shipments, deliveries.match_deliveries, silence.alert_on_silence]
+)
+def test_one_record_on_ten_thousand_shipments_writes_at_most_two_rows(spark, stream, job):
+    dispatches, written = [scan(n, 0, "Shipped", f"TRAB{n}") for n in range(10_000)], []
+    for batch in (dispatches, [scan(-1, 1, "Delivered")]):
+        stream.topic.append(records_frame(spark, batch))
+        stream.run(job, stream.folder / "checkpoint", {})
+        written.append(stream.rows_written())
+    assert 10_000 <= written[0] < written[1] <= written[0] + 2

@@ -16,7 +16,7 @@ from waybill.workspace import materialize, shared_root
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, f"{tmp_path}/a table", ["id"], [F.expr("id div 10")])
+    return VersionedTable(spark, f"{tmp_path}/a table", ["id"], {"id": F.expr("id div 10")})
 
 
 @pytest.fixture
@@ -35,14 +35,14 @@ def test_a_merge_rewrites_only_the_segments_it_touches(table, rows):
     before = table.read()
     table.upsert(rows((22, "d")))
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 2
-    assert rows_of(table.read(segments_of=rows((29, None)))) == [(21, "c"), (22, "d")]
+    assert rows_of(table.read(near=rows((29, None)))) == [(21, "c"), (22, "d")]
     assert before.count() == 3
 
 
 def test_new_keys_are_appended_until_a_segment_is_crowded(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_WRITES_PER_SEGMENT", 2)
     tens = F.expr("id div 10")
-    table = VersionedTable(spark, str(tmp_path), ["id"], [tens], mostly_new_keys=True)
+    table = VersionedTable(spark, str(tmp_path), ["id"], {"id": tens}, mostly_new_keys=True)
 
     def files_kept_by(*values):
         before = set(table.read().inputFiles())
@@ -56,6 +56,27 @@ def test_new_keys_are_appended_until_a_segment_is_crowded(spark, tmp_path, rows,
     assert rows_of(table.read()) == [(1, "a"), (2, "new"), (3, "new"), (11, "changed"), (12, "new")]
 
 
+def test_only_the_folder_with_a_changed_row_is_rewritten(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), ["id"], {"id": F.expr("id div 10")}, "id")
+    table.upsert_changed(rows((1, "a"), (2, None), (None, "b")), ["value"])
+    first = set(table.read().inputFiles())
+    table.upsert_changed(rows((2, None), (None, "b"), (3, "c"), (4, "d")), ["value"])
+    table.upsert_changed(rows((1, "a"), (3, "changed"), (4, "d")), ["value"])
+    assert first < set(table.read().inputFiles())
+    assert rows_of(table.read()) == [(None, "b"), (1, "a"), (2, None), (3, "changed"), (4, "d")]
+
+
+def test_folding_leaves_a_large_folder_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_WRITES_PER_SEGMENT", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(20_000).selectExpr("int(id) id", "md5(string(id)) value").coalesce(1))
+    (large,) = table.read().inputFiles()
+    for _ in range(5):
+        table.append(rows((-1, "again")).coalesce(1), lambda both: both.distinct())
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert table.read().count() == 20_001
+
+
 def test_a_failed_write_changes_neither_rows_nor_progress(table, rows):
     table.upsert(rows((1, "a")), batch=1)
     failing = rows((1, "b"), (11, "c")).withColumn(

@@ -1,3 +1,3 @@
 """Waybill: ingest, load and analyse shipment events with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

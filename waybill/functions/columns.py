@@ -20,6 +20,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return all_of(F.col(name).isNotNull() for name in names)

@@ -8,14 +8,11 @@ from waybill.functions.text import digest
 from waybill.functions.times import now
 from waybill.jobs.load import count_lines, last_in_file_order, to_events
 from waybill.jobs.validate import LINE_KEY, accepted_records, judge_lines
-from waybill.model import BUSINESS_FIELDS, RECORD_KEY
+from waybill.model import CONTENT_COLUMNS, RECORD_KEY
 from waybill.sources import dataset
 from waybill.sources.landing import is_data_file
 from waybill.workspace import materialize
 
-# What an event says, as opposed to when the pipeline handled it.
-CONTENT_COLUMNS = ("kafka_timestamp", *BUSINESS_FIELDS, "raw_message", "message_size_bytes")
-
 
 def audit_files(lines: DataFrame, commits: DataFrame) -> DataFrame:
     """Hold every file of the folder against the commit log and name its ``state``."""

@@ -2,11 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"} | PARQUET_DEFAULTS
 
 
 def build_session(

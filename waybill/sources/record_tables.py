@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.model import EVENT_COLUMNS, PARTITION_KEY, RECORD_KEY, ddl
+from waybill.model import EVENT_COLUMNS, RECORD_KEY, ddl
 from waybill.sources.table import VersionedTable
 
 # About four million consecutive offsets of a partition share a segment. New records have the
@@ -13,10 +13,13 @@ SEGMENT_OFFSET_BITS = 22
 
 def record_table(spark: SparkSession, path: str, *sub_key: str) -> VersionedTable:
     """A table keyed by record, and by ``sub_key`` within a record, segmented by offset range."""
-    offset_range = F.shiftright(F.col("kafka_offset"), SEGMENT_OFFSET_BITS)
-    return VersionedTable(
-        spark, path, (*RECORD_KEY, *sub_key), [*PARTITION_KEY, offset_range], mostly_new_keys=True
-    )
+    segment_by = {
+        "topic": F.crc32("topic"),
+        "partition_id": F.col("partition_id"),
+        "kafka_offset": F.shiftright(F.col("kafka_offset"), SEGMENT_OFFSET_BITS),
+    }
+    key = (*RECORD_KEY, *sub_key)
+    return VersionedTable(spark, path, key, segment_by, "kafka_offset", mostly_new_keys=True)
 
 
 def event_table(spark: SparkSession, path: str) -> VersionedTable:

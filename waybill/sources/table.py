@@ -3,56 +3,53 @@
 Plain Parquet has no merge and no safe overwrite. So each write is an ordinary Spark write into a
 new folder, and only then a small numbered commit file says which folders make up the table::
 
-    <table>/data/<write>/segment=<n>/part-*.parquet
+    <table>/data/<write>/segment=<name>/part-*.parquet
     <table>/_commits/<version>.json
 
 A write that dies leaves files that no commit names, and a reader keeps the version it started
-with. Rows are grouped into segments by an expression over their key, so a merge reads and
-rewrites only the segments that its rows fall into. A table has one writer at a time.
+with. Rows are grouped into segments by whole numbers computed from their key, so a merge looks
+only at the segments that its rows fall into. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.columns import ColumnOrName
+from waybill.functions.columns import any_of
 from waybill.operators.groups import join_null_safe
-from waybill.settings import require
+from waybill.settings import SettingsError, require
 from waybill.sources.files import Folder
 from waybill.workspace import cached
 
-# Bounds a commit file, and the list of segments that a merge fetches, at any table size.
-MAX_SEGMENTS = 65_536
-# Appending to a segment that has this many folders rewrites it as one.
+# Adding to a segment that has this many folders also folds its small ones into one.
 MAX_WRITES_PER_SEGMENT = 32
+# A scan is given up to this many ranges of keys, or else one that spans them all.
+_PUSHED_RANGES = 64
 _SEGMENT = "segment"
-_ONLY_SEGMENT = "0"
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    writes_by_segment: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
-    def writes_of(self, segment: str) -> list[str]:
-        return self.writes_by_segment.get(segment, [])
-
-    def crowded(self, segments: Iterable[str]) -> set[str]:
-        return {s for s in segments if len(self.writes_of(s)) >= MAX_WRITES_PER_SEGMENT}
-
 
 class VersionedTable:
-    """A table at ``path`` with one row per ``key``, segmented by the ``segment_by`` expressions.
+    """A table at ``path`` with one row per ``key``.
 
-    Set ``mostly_new_keys`` if merges seldom meet a stored key. A merge then first compares keys,
-    and where none collides it adds files to the segment instead of rewriting it.
+    ``segment_by`` maps columns to the whole numbers, computed from them, that name a segment.
+    Scans for given rows are narrowed to their range of the column ``range_by``, which lets Parquet
+    skip the rest. Set ``mostly_new_keys`` if merges seldom meet a stored key. A merge then first
+    compares keys, and rewrites only the folders in which one collides.
 
     Every write takes ``progress``, counters that are committed together with the rows. Jobs keep
     their place in the input there, so that it can never disagree with the table.
@@ -63,14 +60,16 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        segment_by: Sequence[ColumnOrName] = (),
+        segment_by: Mapping[str, Column] | None = None,
+        range_by: str | None = None,
         mostly_new_keys: bool = False,
     ):
         require(table_path=path)
         self.spark = spark
         self.path = path
         self.key = tuple(key)
-        self._segment_by = tuple(segment_by)
+        self._segment_by = dict(segment_by or {})
+        self._range_by = range_by
         self._mostly_new_keys = mostly_new_keys
         self._commits = Folder(spark, f"{path}/_commits")
 
@@ -92,33 +91,46 @@ class VersionedTable:
         """The counters that writers have committed."""
         return self._latest().progress
 
-    def read(self, segments_of: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the segments that given rows fall into."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the segments and ranges that given rows fall into."""
         commit = self._latest()
         if not commit.version:
             raise FileNotFoundError(f"No table at {self.path}")
-        if segments_of is None:
-            return self._scan(commit, commit.writes_by_segment)
-        return self._scan(commit, self._segments_of(segments_of))
+        return self._scan(commit, commit.folders) if near is None else self._near(commit, near)[1]
 
     def replace(self, rows: DataFrame, **progress: int) -> None:
         """Make the rows the whole content of the table."""
         base = self._latest()
-        self._commit(base, rows, base.writes_by_segment, progress)
+        self._commit(base, rows, base.folders, progress)
 
     def upsert(self, rows: DataFrame, **progress: int) -> None:
         """Insert new keys and overwrite every column of existing ones; rows are one per key."""
         keys = rows.select(*self.key)
         self._rewrite(rows, rows, lambda stored: _union(_without(stored, keys), rows), progress)
 
+    def upsert_changed(self, rows: DataFrame, content: Sequence[str], **progress: int) -> None:
+        """Like :meth:`upsert`, but a stored row with the same key and ``content`` is left alone."""
+        base = self._latest()
+        if not base.version:
+            self._commit(base, rows, (), progress)
+            return
+        compared = [*self.key, *content]
+        with cached(rows):
+            folders, near = self._near(base, rows, _with_folder)
+            with cached(self._colliding(near, rows)) as colliding:
+                outdated = _folders_of(_without(colliding, rows.select(*compared)))
+                replaced = outdated | self._foldable(folders)
+                new = _without(rows, colliding.select(*compared))
+                if replaced:
+                    new = _union(_without(self._scan(base, replaced), new.select(*self.key)), new)
+                self._commit(base, new, replaced, progress)
+
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress: int) -> None:
         """Remove the stored rows that equal a row of ``groups`` in its columns; add ``rows``."""
         self._rewrite(groups, rows, lambda stored: _union(_without(stored, groups), rows), progress)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: int
-    ) -> None:
-        """Store what ``combine`` makes of the new rows together with those of their segments."""
+    def merge(self, rows: DataFrame, combine: Combine, **progress: int) -> None:
+        """Store what ``combine`` makes of the new rows together with the stored ones."""
         self._rewrite(rows, combine(rows), lambda stored: combine(_union(stored, rows)), progress)
 
     def insert_missing(self, rows: DataFrame, **progress: int) -> None:
@@ -128,94 +140,147 @@ class VersionedTable:
             self._commit(base, rows, (), progress)
             return
         with cached(rows):
-            touched = self._segments_of(rows)
             # Narrowing the stored keys to the offered ones first spares them a shuffle.
-            new = _without(rows, self._collisions(base, touched, rows).select(*self.key))
-            crowded = base.crowded(touched)
-            if crowded:
-                new = _union(self._scan(base, crowded), new)
-            self._commit(base, new, crowded, progress)
+            known = self._colliding(self._near(base, rows)[1], rows).select(*self.key)
+            self._append(base, _without(rows, known), lambda both: both, progress)
+
+    def append(self, rows: DataFrame, combine: Combine, **progress: int) -> None:
+        """Add summaries without looking for their keys, so that a write costs what it holds.
+
+        A key may then have several rows, and readers apply ``combine`` to get one. It is also
+        applied to whichever small folders are folded, so it must work on any part of the table.
+        """
+        self._append(self._latest(), rows, combine, progress)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to remove.
 
         The folder of a write that is still running is among them.
         """
-        used = {write for writes in self._latest().writes_by_segment.values() for write in writes}
+        used = {folder.partition("/")[0] for folder in self._latest().folders}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{write}" for write in data.names() if write not in used]
 
+    def _append(
+        self, base: _Commit, rows: DataFrame, combine: Combine, progress: dict[str, int]
+    ) -> None:
+        folded = self._foldable(base.folders)
+        if folded:
+            rows = combine(_union(self._scan(base, folded), rows))
+        self._commit(base, rows, folded, progress)
+
     def _rewrite(
-        self,
-        touching: DataFrame,
-        if_absent: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        progress: dict[str, int],
+        self, touching: DataFrame, if_absent: DataFrame, change: Combine, progress: dict[str, int]
     ) -> None:
-        """Apply ``change`` to the segments that ``touching`` falls into, or create the table."""
+        """Apply ``change`` to the folders that ``touching`` concerns, or create the table."""
         base = self._latest()
         if not base.version:
             self._commit(base, if_absent, (), progress)
             return
         with cached(touching):
-            segments = self._segments_of(touching)
+            folders, near = self._near(base, touching, _with_folder)
             if self._mostly_new_keys:
-                collisions = self._collisions(base, segments, touching)
-                segments = self._segments_of(collisions) | base.crowded(segments)
-            self._commit(base, change(self._scan(base, segments)), segments, progress)
+                folders = _folders_of(self._colliding(near, touching)) | self._foldable(folders)
+            self._commit(base, change(self._scan(base, folders)), folders, progress)
+
+    def _near(
+        self, commit: _Commit, rows: DataFrame, extend: Combine = lambda stored: stored
+    ) -> tuple[list[str], DataFrame]:
+        """The folders that could hold the rows' keys, and their rows within the keys' ranges.
 
-    def _collisions(self, commit: _Commit, segments: set[str], rows: DataFrame) -> DataFrame:
+        If the rows lack a column that names segments, segments of any such name count.
+        """
+        places = [n for n, name in enumerate(self._segment_by) if name in rows.columns]
+        if not places:
+            return commit.folders, extend(self._scan(commit, commit.folders))
+        is_ranged = self._range_by in rows.columns
+        column = F.col(self._range_by) if is_ranged else F.lit(0)
+        # As numbers, times are safe from conversion to the local time of this process.
+        is_time = (self._range_by, "timestamp") in rows.dtypes
+        value, bound = (F.unix_micros(column), F.timestamp_micros) if is_time else (column, F.lit)
+        found = (
+            rows.groupBy(F.array(*(self._name_parts()[n] for n in places)))
+            .agg(F.min(value), F.max(value))
+            .collect()
+        )
+        names = {tuple(name) for name, _, _ in found}
+        folders = [f for f in commit.folders if tuple(_name_of(f)[n] for n in places) in names]
+
+        ranges = [(low, high) for _, low, high in found if low is not None]
+        if len(ranges) > _PUSHED_RANGES:
+            ranges = [(min(low for low, _ in ranges), max(high for _, high in ranges))]
+        within = [column.between(bound(F.lit(low)), bound(F.lit(high))) for low, high in ranges]
+        stored = extend(self._scan(commit, folders))
+        return folders, stored.where(any_of([column.isNull(), *within]))
+
+    def _colliding(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The stored rows that agree with one of the rows in all the key columns that it has."""
         key = [name for name in self.key if name in rows.columns]
-        return join_null_safe(self._scan(commit, segments), rows.select(*key), key, "left_semi")
-
-    def _segment(self) -> Column:
-        if not self._segment_by:
-            return F.lit(_ONLY_SEGMENT)
-        return F.pmod(F.xxhash64(*self._segment_by), F.lit(MAX_SEGMENTS))
-
-    def _segments_of(self, rows: DataFrame) -> set[str]:
-        if not self._segment_by:
-            return {_ONLY_SEGMENT}
-        return {str(segment) for (segment,) in rows.select(self._segment()).distinct().collect()}
+        return join_null_safe(stored, rows.select(*key), key, "left_semi")
+
+    def _foldable(self, folders: Iterable[str]) -> set[str]:
+        """The folders of crowded segments, except those that outweigh all smaller ones together."""
+        by_segment: dict[tuple[str, ...], list[str]] = {}
+        for folder in folders:
+            by_segment.setdefault(_name_of(folder), []).append(folder)
+        folded = set()
+        for crowd in (own for own in by_segment.values() if len(own) >= MAX_WRITES_PER_SEGMENT):
+            data = Folder(self.spark, f"{self.path}/data")
+            sized = sorted((data.size_of(folder), folder) for folder in crowd)
+            while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            folded.update(folder for _, folder in sized)
+        return folded
+
+    def _name_parts(self) -> list[Column]:
+        numbers = self._segment_by.values() or [F.lit(0)]
+        return [F.coalesce(number.cast("long").cast("string"), F.lit("null")) for number in numbers]
 
     def _latest(self) -> _Commit:
         version = self.version()
         if not version:
             return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(f"{version}.json")))
+        fields = json.loads(self._commits.read_text(f"{version}.json"))
+        if "folders" not in fields:
+            raise SettingsError(f"The table at {self.path} has the layout of version 0.1")
+        return _Commit(**fields)
 
-    def _scan(self, commit: _Commit, segments: Iterable[str]) -> DataFrame:
-        folders = [
-            f"{self.path}/data/{write}/{_SEGMENT}={segment}"
-            for segment in segments
-            for write in commit.writes_of(segment)
-        ]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
+    def _scan(self, commit: _Commit, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
     def _commit(
         self, base: _Commit, rows: DataFrame, replaced: Iterable[str], progress: dict[str, int]
     ) -> None:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/data/{write}")
-        placed = rows.withColumn(_SEGMENT, self._segment())
+        placed = rows.withColumn(_SEGMENT, F.concat_ws("_", *self._name_parts()))
         if self._segment_by:
             # Rebalancing gathers small segments into one file each and splits large ones.
             placed = placed.hint("rebalance", _SEGMENT)
             placed = placed.sortWithinPartitions(_SEGMENT, *self.key)
         placed.write.partitionBy(_SEGMENT).parquet(folder.path)
 
-        writes = dict(base.writes_by_segment)
-        for segment in replaced:
-            writes.pop(segment, None)
-        for name in folder.names(f"{_SEGMENT}=*"):
-            segment = name.removeprefix(f"{_SEGMENT}=")
-            writes[segment] = [*writes.get(segment, ()), write]
+        folders = sorted(set(base.folders).difference(replaced))
+        folders += [f"{write}/{name}" for name in folder.names(f"{_SEGMENT}=*")]
         schema = rows.schema.jsonValue()
-        commit = _Commit(base.version + 1, schema, writes, base.progress | progress)
+        commit = _Commit(base.version + 1, schema, folders, base.progress | progress)
         self._commits.publish_text(f"{commit.version}.json", json.dumps(asdict(commit)))
 
 
+def _name_of(folder: str) -> tuple[str, ...]:
+    return tuple(folder.partition("=")[2].split("_"))
+
+
+def _with_folder(stored: DataFrame) -> DataFrame:
+    below_data = F.substring_index("_metadata.file_path", "/", -3)
+    return stored.withColumn("_folder", F.substring_index(below_data, "/", 2))
+
+
+def _folders_of(stored: DataFrame) -> set[str]:
+    return {folder for (folder,) in stored.select("_folder").distinct().collect()}
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "left_anti")
 

@@ -3,7 +3,8 @@
 A stream-to-stream join would pair every dispatch of a shipment with every delivery, and could not
 take a match back when an earlier dispatch turns up. Instead a small table holds, per shipment,
 only what can still decide its match: the first dispatch, the first delivery since then, and the
-deliveries from before it, which wait in case an earlier dispatch is still on its way.
+deliveries from before it, which wait in case an earlier dispatch is still on its way. Each
+micro-batch adds its own such scans, and writes new matches for its own shipments only.
 """
 
 from datetime import timedelta
@@ -17,7 +18,13 @@ from waybill.model import DELIVERED, EVENT_ORDER, SHIPPED
 from waybill.operators.groups import with_group_totals
 from waybill.sources import dataset
 from waybill.streaming.runner import CONTINUOUS, replay, start_batches
-from waybill.streaming.shipment_state import shipment_table, status_events
+from waybill.streaming.shipment_state import (
+    last_revisions,
+    revise_shipments,
+    rows_of_shipments,
+    shipment_table,
+    status_events,
+)
 from waybill.workspace import cached
 
 
@@ -30,7 +37,7 @@ def match_deliveries(
 ) -> StreamingQuery:
     """Keep one row per dispatched shipment, with its delivery if one followed in time."""
     spark = records.sparkSession
-    candidates = shipment_table(spark, f"{output}/candidates", "delivered_at")
+    candidates = shipment_table(spark, f"{output}/candidates")
     matches = shipment_table(spark, f"{output}/matches")
 
     status = F.col("shipment_status")
@@ -46,18 +53,19 @@ def match_deliveries(
 
     def apply(batch: DataFrame) -> None:
         with cached(batch.distinct()) as new:
-            candidates.merge(new, _still_decisive)
-            matches.upsert(_matches(candidates.read(segments_of=new), longest_transit))
+            candidates.append(still_decisive(new), still_decisive)
+            decisive = still_decisive(rows_of_shipments(candidates, new))
+            revise_shipments(matches, _matches(decisive, longest_transit))
 
     return start_batches(scans, apply, checkpoint, mode)
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`match_deliveries` keeps."""
-    return shipment_table(spark, f"{output}/matches").read()
+    return last_revisions(shipment_table(spark, f"{output}/matches").read()).drop("revision")
 
 
-def _still_decisive(scans: DataFrame) -> DataFrame:
+def still_decisive(scans: DataFrame) -> DataFrame:
     """One row for a shipment's dispatch and next delivery, and one per delivery that waits."""
     known = with_group_totals(
         scans, ["tracking_id"], ["dispatch", "delivered_at"], first=(F.min, "dispatch")

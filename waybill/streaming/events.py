@@ -14,6 +14,7 @@ from waybill.jobs.ingest import to_envelopes
 from waybill.jobs.load import to_events
 from waybill.model import (
     BUSINESS_FIELDS,
+    CONTENT_COLUMNS,
     ENVELOPE_TO_RECORD_KEY,
     ESSENTIAL_FIELDS,
     PARTITION_KEY,
@@ -36,9 +37,9 @@ def upsert_events(
 ) -> StreamingQuery:
     """Parse each micro-batch and upsert it into the event table at ``<output>/events``.
 
-    The rows equal those of landing and then loading. The table's key absorbs redeliveries and
-    replayed batches, so the stream needs no state. Records without a payload go to
-    ``<output>/quarantine``.
+    The rows equal those of landing and then loading. A record that is stored with the same content
+    is left alone, so redeliveries and replayed batches rewrite nothing and the stream needs no
+    state. Records without a payload go to ``<output>/quarantine``.
     """
     spark = records.sparkSession
     target = event_table(spark, f"{output}/events")
@@ -52,7 +53,7 @@ def upsert_events(
             if empty:
                 quarantine.insert_missing(batch.where(~has_payload))
             if loadable:
-                target.upsert(to_events(batch.where(has_payload), now()))
+                target.upsert_changed(to_events(batch.where(has_payload), now()), CONTENT_COLUMNS)
 
     envelopes = to_envelopes(records).withColumnsRenamed(ENVELOPE_TO_RECORD_KEY)
     return start_batches(envelopes, apply, checkpoint, mode)
@@ -69,15 +70,10 @@ def pass_messages_once(
 
     The output is the job's memory, so it never forgets and holds no state on the executors. A
     batch first collapses its own copies, task by task, which also tames a sender that is stuck
-    retrying. It is then checked against the digests stored for the same ``segment_span`` of
-    sending time; that span must stay the same for the life of the table.
+    retrying. It is then checked against the stored digests, in each ``segment_span`` of sending
+    time from its own first to its own last. That span must stay the same for the life of the table.
     """
-    passed = VersionedTable(
-        records.sparkSession,
-        output,
-        key=["kafka_timestamp", "digest"],
-        segment_by=[period_number("kafka_timestamp", segment_span)],
-    )
+    passed = passed_messages(records.sparkSession, output, segment_span)
     # JSON keeps the parts apart and tells a null from an empty value.
     content = F.to_json(F.struct("topic", "message_key", "message_value"))
 
@@ -91,6 +87,12 @@ def pass_messages_once(
     return start_batches(records, apply, checkpoint, mode)
 
 
+def passed_messages(spark: SparkSession, path: str, span: timedelta = DAY) -> VersionedTable:
+    """The table that :func:`pass_messages_once` keeps, sorted and segmented by sending time."""
+    sent = "kafka_timestamp"
+    return VersionedTable(spark, path, [sent, "digest"], {sent: period_number(sent, span)}, sent)
+
+
 def with_route(records: DataFrame) -> DataFrame:
     """The records, bytes untouched, each with the ``route`` that its payload earns."""
     route = first_label(
@@ -138,7 +140,7 @@ def stream_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the broker records and return them without redeliveries and sender retries."""
     output = replay(pass_messages_once, dataset.records(spark, data_dir))
-    return VersionedTable(spark, output).read().drop("digest")
+    return passed_messages(spark, output).read().drop("digest")
 
 
 def stream_route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

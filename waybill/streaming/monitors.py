@@ -4,6 +4,8 @@ The aggregates run in update mode and their running totals overwrite the rows of
 unfinished windows are visible, late records correct old ones, and a replayed batch changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,11 @@ from waybill.streaming.runner import CONTINUOUS, replay, start_batches
 
 
 def count_statuses_hourly(
-    records: DataFrame, output: str, checkpoint: str, mode: str = CONTINUOUS
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    mode: str = CONTINUOUS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of the events sent in each UTC hour, by carrier and status."""
     parsed = parse_records(records.where(F.col("message_value").isNotNull()), ESSENTIAL_FIELDS)
@@ -30,8 +36,8 @@ def count_statuses_hourly(
         .groupBy(*key)
         .agg(F.count("*").alias("events"), F.count("tracking_id").alias("tracked_events"))
     )
-    table = VersionedTable(records.sparkSession, output, key, [period_number("hour_start", WEEK)])
-    return start_batches(counts, table.upsert, checkpoint, mode)
+    table = _weekly_table(records.sparkSession, output, key, "hour_start")
+    return start_batches(counts, table.upsert, checkpoint, mode, state_partitions)
 
 
 def watch_parse_failures(
@@ -41,6 +47,7 @@ def watch_parse_failures(
     mode: str = CONTINUOUS,
     alert_records: int = 20,
     alert_rate: float = 0.25,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each topic's share of unusable payloads over six hours, sliding by the hour.
 
@@ -60,8 +67,12 @@ def watch_parse_failures(
         .withColumn("failure_rate", failure_rate)
         .withColumn("alert", (F.col("records") >= alert_records) & (failure_rate > alert_rate))
     )
-    table = VersionedTable(records.sparkSession, output, key, [period_number("window_start", WEEK)])
-    return start_batches(windows, table.upsert, checkpoint, mode)
+    table = _weekly_table(records.sparkSession, output, key, "window_start")
+    return start_batches(windows, table.upsert, checkpoint, mode, state_partitions)
+
+
+def _weekly_table(spark: SparkSession, path: str, key: Sequence[str], time: str) -> VersionedTable:
+    return VersionedTable(spark, path, key, {time: period_number(time, WEEK)})
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting streaming queries, and replaying recorded broker records through them."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.model import RECORD_KEY
+from waybill.session import PARQUET_DEFAULTS
 from waybill.settings import require, require_choice
+from waybill.sources.files import Folder
 from waybill.sources.topics import FolderTopic
 from waybill.workspace import new_folder, session_defaults
 
@@ -25,26 +28,46 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 StreamJob = Callable[..., StreamingQuery]
 
 
 def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, mode: str
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    mode: str,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query that ends when the backlog is drained (once) or runs until it is stopped."""
+    """Start a query that ends when the backlog is drained (once) or runs until it is stopped.
+
+    ``state_partitions`` is how many stores a stateful query has, by default as many as the
+    session has shuffle partitions. Each is committed in every batch, so give no more than the
+    stream needs. The checkpoint fixes the number for good.
+    """
     require(checkpoint=checkpoint)
     require_choice("mode", mode, MODES)
     writer = writer.option("checkpointLocation", checkpoint)
     if mode == ONCE:
         writer = writer.trigger(availableNow=True)
 
-    # A query copies the session's settings as it starts, so the defaults need not stay behind.
-    with session_defaults(spark, STATE_DEFAULTS):
-        return writer.start()
+    # A query copies the session's settings as it starts, so ours need not stay behind.
+    shuffle_partitions = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, state_partitions or shuffle_partitions)
+    try:
+        with session_defaults(spark, STATE_DEFAULTS | PARQUET_DEFAULTS):
+            return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, shuffle_partitions)
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, mode: str
+    stream: DataFrame,
+    apply: Callable[[DataFrame], None],
+    checkpoint: str,
+    mode: str,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand the new or changed rows of each micro-batch to ``apply``.
 
@@ -52,12 +75,20 @@ def start_batches(
     must be harmless.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
-    return start_query(stream.sparkSession, writer, checkpoint, mode)
+    return start_query(stream.sparkSession, writer, checkpoint, mode, state_partitions)
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a query keeps across restarts. Batch numbers mean nothing without it."""
+    return json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
 
 
 def deliveries(records: DataFrame, count: int) -> list[DataFrame]:
-    """Split records into parts that together hold every row, in no order of time or offset."""
-    part = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(count))
+    """Split records read from Parquet into parts, in no order of time or offset.
+
+    Each row is placed on its own, so a redelivered record can come again in another part.
+    """
+    part = F.pmod(F.xxhash64(*RECORD_KEY, "_metadata.row_index"), F.lit(count))
     return [records.where(part == number) for number in range(count)]
 
 

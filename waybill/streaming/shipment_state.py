@@ -2,29 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.columns import all_present
 from waybill.functions.extraction import parse_records
 from waybill.model import EVENT_ORDER
+from waybill.operators.groups import keep_last
 from waybill.sources import dataset
 from waybill.sources.table import VersionedTable
 from waybill.streaming.redeliveries import without_redeliveries
-from waybill.streaming.runner import CONTINUOUS, replay, start_batches
+from waybill.streaming.runner import CONTINUOUS, query_id, replay, start_query
 
 _REPORTED = ("shipment_status", "carrier", "destination_code")
 
 
-def shipment_table(spark: SparkSession, path: str, *sub_key: str) -> VersionedTable:
-    """A table keyed by tracking id, and by ``sub_key`` within a shipment.
+def shipment_table(spark: SparkSession, path: str, **also_by: Column) -> VersionedTable:
+    """A table to which each micro-batch appends rows for its own shipments only.
 
     Ids are serial numbers, so the shipments under way at one time share their leading digits.
-    Segmenting by all but the last six digits lets a micro-batch leave old shipments alone.
+    Segmenting by all but the last six digits lets a micro-batch leave old shipments unread.
     """
-    serial_block = F.regexp_extract("tracking_id", "^[^0-9]*([0-9]+)[0-9]{6}", 1)
-    return VersionedTable(spark, path, ("tracking_id", *sub_key), [serial_block])
+    serial_block = F.regexp_extract("tracking_id", "^[^0-9]*([0-9]+)[0-9]{6}", 1).try_cast("long")
+    segment_by = {"tracking_id": serial_block} | also_by
+    return VersionedTable(spark, path, ["tracking_id"], segment_by, range_by="tracking_id")
+
+
+def revise_shipments(table: VersionedTable, rows: DataFrame, **progress: int) -> None:
+    """Give some shipments a new row each, which supersedes their stored ones."""
+    table.append(rows.withColumn("revision", F.lit(table.version())), last_revisions, **progress)
+
+
+def last_revisions(rows: DataFrame) -> DataFrame:
+    """Each shipment's current row of a table that :func:`revise_shipments` writes."""
+    return keep_last(rows, ["tracking_id"], ["revision"])
+
+
+def rows_of_shipments(table: VersionedTable, shipments: DataFrame) -> DataFrame:
+    """The stored rows with one of the given tracking ids."""
+    ids = shipments.select("tracking_id")
+    return table.read(near=ids).join(ids, "tracking_id", "left_semi")
 
 
 def status_events(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
@@ -40,58 +58,61 @@ def track_shipments(
     checkpoint: str,
     mode: str = CONTINUOUS,
     history: DataFrame | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one row per shipment at ``output``, starting from the events in ``history``.
+    """Keep the state of every shipment at ``output``, starting from the events in ``history``.
 
-    A row takes its status from the event that was sent last, so a late event never sets it back.
-    The stream keeps running totals per shipment and merging takes only minima and maxima, which
-    makes a replayed batch harmless.
+    Each batch appends one summary per shipment that it mentions, and summaries are combined on
+    reading. The status is that of the event sent last, so a late event never sets it back. A
+    batch's number is committed with its summaries, so a replayed batch is not counted twice.
     """
-    table = shipment_table(records.sparkSession, output)
+    spark = records.sparkSession
+    table = shipment_table(spark, output)
     if history is not None and not table.exists():
         known = history.where(all_present(["tracking_id", "shipment_status", "kafka_timestamp"]))
         table.replace(_summarize(known, streamed=False))
-    events = without_redeliveries(status_events(records, ["carrier", "destination_code"]))
-    summaries = _summarize(events, streamed=True)
-    return start_batches(summaries, lambda rows: table.merge(rows, _combine), checkpoint, mode)
 
+    def apply(events: DataFrame, batch_id: int) -> None:
+        place = f"batch_of_{query_id(spark, checkpoint)}"
+        if table.progress().get(place, -1) < batch_id:
+            table.append(_summarize(events, streamed=True), _combine, **{place: batch_id})
+        else:
+            # The stream's own state only takes in the records that are read.
+            events.write.format("noop").mode("append").save()
 
-def read_shipment_state(spark: SparkSession, output: str) -> DataFrame:
-    """The table that :func:`track_shipments` keeps."""
-    return shipment_table(spark, output).read().drop("position")
+    events = without_redeliveries(status_events(records, ["carrier", "destination_code"]))
+    writer = events.writeStream.foreachBatch(apply)
+    return start_query(spark, writer, checkpoint, mode, state_partitions)
 
 
-def _summarize(events: DataFrame, streamed: bool) -> DataFrame:
-    position = F.struct(*EVENT_ORDER, F.lit(streamed).alias("streamed")).alias("position")
-    return _state_rows(
-        events.groupBy("tracking_id").agg(
-            F.max(F.struct(position, *_REPORTED)).alias("last"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.count_if(F.lit(not streamed)).alias("stored_events"),
-            F.count_if(F.lit(streamed)).alias("streamed_events"),
-        )
+def read_shipment_state(spark: SparkSession, output: str) -> DataFrame:
+    """One row per shipment of the table that :func:`track_shipments` keeps."""
+    return _combine(shipment_table(spark, output).read()).select(
+        "tracking_id",
+        *(f"last.{name}" for name in _REPORTED),
+        F.col("last.kafka_timestamp").alias("status_at"),
+        "first_seen",
+        "events",
+        "streamed_events",
     )
 
 
-def _combine(states: DataFrame) -> DataFrame:
-    return _state_rows(
-        states.groupBy("tracking_id").agg(
-            F.max(F.struct("position", *_REPORTED)).alias("last"),
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.col("events") - F.col("streamed_events")).alias("stored_events"),
-            F.max("streamed_events").alias("streamed_events"),
-        )
+def _summarize(events: DataFrame, streamed: bool) -> DataFrame:
+    event = F.struct(*EVENT_ORDER, F.lit(streamed).alias("streamed"), *_REPORTED)
+    return events.groupBy("tracking_id").agg(
+        F.max(event).alias("last"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.count("*").alias("events"),
+        F.count_if(F.lit(streamed)).alias("streamed_events"),
     )
 
 
-def _state_rows(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "tracking_id",
-        "last.*",
-        F.col("last.position.kafka_timestamp").alias("status_at"),
-        "first_seen",
-        (F.col("stored_events") + F.col("streamed_events")).alias("events"),
-        "streamed_events",
+def _combine(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("tracking_id").agg(
+        F.max("last").alias("last"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("events").alias("events"),
+        F.sum("streamed_events").alias("streamed_events"),
     )
 
 

@@ -4,6 +4,7 @@ Time is cut into periods as long as the tolerated silence. A longer silence cann
 period, so the first and last event of each shipment and period are all that has to be kept. That
 is a few rows per shipment, bounded by the calendar however many events a tracking id has, and
 merging them takes only minima and maxima, so redeliveries and replayed batches change nothing.
+A micro-batch revises the alerts of its own shipments, and of those that its clock makes overdue.
 """
 
 from datetime import timedelta
@@ -12,11 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.times import HOUR, period_number, shifted
+from waybill.functions.times import HOUR, micros, period_number, shifted
 from waybill.model import EVENT_ORDER, UNDER_WAY
 from waybill.sources import dataset
 from waybill.streaming.runner import CONTINUOUS, replay, start_batches
-from waybill.streaming.shipment_state import shipment_table, status_events
+from waybill.streaming.shipment_state import (
+    last_revisions,
+    revise_shipments,
+    rows_of_shipments,
+    shipment_table,
+    status_events,
+)
 from waybill.workspace import cached
 
 
@@ -33,35 +40,40 @@ def alert_on_silence(
     ``resumed_at`` when the shipment is heard again, and withdrawn if a late event fills the gap.
     """
     spark = records.sparkSession
-    periods = shipment_table(spark, f"{output}/periods", "period")
-    alerts = shipment_table(spark, f"{output}/alerts", "silent_since")
+    periods = shipment_table(spark, f"{output}/periods", period=F.col("period"))
+    alerts = shipment_table(spark, f"{output}/alerts")
 
-    def silent_before(clock: int) -> Column:
+    def silent_before(clock: int | None) -> Column:
         return shifted(F.timestamp_micros(F.lit(clock)), -patience)
 
+    def fell_due(old_clock: int, clock: int) -> DataFrame:
+        first, last = (instant // micros(patience) - 1 for instant in (old_clock, clock))
+        passed = periods.read(near=spark.range(first, last + 1, numPartitions=1).toDF("period"))
+        last_heard = F.col("last.kafka_timestamp")
+        return passed.where(last_heard.between(silent_before(old_clock), silent_before(clock)))
+
     def apply(batch: DataFrame) -> None:
         old_clock = alerts.progress().get("clock")
         newest = F.max(F.unix_micros("kafka_timestamp"))
         (clock,) = batch.agg(F.greatest(newest, F.lit(old_clock))).first()
 
         with cached(_first_and_last(_as_periods(status_events(batch), patience))) as heard:
-            periods.merge(heard, _first_and_last)
+            periods.append(heard, _first_and_last)
             changed = heard.select("tracking_id")
-            if old_clock is not None:
-                last_heard = F.col("last.kafka_timestamp")
-                fell_due = last_heard.between(silent_before(old_clock), silent_before(clock))
-                changed = changed.union(periods.read().where(fell_due).select("tracking_id"))
+            if old_clock is not None and clock > old_clock:
+                changed = changed.union(fell_due(old_clock, clock).select("tracking_id"))
             with cached(changed.distinct()) as shipments:
-                own = periods.read(segments_of=shipments).join(shipments, "tracking_id", "semi")
+                own = _first_and_last(rows_of_shipments(periods, shipments))
                 silences = _silences(own, patience, silent_before(clock))
-                alerts.replace_groups(shipments, silences, clock=clock)
+                revise_shipments(alerts, silences, clock=clock)
 
     return start_batches(records, apply, checkpoint, mode)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The table that :func:`alert_on_silence` keeps."""
-    return shipment_table(spark, f"{output}/alerts", "silent_since").read()
+    """One row per alert of the table that :func:`alert_on_silence` keeps."""
+    current = last_revisions(shipment_table(spark, f"{output}/alerts").read())
+    return current.select("tracking_id", F.inline("alerts"))
 
 
 def _as_periods(events: DataFrame, patience: timedelta) -> DataFrame:
@@ -80,6 +92,7 @@ def _first_and_last(periods: DataFrame) -> DataFrame:
 
 
 def _silences(periods: DataFrame, patience: timedelta, overdue_before: Column) -> DataFrame:
+    """Each shipment with the list of all its ``alerts``, which is empty if it has none."""
     next_heard = F.lead("first_at").over(Window.partitionBy("tracking_id").orderBy("period"))
     gaps = periods.select(
         "tracking_id",
@@ -91,7 +104,9 @@ def _silences(periods: DataFrame, patience: timedelta, overdue_before: Column) -
     too_long = F.coalesce(
         F.col("resumed_at") > F.col("due_at"), F.col("silent_since") < overdue_before
     )
-    return gaps.where(F.col("shipment_status").isin(*UNDER_WAY) & too_long)
+    is_alert = F.col("shipment_status").isin(*UNDER_WAY) & too_long
+    alert = F.when(is_alert, F.struct(*gaps.columns[1:]))
+    return gaps.groupBy("tracking_id").agg(F.collect_list(alert).alias("alerts"))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
