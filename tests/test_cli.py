@@ -5,6 +5,8 @@ import pytest
 from tests.support import record, records_frame, rows_of
 from waybill import cli
 from waybill.catalog import all_queries
+from waybill.model import EVENT_COLUMNS
+from waybill.sources.landing import LandingFolder
 from waybill.sources.topics import FolderTopic
 from waybill.streaming.shipment_state import read_shipment_state
 
@@ -39,19 +41,35 @@ def test_a_pipeline_is_run_maintained_exported_and_queried(spark, tmp_path, awkw
 
     waybill(
         "stream shipment-state --topic-folder ~/scans --checkpoint ~/state-checkpoint"
-        " --output ~/state --history ~/events --start earliest --mode once"
+        " --output ~/state --history ~/events --start earliest --mode once --state-partitions 3"
     )
+    assert len(list(tmp_path.glob("state-checkpoint/state/0/[0-9]"))) == 3
     assert rows_of(read_shipment_state(spark, f"{tmp_path}/state"), "events") == [(2,)]
 
     waybill(f"export {source} --table ~/events --output ~/dataset")
+    exported = spark.read.parquet(f"{tmp_path}/dataset/shipment_events.parquet")
+    assert exported.columns == list(EVENT_COLUMNS)
+    assert "message_value" not in waybill("latest --table ~/events")
     waybill("query reconcile_broker_landing_table ~/dataset --output ~/report")
     report = spark.read.parquet(f"{tmp_path}/report")
     assert rows_of(report, "landed", "loaded", "records") == [(False, False, 1), (True, True, 46)]
 
 
+def test_topics_and_offsets_are_chosen_on_the_command_line(spark, tmp_path, waybill):
+    rows = [record(offset) | {"topic": name} for name in "abc" for offset in (0, 1)]
+    FolderTopic(spark, f"{tmp_path}/scans").append(records_frame(spark, rows))
+    waybill(
+        "ingest --topic-folder ~/scans --landing ~/landing --checkpoint ~/checkpoint --mode once"
+        ' --topics a,b --start {"a":{"0":1},"b":{"0":-2}}'
+    )
+    landed = LandingFolder(spark, f"{tmp_path}/landing").envelopes()
+    assert rows_of(landed, "topic", "offset") == [("a", 1), ("b", 0), ("b", 1)]
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [
+        ("ingest --topic-folder ~/t --topics , --landing ~/l --checkpoint ~/c", "topics is empty"),
         ("ingest --landing ~/landing --checkpoint ~/checkpoint", "WAYBILL_KAFKA_SERVERS"),
         ("load --landing ~/landing --database --strict", "WAYBILL_DB_URL"),
         ("load --landing ~/landing --table ~/events", "quarantine"),

@@ -27,6 +27,7 @@ STAMPED = {
     "load_into_relational_table": ("landed_events", ["loaded_at"]),
     "incremental_load_committed_batches": ("newest_committed_events", ["loaded_at"]),
     "ingest_then_load": ("table_after_ingest", ["ingested_at", "loaded_at"]),
+    "replay_from_explicit_offsets": ("table_after_replay", ["ingested_at", "loaded_at"]),
     "stream_upsert_events": ("broker_events", ["ingested_at", "loaded_at"]),
 }
 

@@ -1,6 +1,8 @@
 """Publishing, landing and the whole route, on folder topics."""
 
 import json
+import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,16 +10,21 @@ from pyspark.errors import StreamingQueryException
 from tests.support import column_of, envelope, record, records_frame, rows_of
 from waybill.jobs.batch_loads import load_new_batches
 from waybill.jobs.compact import compact, read_archive
-from waybill.jobs.end_to_end import drain_and_load, publish_ingest_load_roundtrip
+from waybill.jobs.end_to_end import (
+    drain_and_load,
+    drain_and_load_new,
+    publish_ingest_load_roundtrip,
+)
 from waybill.jobs.ingest import drain, secured_broker_subscription, start_ingest
 from waybill.jobs.publish import publish_keyed_messages, publish_probes, secured_broker_publish
 from waybill.jobs.validate import line_quarantine
 from waybill.model import OUTBOUND_COLUMNS
 from waybill.settings import SettingsError
 from waybill.sources import dataset
-from waybill.sources.landing import LandingFolder
+from waybill.sources.landing import LandingFolder, LostFilesError
 from waybill.sources.record_tables import event_table
 from waybill.sources.topics import EARLIEST, LATEST, FolderTopic
+from waybill.workspace import session_defaults
 
 
 @pytest.fixture
@@ -71,7 +78,9 @@ def test_by_default_the_job_skips_the_backlog_and_keeps_running(spark, topic, la
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"output": ""}, {"checkpoint": None}, {"mode": "twice"}, {"start": "yesterday"}]
+    "wrong",
+    [{"output": ""}, {"checkpoint": None}, {"mode": "twice"}]
+    + [{"start": text} for text in ("yesterday", "[1]", '{"a": {"0": -3}}', '{"a": {"x": 1}}')],
 )
 def test_bad_settings_fail_before_anything_is_made(spark, tmp_path, wrong):
     settings = {"output": f"{tmp_path}/landing", "checkpoint": f"{tmp_path}/checkpoint"} | wrong
@@ -117,21 +126,99 @@ def test_incremental_loads_follow_the_sink_log_across_its_compaction(spark, land
     assert column_of(target.read(), "kafka_offset") == list(range(11))
 
 
+def remove_data_files(tmp_path):
+    for path in (tmp_path / "landing").glob("part-*.json"):
+        path.unlink()
+
+
 def test_jobs_carry_on_after_archived_files_are_cleaned_up(
-    spark, topic, landing, checkpoint, tmp_path, caplog
+    spark, topic, landing, checkpoint, tmp_path
 ):
     target, archive = event_table(spark, f"{tmp_path}/events"), f"{tmp_path}/archive"
     drain_and_load(topic, landing, checkpoint, target, f"{tmp_path}/quarantine", EARLIEST)
     compact(landing, archive)
-    for path in (tmp_path / "landing").glob("part-*.json"):
-        path.unlink()
+    remove_data_files(tmp_path)
 
     topic.append(records_frame(spark, [record(2)]))
     assert drain_and_load(topic, landing, checkpoint, target, f"{tmp_path}/quarantine").records == 1
     compact(landing, archive)
     assert column_of(target.read(), "kafka_offset") == [0, 2]
     assert column_of(read_archive(spark, archive), "offset") == [0, 2]
+
+
+def test_a_file_that_vanished_unread_fails_every_job_until_it_is_given_up(
+    spark, topic, landing, checkpoint, tmp_path, caplog
+):
+    target, quarantine = event_table(spark, f"{tmp_path}/events"), f"{tmp_path}/quarantine"
+    drain(topic, landing.path, checkpoint, EARLIEST)
+    remove_data_files(tmp_path)
+    topic.append(records_frame(spark, [record(2)]))
+    for job in (
+        lambda: drain_and_load(topic, landing, checkpoint, target, quarantine),
+        lambda: load_new_batches(landing, target, quarantine),
+        lambda: compact(landing, f"{tmp_path}/archive"),
+    ):
+        with pytest.raises(LostFilesError, match="first part-"):
+            job()
+    assert not target.exists()
+
+    lenient = LandingFolder(spark, landing.path, skip_lost=True)
+    assert load_new_batches(lenient, target, quarantine).records == 1
     assert "committed files are gone" in caplog.text
+    assert load_new_batches(landing, target, quarantine).records == 0
+
+
+def test_a_second_and_a_remade_landing_folder_both_reach_the_table(spark, tmp_path):
+    target = event_table(spark, f"{tmp_path}/events")
+    for offset, name in enumerate(["one", "two", "one"]):
+        shutil.rmtree(tmp_path / name, ignore_errors=True)
+        topic = FolderTopic(spark, f"{tmp_path}/topic-{offset}")
+        topic.append(records_frame(spark, [record(offset)]))
+        folders = LandingFolder(spark, f"{tmp_path}/{name}"), f"{tmp_path}/checkpoint-{offset}"
+        drain_and_load_new(topic, *folders, target, f"{tmp_path}/quarantine", EARLIEST)
+    assert column_of(target.read(), "kafka_offset") == [0, 1, 2]
+
+
+def test_only_new_files_are_opened_after_the_sink_has_cleaned_its_log(
+    spark, topic, landing, checkpoint, tmp_path
+):
+    target, archive = event_table(spark, f"{tmp_path}/events"), f"{tmp_path}/archive"
+    tidy = {"compactInterval": "2", "cleanupDelay": "0"}
+    settings = {f"spark.sql.streaming.fileSink.log.{name}": value for name, value in tidy.items()}
+    with session_defaults(spark, settings | {"spark.sql.streaming.minBatchesToRetain": "1"}):
+        drain_and_load_new(topic, landing, checkpoint, target, f"{tmp_path}/quarantine", EARLIEST)
+        compact(landing, archive)
+        # Deliberately corrupted: reading one of these files again would fail its checksum.
+        for path in (tmp_path / "landing").glob("part-*.json"):
+            status = path.stat()
+            path.write_bytes(b"x" * status.st_size)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns - 10**9))
+        for offset in range(2, 6):
+            topic.append(records_frame(spark, [record(offset)]))
+            drain(topic, landing.path, checkpoint)
+    assert not (tmp_path / "landing/_spark_metadata/0").exists()
+
+    assert load_new_batches(landing, target, f"{tmp_path}/quarantine").records == 4
+    compact(landing, archive)
+    assert column_of(read_archive(spark, archive), "offset") == [0, 2, 3, 4, 5]
+
+
+def test_a_reader_takes_listed_topics_from_explicit_offsets(spark, landing, checkpoint, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topics", " b,a,,b, unknown")
+    rows = [record(offset, partition=partition) for partition in (0, 1) for offset in (4, 5)]
+    topic.append(records_frame(spark, [row | {"topic": name} for row in rows for name in "abA"]))
+    with pytest.raises(SettingsError, match="omit partition 1 of b"):
+        drain(topic, landing.path, checkpoint, '{"a": {"0": 5, "1": -2}, "b": {"0": -1}}')
+
+    drain(topic, landing.path, checkpoint, '{"a": {"0": 5, "1": -2}, "b": {"0": -1, "1": 0}}')
+    drain(topic, landing.path, checkpoint, EARLIEST)
+    assert rows_of(landing.envelopes(), "topic", "partition", "offset") == [
+        ("a", 0, 5),
+        ("a", 1, 4),
+        ("a", 1, 5),
+        ("b", 1, 4),
+        ("b", 1, 5),
+    ]
 
 
 def test_published_messages_are_json_that_says_exactly_what_the_rows_say(spark, data_dir):

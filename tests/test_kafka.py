@@ -93,18 +93,45 @@ def connected(spark, tmp_path, monkeypatch):
     return lambda: json.loads((tmp_path / "options.json").read_text())
 
 
-def test_the_subscription_is_secured_and_tolerates_lost_offsets(spark, connected, awkward_dir):
-    landed = secured_broker_subscription(spark, awkward_dir)
+@pytest.fixture
+def broker(spark, connected):
+    return KafkaTopic(spark, BrokerSettings.from_environment())
+
+
+def test_the_subscription_is_secured_and_tolerates_lost_offsets(
+    spark, connected, broker, awkward_dir
+):
+    landed = secured_broker_subscription(spark, awkward_dir, broker)
     assert rows_of(landed) == [("SASL_SSL", "scans", 3, 2, 2, 7, 8, 0, 6)]
     wanted = {"subscribe": "scans", "startingoffsets": "earliest", "failondataloss": "false"}
     assert connected().items() >= (SECURED | wanted).items()
 
 
-def test_publishing_is_secured_and_waits_for_all_replicas(spark, connected, awkward_dir):
-    assert set(rows_of(secured_broker_publish(spark, awkward_dir), "transport")) == {("SASL_SSL",)}
+def test_publishing_is_secured_and_waits_for_all_replicas(spark, connected, broker, awkward_dir):
+    sent = secured_broker_publish(spark, awkward_dir, broker)
+    assert set(rows_of(sent, "transport")) == {("SASL_SSL",)}
     assert connected().items() >= (SECURED | {"topic": "scans", "kafka.acks": "all"}).items()
 
 
+@pytest.mark.parametrize("query", [secured_broker_publish, secured_broker_subscription])
+def test_exported_variables_alone_reach_no_broker(spark, connected, awkward_dir, query):
+    assert set(rows_of(query(spark, awkward_dir), "transport")) == {("folder",)}
+    with pytest.raises(FileNotFoundError):
+        connected()
+
+
+def test_a_list_of_topics_is_read_from_explicit_offsets_but_not_published_to(spark):
+    both = KafkaTopic(spark, replace(SETTINGS, topic="scans, freight,,scans"))
+    offsets = {"scans": {"0": 23, "1": -2}, "freight": {"0": -1}}
+    options = both.reader_options(json.dumps(offsets | {"other": {"0": 1}}))
+    assert options["subscribe"] == "freight,scans"
+    assert json.loads(options["startingOffsets"]) == offsets
+    with pytest.raises(SettingsError, match="omit freight"):
+        both.reader_options('{"scans": {"0": 23}}')
+    with pytest.raises(SettingsError, match="one topic"):
+        both.writer_options()
+
+
 def test_credentials_cannot_break_out_of_their_quotes_and_are_not_printed():
     settings = replace(SETTINGS, password='a"; x="\\')
     login = settings.connection_options()["kafka.sasl.jaas.config"]

@@ -24,9 +24,10 @@ from waybill.jobs.validate import judge_lines, line_quarantine
 from waybill.model import COMMIT_COLUMNS, EVENT_COLUMNS
 from waybill.plans.quality import check_quality
 from waybill.settings import SettingsError
-from waybill.sources.landing import LandingExport, LandingFolder
+from waybill.sources.landing import LandingExport, LandingFolder, with_line_numbers
 from waybill.sources.record_tables import event_table, import_events
 from waybill.sources.table import VersionedTable
+from waybill.workspace import materialize
 
 VERDICTS = [
     (f" {envelope(1, '', trace={'hop': 1})}\r", "accepted"),
@@ -83,7 +84,7 @@ def folder(spark, tmp_path):
 
 def batches(spark, *contents):
     files = {f"part-{9 - batch}.json": lines for batch, lines in enumerate(contents)}
-    commits = [(name, batch, 0, at(0)) for batch, name in enumerate(files)]
+    commits = [(name, n, len("".join(files[name])), at(0)) for n, name in enumerate(files)]
     files["part-uncommitted.json"] = [envelope(99)]
     return LandingExport(lines_frame(spark, files), frame(spark, commits, COMMIT_COLUMNS))
 
@@ -132,10 +133,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, folder):
     files = {f"part-{name}.json": [f"{name}{n}" * (n % 4) for n in range(400)] for name in "aé"}
     spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
     try:
-        lines = folder(files).lines()
+        lines = materialize(folder(files).lines())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert rows_of(lines) == rows_of(lines_frame(spark, files))
+    assert rows_of(with_line_numbers(lines, lines)) == rows_of(lines_frame(spark, files))
 
 
 def test_an_update_overwrites_with_nulls_and_stamps_only_its_own_rows(spark, target, quarantine):

@@ -4,10 +4,13 @@ Broker and database settings come from the WAYBILL_KAFKA_* and WAYBILL_DB_* vari
 """
 
 import inspect
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from waybill.catalog import all_queries
 from waybill.jobs.backfill import backfill
 from waybill.jobs.batch_loads import load_new_batches
@@ -16,18 +19,20 @@ from waybill.jobs.end_to_end import drain_and_load, drain_and_load_new
 from waybill.jobs.ingest import start_ingest
 from waybill.jobs.load import RejectedLinesError, load_folder
 from waybill.jobs.publish import publish_probes
+from waybill.model import EVENT_COLUMNS
 from waybill.plans.volume import highest_offsets
 from waybill.session import build_session
 from waybill.settings import SettingsError, require
 from waybill.sources.checkpoints import read_checkpoint
 from waybill.sources.database import DatabaseSettings, DatabaseTable
 from waybill.sources.kafka import BrokerSettings, KafkaTopic
-from waybill.sources.landing import LandingFolder
+from waybill.sources.landing import LandingFolder, with_line_numbers
 from waybill.sources.record_tables import event_table
 from waybill.sources.table import VersionedTable
-from waybill.sources.topics import EARLIEST, LATEST, FolderTopic, Topic
+from waybill.sources.topics import LATEST, FolderTopic, Topic
 from waybill.streaming import deliveries, events, monitors, shipment_state, silence
 from waybill.streaming.runner import CONTINUOUS, MODES
+from waybill.workspace import materialize
 
 STREAM_JOBS = {
     "upsert": events.upsert_events,
@@ -76,6 +81,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--output", required=True, help="folder for the job's tables")
     sub.add_argument("--history", help="event table that shipment-state starts from")
+    sub.add_argument("--state-partitions", type=int, help="number of stores of a stateful job")
 
     sub = command("publish", _publish, _topic_options)
     sub.add_argument("--input", required=True, help="Parquet table of outbound events")
@@ -98,16 +104,22 @@ def build_parser() -> ArgumentParser:
 
 def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topic-folder", help="use a folder of Parquet records, not the broker")
+    parser.add_argument("--topics", help="comma-separated list, in place of WAYBILL_KAFKA_TOPIC")
 
 
 def _landing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="landing folder")
+    parser.add_argument(
+        "--skip-lost", action="store_true", help="go on although unread committed files are gone"
+    )
 
 
 def _reader_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
     parser.add_argument(
-        "--start", choices=(EARLIEST, LATEST), default=LATEST, help="where a new checkpoint begins"
+        "--start",
+        default=LATEST,
+        help='where a new checkpoint begins: earliest, latest or like {"scans":{"0":23,"1":-2}}',
     )
 
 
@@ -128,8 +140,9 @@ def _load_options(parser: ArgumentParser) -> None:
 
 def _topic(options: Namespace) -> Topic:
     if options.topic_folder:
-        return FolderTopic(build_session(), options.topic_folder)
-    settings = BrokerSettings.from_environment()
+        return FolderTopic(build_session(), options.topic_folder, options.topics)
+    chosen = {} if options.topics is None else {"WAYBILL_KAFKA_TOPIC": options.topics}
+    settings = BrokerSettings.from_environment(os.environ | chosen)
     return KafkaTopic(build_session(), settings)
 
 
@@ -140,8 +153,12 @@ def _target(options: Namespace) -> VersionedTable | DatabaseTable:
     return DatabaseTable(build_session(), settings)
 
 
+def _events(options: Namespace) -> DataFrame:
+    return _target(options).read().select(*EVENT_COLUMNS)
+
+
 def _landing(options: Namespace) -> LandingFolder:
-    return LandingFolder(build_session(), options.landing)
+    return LandingFolder(build_session(), options.landing, options.skip_lost)
 
 
 def _ingest(options: Namespace) -> None:
@@ -172,10 +189,12 @@ def _run(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from the topic."""
-    job, extra = STREAM_JOBS[options.job], {}
+    job = STREAM_JOBS[options.job]
+    given = {"history": options.history, "state_partitions": options.state_partitions}
+    extra = {name: value for name, value in given.items() if value}
+    if unknown := extra.keys() - inspect.signature(job).parameters.keys():
+        raise SettingsError(f"--{min(unknown).replace('_', '-')} does not apply to {options.job}")
     if options.history:
-        if job is not shipment_state.track_shipments:
-            raise SettingsError(f"--history does not apply to {options.job}")
         extra["history"] = event_table(build_session(), options.history).read()
     records = _topic(options).subscribe(options.start, options.checkpoint)
     job(records, options.output, options.checkpoint, options.mode, **extra).awaitTermination()
@@ -199,18 +218,19 @@ def _backfill(options: Namespace) -> None:
 
 def _latest(options: Namespace) -> None:
     """Show the twenty events with the highest offsets."""
-    highest_offsets(_target(options).read()).show()
+    highest_offsets(_events(options)).show()
 
 
 def _export(options: Namespace) -> None:
     """Copy every stage of a pipeline into a dataset that the queries can read."""
     landing = _landing(options)
+    lines = materialize(landing.lines())
     stages = {
         "broker_records": _topic(options).read(),
         "checkpoint_offsets": read_checkpoint(build_session(), options.checkpoint),
         "landing_commits": landing.commits(),
-        "landing_lines": landing.lines(),
-        "shipment_events": _target(options).read(),
+        "landing_lines": with_line_numbers(lines, lines),
+        "shipment_events": _events(options),
     }
     for name, rows in stages.items():
         rows.write.parquet(f"{options.output}/{name}.parquet")

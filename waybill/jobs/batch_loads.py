@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from waybill.functions.columns import first_label
 from waybill.functions.times import now
 from waybill.jobs.load import LoadReport, Target, first_rejected_line, screen_lines, to_events
-from waybill.jobs.validate import LINE_KEY, accepted_records, is_accepted, judge_lines
+from waybill.jobs.validate import LINE_KEY, accepted_records, judge_lines, rejected_lines
 from waybill.model import RECORD_KEY
 from waybill.operators.groups import keep_last, lookup
 from waybill.operators.ordered import total, with_preceding
 from waybill.settings import require
 from waybill.sources import dataset
-from waybill.sources.landing import CommittedLanding, LandingExport
+from waybill.sources.landing import CommittedLanding, FileLedger, LandingExport
 from waybill.sources.record_tables import event_table, read_events
 from waybill.sources.table import VersionedTable
 from waybill.workspace import cached, materialize, new_folder
@@ -21,27 +21,27 @@ from waybill.workspace import cached, materialize, new_folder
 def load_new_batches(
     landing: CommittedLanding, target: VersionedTable, quarantine: str
 ) -> LoadReport:
-    """Load the batches that were committed since the last run; the newest copy of a record wins.
+    """Load the committed files that the table has not had yet; the newest copy of a record wins.
 
     Newest means by ``ingested_at``, then ``kafka_timestamp``, payload and size, so the table does
     not depend on how batches are grouped into runs. To compare payloads across runs exactly, the
-    table keeps each one with its NULs in an extra column, ``message_value``. The last batch
-    loaded is committed together with its rows, so a run that dies is simply done again.
+    table keeps each one with its NULs in an extra column, ``message_value``.
+
+    The table remembers its files one by one, so any number of landing folders can feed it. They
+    are noted after their rows are stored; a run that dies in between is done again without harm.
     """
     require(quarantine=quarantine)
-    commits = landing.commits()
-    loaded_through = target.progress().get("landing_batch")
-    if loaded_through is not None:
-        commits = commits.where(F.col("batch_id") > loaded_through)
-    (last_batch,) = commits.agg(F.max("batch_id")).first()
-    if last_batch is None:
+    loaded = FileLedger(target.spark, f"{target.path}/_loaded_files")
+    commits = loaded.unseen(landing.commits())
+    if commits.isEmpty():
         return LoadReport(0, 0, 0, 0, 0)
 
     with cached(judge_lines(landing.lines_of(commits))) as judged:
         report = screen_lines(judged, quarantine)
-        if report.records or target.exists():
+        if report.records:
             copies = to_events(accepted_records(judged), now(), "message_value")
-            target.merge(copies, _newest_copies, landing_batch=last_batch)
+            target.merge(copies, _newest_copies)
+    loaded.record(commits)
     return report
 
 
@@ -61,8 +61,9 @@ def load_batches_strictly(landing: CommittedLanding, target: Target) -> DataFram
     batches overwriting earlier ones. ``target_rows`` counts the distinct records loaded up to
     and including a batch.
     """
-    commits = landing.commits().select("file_name", "batch_id")
-    lines = lookup(landing.lines_of(commits), commits, ["file_name"], ["line_no"], "inner")
+    commits = materialize(landing.commits())
+    batch_ids = commits.select("file_name", "batch_id")
+    lines = lookup(landing.lines_of(commits), batch_ids, ["file_name"], ["line_no"], "inner")
     judged = materialize(judge_lines(lines))
     batches = materialize(_batch_outcomes(judged, commits))
 
@@ -80,9 +81,8 @@ def load_batches_strictly(landing: CommittedLanding, target: Target) -> DataFram
 
 
 def _batch_outcomes(judged: DataFrame, commits: DataFrame) -> DataFrame:
-    tallies = judged.groupBy("batch_id").agg(
-        F.count_if(is_accepted()).alias("accepted"), first_rejected_line().alias("bad")
-    )
+    tallies = accepted_records(judged).groupBy("batch_id").agg(F.count("*").alias("accepted"))
+    faults = rejected_lines(judged).groupBy("batch_id").agg(first_rejected_line().alias("bad"))
     outcome = first_label(
         {"aborted": F.col("bad").isNotNull(), "loaded": F.col("accepted") > 0}, otherwise="empty"
     )
@@ -90,6 +90,7 @@ def _batch_outcomes(judged: DataFrame, commits: DataFrame) -> DataFrame:
         commits.select("batch_id")
         .distinct()
         .join(tallies, "batch_id", "left")
+        .join(faults, "batch_id", "left")
         .select(
             "batch_id",
             outcome.alias("outcome"),

@@ -10,22 +10,25 @@ from waybill.operators.groups import join_null_safe
 from waybill.settings import require
 from waybill.sources import dataset
 from waybill.sources.files import Folder
-from waybill.sources.landing import CommittedLanding, LandingExport
+from waybill.sources.landing import CommittedLanding, FileLedger, LandingExport
 from waybill.workspace import cached, new_folder
 
 LAYOUT = ("topic", "ingest_day")
 
 
 def compact(landing: CommittedLanding, archive: str) -> None:
-    """Add the committed envelopes that the archive lacks; the landing zone is only read.
+    """Add the committed files that the archive lacks; the landing zone is only read.
 
     Envelopes go to ``<archive>/envelopes/topic=.../ingest_day=...`` as plain Parquet and rejected
-    lines to ``<archive>/rejected``. Envelopes that are equal in all fields are kept once, so the
-    job can be run again after a failure or after old landing files were cleaned up.
+    lines to ``<archive>/rejected``. Archived files are noted in ``<archive>/files`` and not opened
+    again. Envelopes that are equal in all fields are kept once, so a failed run can be repeated.
     """
     require(archive=archive)
-    with cached(judge_lines(landing.lines_of(landing.commits()))) as judged:
-        spark = judged.sparkSession
+    commits = landing.commits()
+    spark = commits.sparkSession
+    archived = FileLedger(spark, f"{archive}/files")
+    commits = archived.unseen(commits)
+    with cached(judge_lines(landing.lines_of(commits))) as judged:
         quarantine_rejected(judged, f"{archive}/rejected")
         landed = judged.where(is_accepted()).select(
             *ENVELOPE_COLUMNS, utc_day("ingested_at").alias("ingest_day")
@@ -37,6 +40,7 @@ def compact(landing: CommittedLanding, archive: str) -> None:
             new = join_null_safe(new, stored, new.columns, "left_anti")
         writer = new.hint("rebalance", *LAYOUT).write.partitionBy(*LAYOUT)
         writer.mode("append").parquet(f"{archive}/envelopes")
+    archived.record(commits)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,21 +1,37 @@
 """The whole path as one job, for a scheduler to call: drain the topic, then load what landed."""
 
+import json
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.json_objects import with_json_fields
 from waybill.jobs.batch_loads import load_new_batches
-from waybill.jobs.ingest import drain
-from waybill.jobs.load import LoadReport, Target, load_folder
+from waybill.jobs.ingest import drain, landed_by_partition
+from waybill.jobs.load import LoadReport, Target, load_lines
 from waybill.jobs.publish import publish_probes
-from waybill.model import PROBE_COLUMNS
+from waybill.model import ENVELOPE_TO_RECORD_KEY, PARTITION_KEY, PROBE_COLUMNS, RECORD_KEY
 from waybill.settings import require
 from waybill.sources import dataset
-from waybill.sources.landing import LandingFolder
+from waybill.sources.landing import FileLedger, LandingFolder
 from waybill.sources.record_tables import event_table, import_events, read_events
 from waybill.sources.table import VersionedTable
-from waybill.sources.topics import EARLIEST, LATEST, FolderTopic, Start, Topic
-from waybill.workspace import new_folder
+from waybill.sources.topics import (
+    EARLIEST,
+    EARLIEST_OFFSET,
+    LATEST,
+    FolderTopic,
+    Start,
+    Topic,
+    committed_positions,
+    end_positions,
+)
+from waybill.workspace import materialize, new_folder
+
+# Two readers that overlap in one topic. Spaces, gaps and repeats in a list do not matter.
+SUBSCRIPTIONS = ("parcel_scans, kiosk_scans", "freight_scans,kiosk_scans,,freight_scans")
 
 
 def drain_and_load(
@@ -30,11 +46,18 @@ def drain_and_load(
 
     Running it again finishes whatever a failed run left undone: the checkpoint keeps records from
     landing twice, files of failed attempts are not read, and the load is an upsert. Records
-    without a payload end up in the quarantine.
+    without a payload end up in the quarantine. Files may be cleaned up once they are loaded; one
+    that went before that fails the run.
     """
     require(target=target, quarantine=quarantine)
     drain(topic, landing.path, checkpoint, start)
-    return load_folder(landing, target, quarantine, committed_only=True)
+    commits = materialize(landing.commits())
+    loaded = FileLedger(landing.spark, f"{checkpoint}/loaded_files")
+    unseen = loaded.unseen(commits)
+    landing.check_present(unseen)
+    report = load_lines(landing.remaining_lines(commits), target, quarantine)
+    loaded.record(unseen)
+    return report
 
 
 def drain_and_load_new(
@@ -51,6 +74,23 @@ def drain_and_load_new(
     return load_new_batches(landing, target, quarantine)
 
 
+def rewound_offsets(records: DataFrame, checkpoint_offsets: DataFrame, instant: str) -> str:
+    """The starting offsets, in JSON, at which a reader stood before an instant.
+
+    A partition is read whole if the reader had no place in it, or if its offsets have since
+    started over. The setting has one entry for each partition.
+    """
+    earlier = checkpoint_offsets.where(F.col("batch_time") < F.lit(instant).cast("timestamp"))
+    ends = end_positions(records).withColumnRenamed("next_offset", "end")
+    place = F.col("next_offset")
+    start = F.when(place.between(0, F.col("end")), place).otherwise(EARLIEST_OFFSET)
+    positions = ends.join(committed_positions(earlier), list(PARTITION_KEY), "left")
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in positions.select(*PARTITION_KEY, start).collect():
+        offsets.setdefault(topic, {})[partition] = offset
+    return json.dumps(offsets, sort_keys=True)
+
+
 def ingest_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the recorded topic and load it into a copy of the event table; return that table."""
     folder = new_folder(spark, "drain-and-load")
@@ -59,6 +99,41 @@ def ingest_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(target)
 
 
+def replay_from_explicit_offsets(
+    spark: SparkSession, data_dir: str, rewind_to: str = "2025-04-03T00:00:00Z"
+) -> DataFrame:
+    """Replay the records since a past checkpoint into a copy of the event table, and return it."""
+    folder = new_folder(spark, "replay")
+    topic = dataset.recorded_topic(spark, data_dir)
+    start = rewound_offsets(topic.read(), dataset.checkpoint_offsets(spark, data_dir), rewind_to)
+    target = import_events(dataset.events(spark, data_dir), f"{folder}/events")
+    _run_in(spark, folder, topic, target, start)
+    return read_events(target)
+
+
+def ingest_topic_lists(
+    spark: SparkSession, data_dir: str, subscriptions: Sequence[str] = SUBSCRIPTIONS
+) -> DataFrame:
+    """Let several readers, each with a list of topics, feed one new table; count what each did."""
+    folder = new_folder(spark, "readers")
+    target = event_table(spark, f"{folder}/events")
+    reports = []
+    for reader, topics in enumerate(subscriptions, 1):
+        before = read_events(target)
+        topic = dataset.recorded_topic(spark, data_dir, topics)
+        landing = _run_in(spark, f"{folder}/reader-{reader}", topic, target)
+        effects = _load_effects(landing.envelopes(), before)
+        reports.append(effects.withColumn("reader", F.lit(reader)))
+    sizes = read_events(target).groupBy(*PARTITION_KEY).agg(F.count("*").alias("table_rows"))
+    counts = ["inserted", "updated", "table_rows"]
+    return (
+        reduce(DataFrame.unionByName, reports)
+        .join(sizes, list(PARTITION_KEY), "left")
+        .fillna(0, counts)
+        .select("reader", *PARTITION_KEY, "landed_lines", "first_offset", "last_offset", *counts)
+    )
+
+
 def publish_ingest_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the outbound events down the whole route and decode them again from the event table."""
     folder = new_folder(spark, "route-check")
@@ -78,6 +153,24 @@ def publish_ingest_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _run_in(spark: SparkSession, folder: str, topic: Topic, target: Target) -> None:
+def _load_effects(envelopes: DataFrame, before: DataFrame) -> DataFrame:
+    """Per partition what was landed, and how many of its records the table had before the load."""
+    known = before.select(*RECORD_KEY, F.lit(True).alias("known"))
+    effects = (
+        envelopes.where(F.col("message_value").isNotNull())
+        .withColumnsRenamed(ENVELOPE_TO_RECORD_KEY)
+        .select(*RECORD_KEY)
+        .distinct()
+        .join(known, list(RECORD_KEY), "left")
+        .groupBy(*PARTITION_KEY)
+        .agg(F.count_if(F.isnull("known")).alias("inserted"), F.count("known").alias("updated"))
+    )
+    return landed_by_partition(envelopes).join(effects, list(PARTITION_KEY), "left")
+
+
+def _run_in(
+    spark: SparkSession, folder: str, topic: Topic, target: Target, start: Start = EARLIEST
+) -> LandingFolder:
     landing = LandingFolder(spark, f"{folder}/landing")
-    drain_and_load(topic, landing, f"{folder}/checkpoint", target, f"{folder}/quarantine", EARLIEST)
+    drain_and_load(topic, landing, f"{folder}/checkpoint", target, f"{folder}/quarantine", start)
+    return landing

@@ -4,7 +4,6 @@ Landing first and parsing later means that a payload nobody understands today is
 the rules have caught up. The stream is a plain projection: no shuffle, no state, no row dropped.
 """
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,7 +16,6 @@ from waybill.jobs.lost_offsets import lost_offset_ranges
 from waybill.model import ENVELOPE_TO_RECORD_KEY, PARTITION_KEY
 from waybill.settings import require, require_choice
 from waybill.sources import dataset
-from waybill.sources.kafka import SERVERS_VARIABLE, BrokerSettings, KafkaTopic
 from waybill.sources.landing import LandingFolder
 from waybill.sources.topics import (
     EARLIEST,
@@ -33,8 +31,8 @@ from waybill.streaming.runner import CONTINUOUS, MODES, ONCE, deliveries, start_
 from waybill.workspace import materialize, new_folder
 
 
-def to_envelopes(records: DataFrame) -> DataFrame:
-    """Wrap batch or streaming records in the envelope that is landed.
+def to_envelopes(records: DataFrame, *extra: str) -> DataFrame:
+    """Wrap batch or streaming records in the envelope that is landed, beside ``extra`` columns.
 
     Times are cut to the milliseconds that a JSON line holds, so that jobs which skip the landing
     folder store the same values. ``message_size_bytes`` counts code points, despite its name.
@@ -47,6 +45,7 @@ def to_envelopes(records: DataFrame) -> DataFrame:
         F.date_trunc("millisecond", F.current_timestamp()).alias("ingested_at"),
         decode_utf8("message_key").alias("message_key"),
         decode_utf8("message_value").alias("message_value"),
+        *extra,
     ).withColumn("message_size_bytes", F.length("message_value"))
 
 
@@ -156,18 +155,17 @@ def ingest_starting_position(
     return outcome(EARLIEST).unionByName(outcome(LATEST))
 
 
-def secured_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the broker over SASL and TLS, or the recorded topic if none is set; count lines.
+def secured_broker_subscription(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
+) -> DataFrame:
+    """Drain the given topic and count its lines; without one, rehearse on the recorded topic.
 
-    The broker is the one in the ``WAYBILL_KAFKA_*`` variables. If they name none, the same job
-    runs on the recorded topic and nothing is encrypted; ``transport`` tells which it was.
+    Pass a ``KafkaTopic`` to read a broker over SASL and TLS. The environment plays no part. A
+    rehearsal reaches no broker and encrypts nothing, and ``transport`` tells which it was.
     """
-    if os.environ.get(SERVERS_VARIABLE):
-        transport, topic = "SASL_SSL", KafkaTopic(spark, BrokerSettings.from_environment())
-    else:
-        transport, topic = "folder", dataset.recorded_topic(spark, data_dir)
+    topic = topic or dataset.recorded_topic(spark, data_dir)
     landed = landed_by_partition(_drain_to_new_folder(spark, topic, EARLIEST))
-    return landed.select(F.lit(transport).alias("transport"), "*")
+    return landed.select(F.lit(topic.transport).alias("transport"), "*")
 
 
 def _drain_to_new_folder(spark: SparkSession, topic: Topic, start: Start) -> DataFrame:

@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import model
-from waybill.sources.files import Folder
 from waybill.sources.topics import FolderTopic
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 128 << 10
-
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table as earlier loads left it, one row per record."""
@@ -20,22 +16,15 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "broker_records", model.RECORD_COLUMNS)
 
 
-def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The broker records as a topic that streams them from where they lie."""
+def recorded_topic(spark: SparkSession, data_dir: str, topics: str | None = None) -> FolderTopic:
+    """The broker records of all topics or the listed ones, streamed from where they lie."""
     # A file stream needs a folder or a glob, and the export may be a single file.
-    return FolderTopic(spark, f"{data_dir}/{{broker_records.parquet}}")
+    return FolderTopic(spark, f"{data_dir}/{{broker_records.parquet}}", topics)
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing folder, one row per line of each file.
-
-    JSON lines compress well and are costly to parse. An export too small for Spark to give every
-    core a split is therefore dealt out first; a larger one is read as it lies.
-    """
-    lines = _read(spark, data_dir, "landing_lines", model.LINE_COLUMNS)
-    size = Folder(spark, data_dir).size_of("landing_lines.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return lines.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else lines
+    """The landing folder, one row per line of each file."""
+    return _read(spark, data_dir, "landing_lines", model.LINE_COLUMNS)
 
 
 def landing_commits(spark: SparkSession, data_dir: str) -> DataFrame:

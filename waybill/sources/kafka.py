@@ -14,22 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.settings import SettingsError, require
-from waybill.sources.topics import EARLIEST, Start, check_start
+from waybill.sources.topics import EARLIEST, EARLIEST_OFFSET, Start, explicit_offsets, topic_names
 
 CONNECTOR = "kafka"
-SERVERS_VARIABLE = "WAYBILL_KAFKA_SERVERS"
+SECURITY_PROTOCOL = "SASL_SSL"
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
-_EARLIEST_OFFSET = -2
 
 
 @dataclass(frozen=True)
 class BrokerSettings:
-    """How to reach a topic. Secrets are left out of the printed form.
+    """How to reach a topic, or a comma-separated list of them. Secrets are never printed.
 
     ``ca_certificate`` is PEM text, so executors need no certificate file. ``partitions`` is the
-    topic's partition count, needed only to start from given offsets. ``max_records_per_batch``
-    cuts a large backlog into micro-batches that are committed one by one.
+    partition count of each topic, needed only to take over from a table of positions.
+    ``max_records_per_batch`` cuts a large backlog into micro-batches that are committed one by one.
     """
 
     servers: str
@@ -48,8 +47,9 @@ class BrokerSettings:
             password=self.password,
             ca_certificate=self.ca_certificate,
         )
-        if not re.fullmatch(r"[A-Za-z0-9._-]{1,249}", self.topic):
-            raise SettingsError(f"Not a valid topic name: {self.topic!r}")
+        for name in topic_names(self.topic):
+            if not re.fullmatch(r"[A-Za-z0-9._-]{1,249}", name):
+                raise SettingsError(f"Not a valid topic name: {name!r}")
         if "BEGIN CERTIFICATE" not in self.ca_certificate:
             raise SettingsError("ca_certificate must be a certificate in PEM form")
 
@@ -72,7 +72,7 @@ class BrokerSettings:
         login = f"username={_quoted(self.user)} password={_quoted(self.password)}"
         return {
             "kafka.bootstrap.servers": self.servers,
-            "kafka.security.protocol": "SASL_SSL",
+            "kafka.security.protocol": SECURITY_PROTOCOL,
             "kafka.ssl.truststore.type": "PEM",
             "kafka.ssl.truststore.certificates": self.ca_certificate.strip(),
             "kafka.sasl.mechanism": "PLAIN",
@@ -81,13 +81,16 @@ class BrokerSettings:
 
 
 class KafkaTopic:
-    """A topic on a broker. ``records_per_task`` splits a busy partition over several tasks."""
+    """Topics on a broker. ``records_per_task`` splits a busy partition over several tasks."""
+
+    transport = SECURITY_PROTOCOL
 
     def __init__(
         self, spark: SparkSession, settings: BrokerSettings, records_per_task: int = 1_000_000
     ):
         self.spark = spark
         self.settings = settings
+        self.topics = topic_names(settings.topic)
         self.records_per_task = records_per_task
 
     def read(self) -> DataFrame:
@@ -110,10 +113,9 @@ class KafkaTopic:
 
     def reader_options(self, start: Start) -> dict[str, str]:
         """The options of a subscription from the starting position."""
-        check_start(start)
         options = self.settings.connection_options() | {
-            "subscribe": self.settings.topic,
-            "startingOffsets": self._offsets(start) if isinstance(start, DataFrame) else start,
+            "subscribe": ",".join(self.topics),
+            "startingOffsets": self._starting_offsets(start),
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": str(self.records_per_task),
         }
@@ -123,19 +125,34 @@ class KafkaTopic:
 
     def writer_options(self) -> dict[str, str]:
         """The options of an acknowledged publish."""
+        if len(self.topics) > 1:
+            raise SettingsError("Messages are published to one topic, not to a list")
         return self.settings.connection_options() | {
-            "topic": self.settings.topic,
+            "topic": self.topics[0],
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
         }
 
-    def _offsets(self, positions: DataFrame) -> str:
-        """Positions in the connector's JSON form, which has to name every partition."""
-        topic, partitions = self.settings.topic, self.settings.partitions
+    def _starting_offsets(self, start: Start) -> str:
+        """The connector's form. It refuses offsets that omit a partition before it reads any."""
+        if isinstance(start, DataFrame):
+            return json.dumps(self._completed(start))
+        offsets = explicit_offsets(start)
+        if offsets is None:
+            return start
+        if omitted := [topic for topic in self.topics if not offsets.get(topic)]:
+            raise SettingsError(f"The starting offsets omit {', '.join(omitted)}")
+        return json.dumps({topic: offsets[topic] for topic in self.topics})
+
+    def _completed(self, positions: DataFrame) -> dict[str, dict[int, int]]:
+        """The positions of all partitions, those without one starting at the earliest offset."""
+        partitions = self.settings.partitions
         require(partitions=partitions)
-        own = positions.where((F.col("topic") == topic) & (F.col("partition_id") < partitions))
-        known = dict(own.select("partition_id", "next_offset").dropna().collect())
-        return json.dumps({topic: {n: known.get(n, _EARLIEST_OFFSET) for n in range(partitions)}})
+        offsets = {name: dict.fromkeys(range(partitions), EARLIEST_OFFSET) for name in self.topics}
+        is_own = F.col("topic").isin(self.topics) & (F.col("partition_id") < partitions)
+        for row in positions.where(is_own & F.col("next_offset").isNotNull()).collect():
+            offsets[row.topic][row.partition_id] = row.next_offset
+        return offsets
 
 
 def _as_records(messages: DataFrame) -> DataFrame:

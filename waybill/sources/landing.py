@@ -7,11 +7,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from waybill.model import COMMIT_COLUMNS, ENVELOPE_COLUMNS, LINE_COLUMNS, ddl
 from waybill.operators.groups import lookup
 from waybill.settings import require
 from waybill.sources.files import Folder
+from waybill.sources.table import VersionedTable
 from waybill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,10 @@ def is_data_file() -> Column:
     return name.startswith("part-") & name.endswith(".json") & ~name.contains("/")
 
 
+class LostFilesError(FileNotFoundError):
+    """Committed files that a job has yet to read are gone or cut short."""
+
+
 class CommittedLanding(Protocol):
     """What an incremental load needs from a landing zone."""
 
@@ -36,6 +42,29 @@ class CommittedLanding(Protocol):
         """The lines of the files that the given commits name."""
 
 
+class FileLedger:
+    """The landing files that a job has dealt with, whichever landing folder they were in.
+
+    Batch numbers would not do: they start over in every folder, and the sink forgets them when it
+    tidies its log.
+    """
+
+    IDENTITY = ("file_name", "size_bytes", "modified_at")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = VersionedTable(spark, path)
+
+    def unseen(self, commits: DataFrame) -> DataFrame:
+        """The commits that are not in the ledger, fixed so that later ones do not slip in."""
+        if self._files.exists():
+            commits = commits.join(self._files.read(), list(self.IDENTITY), "left_anti")
+        return materialize(commits)
+
+    def record(self, commits: DataFrame) -> None:
+        """Add commits once their lines are safely stored."""
+        self._files.append(commits.select(*self.IDENTITY), DataFrame.distinct)
+
+
 @dataclass(frozen=True)
 class LandingExport:
     """A landing zone that was exported as a table of lines and a table of commits."""
@@ -48,18 +77,24 @@ class LandingExport:
         return self.all_commits
 
     def lines_of(self, commits: DataFrame) -> DataFrame:
-        """The lines of the files that the given commits name."""
-        files = commits.select("file_name")
-        return lookup(self.all_lines, files, ["file_name"], ["line_no"], "left_semi")
+        """The lines that the export holds of the files that the given commits name."""
+        return _only_files(self.all_lines, commits)
 
 
 class LandingFolder:
-    """A landing zone on a file system, written by Spark's exactly-once file sink."""
+    """A landing zone on a file system, written by Spark's exactly-once file sink.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Lines read from here have as ``line_no`` a struct that only puts them in order, since counting
+    them would take a pass of its own. :func:`with_line_numbers` gives the true numbers.
+
+    With ``skip_lost``, files that are known to be lost are passed over with a warning.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, skip_lost: bool = False):
         require(landing_folder=path)
         self.spark = spark
         self.path = path
+        self.skip_lost = skip_lost
 
     def writer(self, envelopes: DataFrame) -> DataStreamWriter:
         """A sink that appends one line per envelope, omitting null fields."""
@@ -74,13 +109,13 @@ class LandingFolder:
         """The committed envelopes of a folder that only the ingest job has written."""
         return self.spark.read.schema(ddl(ENVELOPE_COLUMNS)).json(self.path, mode="FAILFAST")
 
-    def lines(self, committed_only: bool = False) -> DataFrame:
-        """The numbered lines of the data files, by default also those of failed attempts."""
-        folder = Folder(self.spark, self.path)
-        if committed_only:
-            return self._numbered([self.path] if folder.has(_COMMIT_LOG) else [])
-        # Spark consults the commit log for a plain path, and not for a glob.
-        return self._numbered([f"{self.path}/{DATA_FILES}"] if folder.has_match(DATA_FILES) else [])
+    def lines(self) -> DataFrame:
+        """The lines of the data files that are there, also those of failed attempts."""
+        return self._lines(F.lit(True))
+
+    def remaining_lines(self, commits: DataFrame) -> DataFrame:
+        """The lines of those committed files that have not been cleaned up."""
+        return _only_files(self.lines(), commits)
 
     def commits(self) -> DataFrame:
         """One row per file in the sink's commit log.
@@ -92,14 +127,13 @@ class LandingFolder:
         if not entries.has_match("[0-9]*"):
             return self.spark.createDataFrame([], ddl(COMMIT_COLUMNS))
         # The DataFrame readers hide everything in a sink's log folder.
-        files = self.spark.sparkContext.wholeTextFiles(f"{entries.path}/[0-9]*")
-        batch_id = F.regexp_extract("name", r"(\d+)(\.compact)?$", 1).cast("bigint")
-        entry = F.from_json("line", "path string, size bigint, modificationTime bigint")
+        lines = self.spark.sparkContext.textFile(f"{entries.path}/[0-9]*", minPartitions=1)
+        batch_id = F.regexp_extract(F.input_file_name(), r"(\d+)(\.compact)?$", 1).cast("bigint")
+        entry = F.from_json("value", "path string, size bigint, modificationTime bigint")
         return (
-            self.spark.createDataFrame(files, "name string, text string")
-            .select(batch_id.alias("batch_id"), F.explode(F.split("text", "\n")).alias("line"))
-            .where(F.col("line").startswith("{"))
-            .withColumn("entry", entry)
+            self.spark.createDataFrame(lines, "string")
+            .where(F.col("value").startswith("{"))
+            .select(batch_id.alias("batch_id"), entry.alias("entry"))
             .groupBy(_name_in_folder("entry.path").alias("file_name"))
             .agg(
                 F.min("batch_id").alias("batch_id"),
@@ -109,52 +143,84 @@ class LandingFolder:
         )
 
     def lines_of(self, commits: DataFrame) -> DataFrame:
-        """The lines of the files that the given commits name. No other file is opened.
+        """The lines of the files that the given commits name, which must all be there.
 
-        The log goes on listing files that have been cleaned up; they are skipped with a warning.
-        """
-        folder = Folder(self.spark, self.path)
-        names = [name for (name,) in commits.select("file_name").toLocalIterator()]
-        paths = [f"{self.path}/{name}" for name in names if folder.has(name)]
-        if len(paths) < len(names):
-            log.warning("%d committed files are gone from %s", len(names) - len(paths), self.path)
-        return self._numbered(paths)
-
-    def _numbered(self, paths: list[str]) -> DataFrame:
-        """Number the lines of text files without shuffling them or reading a file in one task.
-
-        A task reads a split of a file in order, so the ids it hands out are consecutive. The
-        lines are stored with these ids, and one row per split turns them into line numbers.
+        Spark's own listing leaves out the files written before them, so these are not opened.
         """
-        if not paths:
-            return self.spark.createDataFrame([], ddl(LINE_COLUMNS))
-        # Spark warns about, and skips, committed files that have since been cleaned up.
-        files = self.spark.read.option("ignoreMissingFiles", "true").text(paths)
-        lines = materialize(
-            files.select(
-                F.col("_metadata.file_path").alias("path", metadata={}),
-                F.col("_metadata.file_block_start").alias("split_start", metadata={}),
-                F.monotonically_increasing_id().alias("line_id"),
-                F.make_valid_utf8("value").alias("line_text"),
+        self.check_present(commits)
+        (since,) = commits.agg(F.unix_seconds(F.min("modified_at"))).first()
+        is_recent = F.unix_seconds("_metadata.file_modification_time") >= F.lit(since)
+        return _only_files(self._lines(is_recent), commits)
+
+    def check_present(self, commits: DataFrame) -> None:
+        """Raise :class:`LostFilesError` if one of these files is gone or not as it was written."""
+        lost = commits
+        if self._has_data_files():
+            found = self.spark.read.format("binaryFile").load(f"{self.path}/{DATA_FILES}")
+            is_intact = (
+                (F.col("file_name") == _name_in_folder("path"))
+                & (F.col("length") >= F.col("size_bytes"))
+                & (F.unix_seconds("modificationTime") >= F.unix_seconds("modified_at"))
             )
+            lost = commits.join(found, is_intact, "left_anti")
+        count, first = lost.where("size_bytes > 0").agg(F.count("*"), F.min("file_name")).first()
+        message = f"{count} committed files are gone from {self.path} or cut short, first {first}"
+        if count and not self.skip_lost:
+            raise LostFilesError(message)
+        if count:
+            log.warning("%s", message)
+
+    def _has_data_files(self) -> bool:
+        return Folder(self.spark, self.path).has_match(DATA_FILES)
+
+    def _lines(self, is_wanted: Column) -> DataFrame:
+        """A task reads a split of a file in order, so the ids that it hands out are consecutive."""
+        if not self._has_data_files():
+            return self.spark.createDataFrame([], ddl(LINE_COLUMNS))
+        place = F.struct(
+            F.col("_metadata.file_block_start").alias("split_start", metadata={}),
+            F.monotonically_increasing_id().alias("line_id"),
         )
-        split = ["path", "split_start"]
-        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
-        shifts = (
-            lines.groupBy(*split)
-            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        return (
+            self.spark.read.text(f"{self.path}/{DATA_FILES}")
+            .where(is_wanted)
             .select(
-                *split,
-                _name_in_folder("path").alias("file_name"),
-                (lines_so_far - F.col("last_id")).alias("shift"),
+                _name_in_folder("_metadata.file_path").alias("file_name"),
+                place.alias("line_no"),
+                F.make_valid_utf8("value").alias("line_text"),
             )
         )
-        return lookup(lines, materialize(shifts), split, ["line_id"], "inner").select(
-            "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
-        )
+
+
+def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give some of the lines their true ``line_no``, by counting all the lines of each split.
+
+    Both must come from the same cached or stored rows. Lines that have their numbers keep them.
+    """
+    if not isinstance(lines.schema["line_no"].dataType, StructType):
+        return some
+    split_start, line_id = F.col("line_no.split_start"), F.col("line_no.line_id")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = materialize(
+        lines.groupBy("file_name", split_start.alias("split_start"))
+        .agg(F.count("*").alias("lines"), F.max(line_id).alias("last_id"))
+        .select("file_name", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
+    )
+    placed = some.withColumn("split_start", split_start)
+    return (
+        lookup(placed, shifts, ["file_name", "split_start"], ["line_no"], "inner")
+        .withColumn("line_no", line_id + F.col("shift"))
+        .select(*some.columns)
+    )
+
+
+def _only_files(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    return lookup(lines, commits.select("file_name"), ["file_name"], ["line_no"], "left_semi")
 
 
 def _name_in_folder(uri: str) -> Column:
     """A file's name, with its sub-folder if a glob took that folder for a data file."""
-    name = F.regexp_extract(uri, r"/((?:part-[^/]*\.json/.*)|[^/]*)$", 1)
+    with_parent = F.substring_index(uri, "/", -2)
+    is_nested = with_parent.startswith("part-") & with_parent.contains(".json/")
+    name = F.when(is_nested, with_parent).otherwise(F.substring_index(uri, "/", -1))
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,7 @@
 """Topics that jobs subscribe and publish to, and a folder that can serve as one."""
 
+import json
+import re
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,15 +9,20 @@ from pyspark.sql import functions as F
 
 from waybill.model import PARTITION_KEY, RECORD_COLUMNS, ddl
 from waybill.operators.groups import lookup
-from waybill.settings import require, require_choice
+from waybill.settings import SettingsError, require
 from waybill.sources.files import Folder
 from waybill.sources.table import VersionedTable
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# Where a reader without a checkpoint begins: at one end of every partition, or at the positions
-# in a DataFrame of topic, partition_id and next_offset, unlisted partitions being read whole.
+# The same two ends among the offsets of single partitions.
+EARLIEST_OFFSET = -2
+LATEST_OFFSET = -1
+
+# Where a reader without a checkpoint begins: at one end of every partition; at the offsets in JSON
+# such as {"scans": {"0": 23, "1": -2}}, which must name every partition; or at the positions in a
+# DataFrame of topic, partition_id and next_offset, unlisted partitions being read whole.
 Start = str | DataFrame
 
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -24,6 +31,8 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 class Topic(Protocol):
     """What the ingest and publish jobs need from a broker."""
 
+    transport: str
+
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
 
@@ -34,10 +43,30 @@ class Topic(Protocol):
         """Send the binary ``key`` and ``value`` of every row; return when all are stored."""
 
 
-def check_start(start: Start) -> None:
-    """Raise unless this is a starting position that topics understand."""
-    if not isinstance(start, DataFrame):
-        require_choice("starting position", start, (EARLIEST, LATEST))
+def topic_names(setting: str | None) -> list[str]:
+    """The distinct names in a comma-separated list, without the spaces around them."""
+    names = sorted({name.strip(" ") for name in (setting or "").split(",")} - {""})
+    if not names:
+        raise SettingsError("The list of topics is empty")
+    return names
+
+
+def explicit_offsets(start: Start) -> dict[str, dict[str, int]] | None:
+    """The offsets by topic and partition if the position spells them out. Raise if malformed."""
+    if isinstance(start, DataFrame) or start in (EARLIEST, LATEST):
+        return None
+    try:
+        offsets = json.loads(start)
+        entries = [entry for partitions in offsets.values() for entry in partitions.items()]
+    except (TypeError, ValueError, AttributeError):
+        raise SettingsError(
+            f"The starting position must be {EARLIEST}, {LATEST} or offsets in JSON, not {start!r}"
+        ) from None
+    for partition, offset in entries:
+        is_offset = type(offset) is int and EARLIEST_OFFSET <= offset < 1 << 63
+        if not (is_offset and re.fullmatch(r"0|[1-9][0-9]{0,17}", partition)):
+            raise SettingsError(f"Not a partition and its starting offset: {partition}: {offset!r}")
+    return offsets
 
 
 def end_positions(records: DataFrame) -> DataFrame:
@@ -72,24 +101,36 @@ def with_pending_flag(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """Broker records kept as Parquet files, for replays, backfills and runs without a broker."""
+    """Broker records kept as Parquet files, for replays, backfills and runs without a broker.
+
+    ``topics`` is a comma-separated list that narrows reading to the records of those topics.
+    """
+
+    transport = "folder"
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        topics: str | None = None,
+        max_files_per_batch: int | None = None,
+    ):
         require(topic_folder=path)
         self.spark = spark
         self.path = path
+        self.topics = None if topics is None else topic_names(topics)
         self.max_files_per_batch = max_files_per_batch
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
-        return self.spark.read.schema(ddl(RECORD_COLUMNS)).parquet(self.path)
+        return self._subscribed(self.spark.read.schema(ddl(RECORD_COLUMNS)).parquet(self.path))
 
     def stream(self) -> DataFrame:
         """All records, present and future, as a stream."""
         reader = self.spark.readStream.schema(ddl(RECORD_COLUMNS))
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
+        return self._subscribed(reader.parquet(self.path))
 
     def subscribe(self, start: Start, checkpoint: str) -> DataFrame:
         """A stream of the records from the starting position on.
@@ -97,13 +138,15 @@ class FolderTopic:
         The position is turned into offsets once and kept in the checkpoint, so a restart goes on
         as the first run began, whatever it is told.
         """
-        check_start(start)
+        offsets = explicit_offsets(start)
         positions = VersionedTable(self.spark, f"{checkpoint}/starting_offsets")
         is_new = not positions.exists() and not Folder(self.spark, checkpoint).has("metadata")
         if is_new and isinstance(start, DataFrame):
             positions.replace(start.select(*PARTITION_KEY, "next_offset"))
         elif is_new and start == LATEST:
             positions.replace(end_positions(self.read()))
+        elif is_new and offsets is not None:
+            positions.replace(self._positions(offsets))
         if not positions.exists():
             return self.stream()
         return with_pending_flag(self.stream(), positions.read()).where("pending").drop("pending")
@@ -131,3 +174,17 @@ class FolderTopic:
                 F.col("value").alias("message_value"),
             )
         )
+
+    def _subscribed(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("topic").isin(self.topics)) if self.topics else records
+
+    def _positions(self, offsets: dict[str, dict[str, int]]) -> DataFrame:
+        by_topic = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")
+        offset = by_topic[F.col("topic")][F.col("partition_id").cast("string")]
+        ends = end_positions(self.read())
+        if omitted := ends.where(offset.isNull()).orderBy(*PARTITION_KEY).first():
+            raise SettingsError(
+                f"The starting offsets omit partition {omitted.partition_id} of {omitted.topic}"
+            )
+        start = F.when(offset == LATEST_OFFSET, F.col("next_offset")).when(offset >= 0, offset)
+        return ends.withColumn("next_offset", start)
