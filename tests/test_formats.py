@@ -2,14 +2,19 @@
 
 import random
 
-from tests.support import at, record, records_frame, rows_of
+from tests.support import at, event, events_frame, payload, record, records_frame, rows_of
 from waybill.functions.framing import FRAMED_FIELDS
+from waybill.jobs.dead_letters import recover, recover_dead_letters
+from waybill.model import BUSINESS_FIELDS, RECORD_KEY
 from waybill.plans.payloads import (
     decode_payloads_by_schema,
     decoded_payloads,
     extraction_error_rates,
     extraction_errors,
 )
+from waybill.sources import dataset
+from waybill.sources.record_tables import import_events, record_table
+from waybill.streaming.events import with_route
 
 HEADER = b"\x00\x00\x00\x01\x02"
 MESSAGE = ("TRAB1", "Remis à 📦", "QUICKBOAT", ["Crème jar", "Desk"], "lon", "Held")
@@ -83,6 +88,55 @@ def test_delimited_shipments(spark):
     ]
 
 
+def test_torn_and_run_together_delimited_shipments_are_incomplete_and_not_scored(spark):
+    cases = {
+        "TRAB1|Left hub|DHL|Red lamp|LON|Shipped": (True, "LON", "Shipped"),
+        "TRAB1|Left hub|DHL|Red lamp|Oak desk|Blue ch": (False, None, None),
+        "TRAB1|Left hub|DHL|Red lamp|LON|Deliv": (False, "LON", None),
+        "DHL\tTRAB1\tRed lamp\tLON\t": (False, "LON", None),
+        "TRAB1|Left hub|EXPRESS_POSTCrate|ZUQ|En Route": (False, "ZUQ", "En Route"),
+        "TRAB1|Left hub|dhlCrate|Oak desk|ZUQ|En Route": (False, "ZUQ", "En Route"),
+        "TRAB1|Left hub|DHL|ZUQ|En Route": (False, "ZUQ", "En Route"),
+    }
+    found = decode(spark, cases, "complete", "destination_code", "shipment_status")
+    assert found == list(cases.values())
+    assert set(rows_of(extraction_errors(as_records(spark, cases)), "records")) == {(1,)}
+
+
+def test_dead_letters_that_decode_are_loaded_as_they_were_sent(spark, tmp_path):
+    values = {
+        framed(*MESSAGE): "recovered",
+        framed("TRAB2", "", "dhl", [], "NY", "Shipped"): "recovered",
+        framed("trab3", *MESSAGE[1:]): "unidentified",
+        framed(*MESSAGE)[:-1]: "damaged",
+        b'{"event_id": 4}': "foreign",
+        b"": "foreign",
+    }
+    routed = with_route(as_records(spark, [*values, payload(), None]))
+    old = events_frame(spark, [event(n, carrier="old") for n in (1, 2)])
+    target = import_events(old, f"{tmp_path}/events")
+    for _ in range(2):
+        judged = recover(routed.union(routed), target, f"{tmp_path}/remaining")
+    assert rows_of(judged, "kafka_offset", "outcome") == list(enumerate(values.values()))
+    assert rows_of(target.read(), "kafka_offset", *BUSINESS_FIELDS) == [
+        (0, "TRAB1", "Remis à 📦", "QUICKBOAT", "Crème jar Desk", "lon", "Held"),
+        (1, "TRAB2", None, "dhl", None, "NY", "Shipped"),
+        (2, None, None, "old", None, None, None),
+    ]
+    remaining = record_table(spark, f"{tmp_path}/remaining").read()
+    assert rows_of(remaining, "message_value", "outcome") == sorted([*values.items()][2:])
+
+
+def test_every_unusable_record_gets_one_outcome(spark, sample_dir):
+    letters = recover_dead_letters(spark, sample_dir).toArrow()
+    routed = with_route(dataset.records(spark, sample_dir).distinct())
+    replayed = routed.where("route IN ('incomplete', 'unparsed')")
+    assert rows_of(letters, *RECORD_KEY, "route") == rows_of(replayed, *RECORD_KEY, "route")
+    named = {(why, name is not None) for why, name in rows_of(letters, "outcome", "tracking_id")}
+    assert {why for why, has_id in named if has_id} == {"recovered"}
+    assert ("recovered", False) not in named
+
+
 def test_probes_and_device_messages(spark):
     cases = {
         "heartbeat unit=2 battery=49 queue=1": ("heartbeat", {"unit": 2, "battery": 49, "jobs": 1}),

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import first_label, with_computed
-from waybill.functions.framing import FRAMED_FIELDS, decode_frame
+from waybill.functions.framing import FRAMED_FIELDS, frame_field, frame_layout
 from waybill.functions.json_objects import with_json_fields
 from waybill.functions.text import decode_utf8, matches_whole
-from waybill.model import PROBE_COLUMNS
+from waybill.model import CARRIERS, PROBE_COLUMNS, STATUSES
 
 DEVICE_COLUMNS = {
     "unit": "bigint",
@@ -38,8 +38,16 @@ DELIMITED_FORMATS = {
     "tab_delimited": (r"\t", ("carrier", "tracking_id")),
 }
 
+SHIPMENT_FORMATS = ("framed", *DELIMITED_FORMATS)
+
 _PADDING = " \r\n"
 
+# Delimited text has no lengths to check, so damage shows only in the shape of its fields: a code
+# in one case, a status that is not just the start of a known one, a carrier without an item on it.
+_CODE = "[A-Z0-9]{2,5}|[a-z]{2,3}"
+_TORN_STATUSES = sorted({status[:size] for status in STATUSES for size in range(len(status))})
+_RUN_TOGETHER = rf"^(?i:{'|'.join(CARRIERS)})\p{{Lu}}\p{{Ll}}|\p{{Lu}}{{3}}\p{{Ll}}"
+
 
 def with_decoded_payload(records: DataFrame, payload: str = "message_value") -> DataFrame:
     """Add the ``format`` of a binary payload, whether it is ``complete``, and its typed fields.
@@ -54,10 +62,21 @@ def with_decoded_payload(records: DataFrame, payload: str = "message_value") ->
     rows = with_computed(rows, {"format": _format_of(text)})
     rows = with_computed(rows, {"_parts": _parts(text)})
     rows = with_json_fields(rows, F.when(kind == "probe", text), PROBE_COLUMNS)
-    rows = with_computed(rows, {"frame": decode_frame(F.when(kind == "framed", F.col(payload)))})
+    rows = with_computed(rows, {"frame": frame_layout(F.when(kind == "framed", F.col(payload)))})
+    fields = (
+        F.coalesce(frame_field(F.col(payload), F.col("frame"), name), _delimited(name)).alias(name)
+        for name in FRAMED_FIELDS
+    )
+    rows = rows.select("*", *fields)
+    is_whole = (
+        F.col("shipment_status").isNotNull()
+        & (F.size("items") > 0)
+        & ~F.col("carrier").rlike(_RUN_TOGETHER)
+    )
 
     complete = (
         F.when(kind == "framed", F.col("frame.complete"))
+        .when(kind.isin(*DELIMITED_FORMATS), is_whole)
         .when(kind == "probe", F.col("well_formed"))
         .otherwise(~kind.isin("empty", "unknown"))
     )
@@ -66,7 +85,7 @@ def with_decoded_payload(records: DataFrame, payload: str = "message_value") ->
         "format",
         complete.alias("complete"),
         "frame.schema_id",
-        *(F.coalesce(F.col("frame")[name], _delimited(name)).alias(name) for name in FRAMED_FIELDS),
+        *FRAMED_FIELDS,
         F.when(F.col("well_formed"), F.struct(*PROBE_COLUMNS)).alias("probe"),
         _device(text).alias("device"),
     )
@@ -97,15 +116,19 @@ def _parts(text: Column) -> Column:
 
 
 def _delimited(field: str) -> Column:
+    """A field of delimited text. Without a code in its place, the items have no known end."""
     parts = F.col("_parts")
-    trailing = {"destination_code": -2, "shipment_status": -1}
-    if field in trailing:
-        return F.try_element_at(parts, F.lit(trailing[field]))
+    code, status = (F.try_element_at(parts, F.lit(place)) for place in (-2, -1))
+    has_code = matches_whole(code, _CODE)
+    if field == "destination_code":
+        return F.when(has_code, code)
+    if field == "shipment_status":
+        return F.when(has_code & ~status.isin(_TORN_STATUSES), status)
     choices = {}
     for name, (_, leading) in DELIMITED_FORMATS.items():
         if field == "items":
-            count = F.size(parts) - len(leading) - len(trailing)
-            choices[name] = F.slice(parts, len(leading) + 1, count)
+            count = F.size(parts) - len(leading) - 2
+            choices[name] = F.when(has_code, F.slice(parts, len(leading) + 1, count))
         elif field in leading:
             choices[name] = F.get(parts, leading.index(field))
     return _by_format(choices)

@@ -8,81 +8,142 @@ block's size. Lengths and counts are zig-zag integers of seven bits per byte.
 
 Unlike ``from_avro`` this needs no extra package and keeps the leading fields of a torn message.
 Each position depends on the bytes before it, which column expressions can only follow in a slow
-interpreted fold, so these payloads pass through Python, in Arrow batches.
+interpreted fold. So NumPy finds where the fields lie, for all messages of an Arrow batch side by
+side, and column expressions cut them out.
 """
 
 import sys
-from contextlib import suppress
-from io import BytesIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-FRAMED_FIELDS = {
-    "tracking_id": pa.string(),
-    "event_message": pa.string(),
-    "carrier": pa.string(),
-    "items": pa.list_(pa.string()),
-    "destination_code": pa.string(),
-    "shipment_status": pa.string(),
-}
-_FRAME = pa.struct({"schema_id": pa.int64(), **FRAMED_FIELDS, "complete": pa.bool_()})
+from waybill.functions.text import decode_utf8
+
+FRAMED_FIELDS = (
+    "tracking_id",
+    "event_message",
+    "carrier",
+    "items",
+    "destination_code",
+    "shipment_status",
+)
+
+_HEADER_BYTES = 5
+_IS_CONTENT = ~np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_SPAN = pa.struct({"start": pa.int32(), "size": pa.int32()})
+_LAYOUT = pa.struct(
+    {
+        "schema_id": pa.int64(),
+        **{name: pa.list_(_SPAN) if name == "items" else _SPAN for name in FRAMED_FIELDS},
+        "complete": pa.bool_(),
+    }
+)
 
 # The decoder travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_frame(payload: Column) -> Column:
-    """A struct of the schema id, the six fields, and whether nothing but padding follows them.
+def frame_layout(payload: Column) -> Column:
+    """A struct of the schema id, where each field lies, and whether only padding follows them.
 
     From the first field that is cut short or impossible, that field and all later ones are null.
     """
-
-    @F.arrow_udf(from_arrow_type(_FRAME))
-    def decode_frames(payloads: pa.Array) -> pa.Array:
-        return pa.array([_frame(data) if data else None for data in payloads.to_pylist()], _FRAME)
-
-    return decode_frames(payload)
-
-
-def _frame(data: bytes) -> dict[str, object]:
-    stream, frame = BytesIO(data), {"complete": False}
-    with suppress(ValueError):
-        frame["schema_id"] = int.from_bytes(_exactly(stream, 5)[1:])
-        for name in FRAMED_FIELDS:
-            frame[name] = _strings(stream) if name == "items" else _string(stream)
-        frame["complete"] = not stream.read().strip()
-    return frame
-
-
-def _exactly(stream: BytesIO, size: int) -> bytes:
-    data = stream.read(size)
-    if len(data) != size:
-        raise ValueError("The message does not hold that many bytes")
-    return data
-
-
-def _integer(stream: BytesIO) -> int:
-    bits = 0
-    for shift in range(0, 63, 7):
-        (byte,) = _exactly(stream, 1)
-        bits |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            return (bits >> 1) ^ -(bits & 1)
-    raise ValueError("The integer does not end")
-
-
-def _string(stream: BytesIO) -> str:
-    return _exactly(stream, _integer(stream)).decode(errors="replace")
-
-
-def _strings(stream: BytesIO) -> list[str]:
-    values = []
-    while count := _integer(stream):
-        if count < 0:
-            _integer(stream)
-        values.extend(_string(stream) for _ in range(abs(count)))
-    return values
+    return F.arrow_udf(_layouts, from_arrow_type(_LAYOUT))(payload)
+
+
+def frame_field(payload: Column, layout: Column, name: str) -> Column:
+    """One of the ``FRAMED_FIELDS`` as text, or for ``items`` as an array of texts."""
+
+    def text(span: Column) -> Column:
+        return decode_utf8(F.substring(payload, span["start"], span["size"]))
+
+    return F.transform(layout[name], text) if name == "items" else text(layout[name])
+
+
+def _layouts(payloads: pa.Array) -> pa.Array:
+    cursors, everyone = _Cursors(payloads), np.arange(len(payloads))
+    columns = [cursors.schema_ids()]
+    for name in FRAMED_FIELDS:
+        if name == "items":
+            columns.append(cursors.arrays())
+        else:
+            spans = cursors.strings(everyone)
+            columns.append(_spans(*spans, mask=pa.array(~cursors.is_sound)))
+    return pa.StructArray.from_arrays([*columns, cursors.at_padding()], fields=list(_LAYOUT))
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
+    columns = [starts.astype(np.int32), sizes.astype(np.int32)]
+    return pa.StructArray.from_arrays(columns, fields=list(_SPAN), mask=mask)
+
+
+class _Cursors:
+    """One place in each message. A message that cannot give what is read stops being sound."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.fill_null(b"").cast(pa.large_binary())
+        _, offsets, data = payloads.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(payloads) + 1, 8 * payloads.offset)
+        self._data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8))
+        self._starts, self._ends, self._places = bounds[:-1], bounds[1:], bounds[:-1].copy()
+        self.is_sound = np.ones(len(payloads), bool)
+
+    def schema_ids(self) -> pa.Array:
+        """Read the headers."""
+        headers = self._advance(np.arange(len(self._places)), _HEADER_BYTES)
+        ids = self._data[headers[:, None] + np.arange(1, _HEADER_BYTES)].view(">u4")
+        return pa.array(ids.ravel().astype(np.int64), mask=~self.is_sound)
+
+    def strings(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pass over one string in each of the rows; return its start, from 1, and its size."""
+        sizes = self._integers(rows)
+        return self._advance(rows, sizes) - self._starts[rows] + 1, sizes
+
+    def arrays(self) -> pa.Array:
+        """Read an array in every message: all first strings, then all second ones, and so on."""
+        rows = np.arange(len(self._places))
+        in_block = np.zeros_like(rows)
+        found = [np.zeros((3, 0), np.int64)]
+        while len(rows):
+            opening = rows[in_block[rows] == 0]
+            counts = self._integers(opening)
+            self._integers(opening[counts < 0])
+            in_block[opening] = np.abs(counts)
+            rows = rows[self.is_sound[rows] & (in_block[rows] > 0)]
+            found.append([rows, *self.strings(rows)])
+            in_block[rows] -= 1
+
+        items = np.hstack(found)
+        items = items[:, self.is_sound[items[0]]]
+        owners, starts, sizes = items[:, np.argsort(items[0], kind="stable")]
+        offsets = np.searchsorted(owners, np.arange(len(in_block) + 1)).astype(np.int32)
+        is_torn = pa.array(~self.is_sound)
+        return pa.ListArray.from_arrays(offsets, _spans(starts, sizes), mask=is_torn)
+
+    def at_padding(self) -> pa.Array:
+        """Whether a message is sound and has nothing but white space left."""
+        rests = np.column_stack([self._places, self._ends]).ravel()
+        has_more = np.logical_or.reduceat(_IS_CONTENT[self._data], rests)[::2]
+        return pa.array(self.is_sound & ((self._places == self._ends) | ~has_more))
+
+    def _integers(self, rows: np.ndarray) -> np.ndarray:
+        bits, going = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for shift in range(0, 63, 7):
+            byte = self._data[self._advance(rows[going], 1)].astype(np.int64)
+            bits[going] |= (byte & 0x7F) << shift
+            going = going[byte >= 0x80]
+            if not len(going):
+                break
+        self.is_sound[rows[going]] = False
+        return (bits >> 1) ^ -(bits & 1)
+
+    def _advance(self, rows: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """Move on where that many bytes are left, and return the places before."""
+        places = self._places[rows]
+        self.is_sound[rows] &= (sizes >= 0) & (sizes <= self._ends[rows] - places)
+        self._places[rows] += sizes * self.is_sound[rows]
+        return places
