@@ -4,14 +4,16 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 from statistics import mean, median
+from string import ascii_lowercase
 
 import pytest
 
 from tests.support import at, column_of, event, events_frame, rows_of, run_sql
 from waybill.expected import expected_sql
 from waybill.functions.times import DAY, HOUR
-from waybill.learning import dispatch, forecast, payload_families, status
+from waybill.learning import dispatch, forecast, linear, payload_families, status
 from waybill.model import STATUSES
 from waybill.sources import dataset
 
@@ -82,6 +84,35 @@ def test_dispatch_models_answer_with_little_or_no_history(spark, awkward_dir, da
     assert hours and all(0 <= estimate < math.inf for estimate in hours)
 
 
+def test_the_rarest_of_very_many_tokens_still_moves_every_model(spark):
+    common = [([f"word{n}" for n in range(k, 70_000, 20)], k % 2 == 0) for k in range(20)] * 3
+    training = spark.createDataFrame([*common, (["rare"], True)], "tokens array<string>, y boolean")
+    rows = spark.createDataFrame([([],), (["rare"],)], "tokens array<string>")
+    for scored, column in (
+        (linear.with_probability(training.selectExpr("*", "y label"), rows, 0.5), "probability"),
+        (linear.with_estimate(training.selectExpr("*", "double(y) label"), rows, 0.5), "estimate"),
+    ):
+        (_, plain), (_, rare) = rows_of(scored, "tokens", column)
+        assert rare > plain
+    named = training.selectExpr("*", "string(y) label")
+    guess = linear.with_likeliest(named, rows.where("size(tokens) = 1"), ["false", "true"]).first()
+    assert guess.likeliest == "true" and guess.probability > 0.55
+
+
+def test_any_number_of_words_can_be_telling(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:18], repeat=3)]
+    rows = [event(n, raw_message=" ".join(words)) for n in range(5)]
+    assert column_of(payload_families.telling_words(events_frame(spark, rows)), "word") == words
+
+
+def test_the_forecast_learns_from_months_of_history(spark):
+    hours = [24 * day + (9 if day >= -35 else 15) for day in range(-140, 0)]
+    week = forecast.forecast_week(events_frame(spark, [event(0, n) for n in hours]), at(0))
+    by_hour = dict(rows_of(week, "hour_start", "forecast"))
+    assert by_hour[at(9)] + by_hour[at(15)] == pytest.approx(1)
+    assert 35 / 140 < by_hour[at(9)] < by_hour[at(15)]
+
+
 def test_the_forecast_of_a_busy_topic_beats_a_flat_one(spark, sample_dir):
     start = forecast.FORECAST_FROM
     sent = rows_of(dataset.events(spark, sample_dir), "topic", "kafka_timestamp")

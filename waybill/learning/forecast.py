@@ -8,61 +8,74 @@ from pyspark.sql import functions as F
 from waybill.functions.times import HOUR, period_number, period_start
 from waybill.plans.volume import hourly_counts
 from waybill.sources import dataset
+from waybill.workspace import materialize
 
 FORECAST_FROM = datetime(2025, 3, 10, tzinfo=UTC)
 
 HOURS_PER_DAY = 24
-HOURS_PER_WEEK = 168
+DAYS_PER_WEEK = 7
 
+# A weighted median needs whole numbers as weights.
+_FULL_WEIGHT = 1e15
 
-def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 4) -> DataFrame:
+
+def forecast_week(events: DataFrame, start: datetime, half_life_days: float = 56) -> DataFrame:
     """The forecast and the actual count for each of the 168 hours from ``start``.
 
     A forecast is the usual volume of that weekday times that hour's usual share of a day. Usual
-    volume is a median over the recent weeks, so one outage or burst does not repeat itself in the
-    forecast. Days before a topic's first record do not count as quiet days.
+    volume is a median, so one outage or burst does not repeat itself in the forecast. All of the
+    history counts, a day's weight halving with every ``half_life_days`` of its age, which also
+    silences the stray days that wrong clocks put far into the past.
     """
-    hour, origin = F.col("hour"), period_number(F.lit(start), HOUR)
-    counts = hourly_counts(events, "kafka_timestamp")
-    first_midnight = F.min(hour - F.pmod(hour - origin, F.lit(HOURS_PER_DAY)))
-    spans = (
-        counts.where(hour < origin)
-        .groupBy("topic")
-        .agg(F.greatest(first_midnight, origin - history_weeks * HOURS_PER_WEEK).alias("first"))
-        .withColumn("last", origin + HOURS_PER_WEEK - 1)
-    )
-    # From here on a topic has one row per hour of a few weeks, whatever its volume.
-    hours = _fill_hours(counts, spans).withColumns(
-        {
-            "day": F.floor((hour - origin) / HOURS_PER_DAY),
-            "past": F.when(hour < origin, F.col("events")),
-        }
-    )
+    origin = period_number(F.lit(start), HOUR)
+    counts = hourly_counts(events, "kafka_timestamp").withColumn("hour", F.col("hour") - origin)
+    day, hour = F.col("day"), F.col("hour")
+    weight = F.when(day < 0, F.pow(F.lit(2), day / half_life_days))
+    # From here on a topic has at most one row per hour of the calendar, whatever its volume.
+    hours = _fill_hours(materialize(counts))
+
     whole_topic = Window.partitionBy("topic")
     same_day = Window.partitionBy("topic", "day")
-    same_weekday = Window.partitionBy("topic", F.pmod("day", F.lit(7)))
+    same_weekday = Window.partitionBy("topic", F.pmod(day, F.lit(DAYS_PER_WEEK)))
     same_hour = Window.partitionBy("topic", F.pmod(hour, F.lit(HOURS_PER_DAY)))
 
-    day_volume = F.coalesce(*(F.median("day_total").over(w) for w in (same_weekday, whole_topic)))
-    hour_share = F.try_divide(F.sum("past").over(same_hour), F.col("topic_total"))
+    median = F.percentile("day_total", 0.5, (weight * _FULL_WEIGHT).cast("long"))
+    day_volume = F.coalesce(median.over(same_weekday), median.over(whole_topic))
+    weighted_events = F.sum(weight * F.col("events"))
+    hour_share = F.try_divide(weighted_events.over(same_hour), F.col("topic_total"))
     return (
-        hours.withColumn("topic_total", F.sum("past").over(whole_topic))
-        .withColumn("day_total", F.sum("past").over(same_day))
-        .withColumn("forecast", F.coalesce(day_volume * hour_share, F.lit(0.0)))
-        .where(hour >= origin)
+        hours.withColumn("topic_total", weighted_events.over(whole_topic))
+        .withColumn("day_total", F.sum("events").over(same_day))
+        .withColumn("forecast", F.coalesce(F.round(day_volume * hour_share, 6), F.lit(0.0)))
+        .where(day >= 0)
         .select(
             "topic",
-            period_start(hour, HOUR).alias("hour_start"),
+            period_start(hour + origin, HOUR).alias("hour_start"),
             F.col("events").alias("actual"),
             "forecast",
         )
     )
 
 
-def _fill_hours(counts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Hourly counts for every hour from each topic's ``first`` to its ``last``, 0 if empty."""
-    hours = spans.select("topic", F.explode(F.sequence("first", "last")).alias("hour"))
-    return hours.join(counts, ["topic", "hour"], "left").fillna({"events": 0})
+def _fill_hours(counts: DataFrame) -> DataFrame:
+    """Counts, 0 if empty, for every hour of the coming week and of the days a topic was in use.
+
+    A topic is in use for a week after each day with a record, and during the week before hour 0
+    if it existed by then. A longer pause says nothing about its usual volume.
+    """
+    day = F.col("day")
+    active = counts.select("topic", F.floor(F.col("hour") / HOURS_PER_DAY).alias("day"))
+    following = F.sequence(day, day + DAYS_PER_WEEK - 1)
+    around_start = F.sequence(F.greatest(day, F.lit(-DAYS_PER_WEEK)), F.lit(DAYS_PER_WEEK - 1))
+    hours_of_day = F.sequence(day * HOURS_PER_DAY, (day + 1) * HOURS_PER_DAY - 1)
+    return (
+        active.where(day < 0)
+        .select("topic", F.explode(F.concat(following, around_start)).alias("day"))
+        .distinct()
+        .withColumn("hour", F.explode(hours_of_day))
+        .join(counts, ["topic", "hour"], "left")
+        .fillna({"events": 0})
+    )
 
 
 def forecast_topic_volume(

@@ -1,9 +1,8 @@
 """Linear models over tokens such as ``carrier=DHL``.
 
-Training rows have ``tokens`` and a ``label``; rows to be scored have ``tokens``. A model weighs
-the commonest tokens of its training rows, so it has the same size at any data volume, and unseen
-values simply carry no weight. All three models are fitted from sums that take one or a few passes
-over the rows, where a gradient method would take dozens.
+Training rows have ``tokens`` and a ``label``; rows to be scored have ``tokens``. Every token,
+however rare, is hashed to one of a fixed number of weights. A model thus has the same size at any
+data volume, needs no vocabulary, and gives next to no weight to values that it has never seen.
 
 ``prior_spread`` is how far a single token is expected to move the answer. It sets a penalty that
 keeps rare tokens harmless on a short history and fades as the history grows.
@@ -12,19 +11,20 @@ keeps rare tokens harmless on a short history and fades as the history grows.
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import ColumnOrName, as_column
 from waybill.workspace import cached
 
-# A regression solves a system of this size squared; naive Bayes only keeps a count per token.
-REGRESSION_TOKENS = 1_024
-BAYES_TOKENS = 65_536
+WEIGHTS = 1 << 17
+
+# Fitting ends when a pass over the rows improves the loss by less than this share.
+_TOLERANCE = 1e-4
 
 
 def category_tokens(**values: ColumnOrName) -> Column:
@@ -46,7 +46,7 @@ def with_likeliest(training: DataFrame, rows: DataFrame, classes: Sequence[str])
         guess = {"likeliest": F.lit(classes[0]), "probability": F.lit(1 / len(classes))}
         return rows.withColumns(guess)
     numbered = training.withColumn("label", F.array_position(F.lit(seen), F.col("label")) - 1)
-    scored = _fit_and_score(NaiveBayes(smoothing=0.5), BAYES_TOKENS, numbered, rows)
+    scored = _fit_and_score(NaiveBayes(smoothing=0.01), numbered, rows)
     return scored.select(
         *rows.columns,
         F.get(F.lit(seen), F.col("prediction").cast("int")).alias("likeliest"),
@@ -59,14 +59,13 @@ def with_probability(training: DataFrame, rows: DataFrame, prior_spread: float)
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, size):
         return rows.withColumn("probability", F.lit((positives + 1) / (size + 2)))
-    # This solver weighs the penalty against the labels' total variance, not their number.
-    variance = positives * (size - positives) / size
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1 / (variance * prior_spread**2), tol=0.01
+    regression = LogisticRegression(
+        regParam=1 / (size * prior_spread**2), standardization=False, tol=_TOLERANCE
     )
     numbered = training.withColumn("label", F.col("label").cast("double"))
-    scored = _fit_and_score(regression, REGRESSION_TOKENS, numbered, rows)
-    return scored.select(*rows.columns, F.col("prediction").alias("probability"))
+    scored = _fit_and_score(regression, numbered, rows)
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, probability.alias("probability"))
 
 
 def with_estimate(training: DataFrame, rows: DataFrame, prior_spread: float) -> DataFrame:
@@ -75,17 +74,17 @@ def with_estimate(training: DataFrame, rows: DataFrame, prior_spread: float) ->
     if lowest == highest:
         return rows.withColumn("estimate", F.lit(lowest or 0.0))
     regression = LinearRegression(
-        solver="normal", regParam=1 / (size * prior_spread**2), standardization=False
+        solver="l-bfgs",
+        regParam=1 / (size * prior_spread**2),
+        standardization=False,
+        tol=_TOLERANCE,
     )
-    scored = _fit_and_score(regression, REGRESSION_TOKENS, training, rows)
+    scored = _fit_and_score(regression, training, rows)
     return scored.select(*rows.columns, F.col("prediction").alias("estimate"))
 
 
-def _fit_and_score(
-    estimator: Estimator, vocabulary_size: int, training: DataFrame, rows: DataFrame
-) -> DataFrame:
-    counting = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
-    vocabulary = counting.setVocabSize(vocabulary_size).fit(training)
-    with cached(vocabulary.transform(training).select("features", "label")) as examples:
+def _fit_and_score(estimator: Estimator, training: DataFrame, rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=WEIGHTS, binary=True)
+    with cached(hashing.transform(training).select("features", "label")) as examples:
         model = estimator.fit(examples)
-    return model.transform(vocabulary.transform(rows))
+    return model.transform(hashing.transform(rows))

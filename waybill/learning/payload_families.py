@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import all_present, first_label, with_computed
 from waybill.functions.text import matches_whole, without_nuls
-from waybill.model import CARRIERS, ESSENTIAL_FIELDS, STATUSES, TRACKING_ID_PATTERN
+from waybill.model import CARRIERS, ESSENTIAL_FIELDS, RECORD_KEY, STATUSES, TRACKING_ID_PATTERN
+from waybill.operators.groups import lookup
 from waybill.sources import dataset
 from waybill.workspace import materialize
 
@@ -30,13 +31,9 @@ _MARK = "\x00"
 
 
 def telling_words(
-    events: DataFrame,
-    min_share: float = 0.002,
-    min_events: int = 5,
-    min_lift: float = 20.0,
-    max_words: int = 5_000,
-) -> list[str]:
-    """The model: the commonest words that are ``min_lift`` times likelier in bad payloads.
+    events: DataFrame, min_share: float = 0.002, min_events: int = 5, min_lift: float = 20.0
+) -> DataFrame:
+    """The model: every ``word`` that is ``min_lift`` times likelier in bad payloads.
 
     A word has to occur in ``min_events`` bad payloads and in ``min_share`` of them.
     """
@@ -44,22 +41,22 @@ def telling_words(
     tally = (F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good"))
     bad_events, good_events = events.agg(*tally).first()
 
-    words = F.array_distinct(F.regexp_extract_all("raw_message", F.lit(_WORD), 0))
     bad_share, good_share = F.col("bad") / max(bad_events, 1), F.col("good") / max(good_events, 1)
-    ranked = (
-        events.withColumn("word", F.explode(words))
+    return materialize(
+        events.withColumn("word", _each_word())
         .where((F.length("word") > 1) & ~F.substring("word", -1, 1).between("0", "9"))
         .groupBy("word")
         .agg(*tally)
         .where((F.col("bad") >= min_events) & (bad_share >= min_share))
         .where(bad_share >= min_lift * good_share)
-        .orderBy(F.desc("bad"), "word")
+        .select("word")
     )
-    return [row["word"] for row in ranked.take(max_words)]
 
 
-def with_family(events: DataFrame, words: list[str]) -> DataFrame:
+def with_family(events: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``family_id`` and ``pieces``, the payload as alternating gaps and landmarks."""
+    used = lookup(events.select(*RECORD_KEY, _each_word()), words, ["word"], RECORD_KEY, "inner")
+    own_words = used.groupBy(*RECORD_KEY).agg(F.collect_list("word").alias("telling"))
 
     def marked(token: Column) -> Column:
         slot = first_label(
@@ -70,7 +67,7 @@ def with_family(events: DataFrame, words: list[str]) -> DataFrame:
                 "<status>": token.isin(*STATUSES),
             }
         )
-        landmark = F.coalesce(slot, F.when(token.isin(words), token))
+        landmark = F.coalesce(slot, F.when(F.array_contains("telling", token), token))
         gap = F.regexp_replace(F.regexp_replace(token, "[0-9]+", "<n>"), r"\p{Cc}+", "<control>")
         return F.coalesce(F.concat(F.lit(_MARK), landmark, F.lit(_MARK)), gap)
 
@@ -78,7 +75,13 @@ def with_family(events: DataFrame, words: list[str]) -> DataFrame:
     pieces = F.split(F.array_join(F.transform(tokens, marked), ""), _MARK)
     landmarks = F.filter("pieces", lambda _, index: index % 2 == 1)
     family_id = F.substring(F.sha2(F.array_join(landmarks, _MARK), 256), 1, 16)
-    return with_computed(events, {"pieces": pieces}).withColumn("family_id", family_id)
+    told = events.join(own_words, list(RECORD_KEY), "left")
+    return with_computed(told, {"pieces": pieces}).withColumn("family_id", family_id)
+
+
+def _each_word() -> Column:
+    words = F.regexp_extract_all(without_nuls("raw_message"), F.lit(_WORD), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
 def payload_families(events: DataFrame) -> DataFrame:
