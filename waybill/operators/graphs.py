@@ -74,17 +74,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     ``edges`` has one row per ``origin`` and different ``target``, with a ``cost`` that is not
     negative. This is Bellman-Ford from all origins at once: only the paths that improved in the
-    last iteration are extended, by one edge, so no iteration pairs paths with paths.
+    last iteration are written, and extended by one edge, so no iteration pairs paths with paths.
     """
     edges = materialize(edges.select("origin", "target", "cost"))
     edge_count = edges.count()
     onward = edges.toDF("target", "next_target", "next_cost")
 
     hops = 1
-    paths = edges.withColumn("hops", F.lit(hops))
-    while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
+    found = frontier = edges.withColumn("hops", F.lit(hops))
+    while not frontier.isEmpty():
         hops += 1
-        longer = (
+        offered = (
             lookup(frontier, onward, ["target"], ["origin"], "inner", edge_count)
             .where(F.col("origin") != F.col("next_target"))
             .select(
@@ -93,14 +93,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                 (F.col("cost") + F.col("next_cost")).alias("new_cost"),
             )
         )
-        known, offered = F.min("cost"), F.min("new_cost")
-        improved = known.isNull() | (offered < known)
-        paths = materialize(
-            paths.unionByName(longer, allowMissingColumns=True)
+        frontier = materialize(
+            found.unionByName(offered, allowMissingColumns=True)
             .groupBy("origin", "target")
-            .agg(
-                F.least(known, offered).alias("cost"),
-                F.when(improved, hops).otherwise(F.min("hops")).alias("hops"),
-            )
+            .agg(F.min("cost").alias("known"), F.min("new_cost").alias("cost"))
+            .where(F.col("known").isNull() | (F.col("cost") < F.col("known")))
+            .select("origin", "target", "cost", F.lit(hops).alias("hops"))
         )
-    return paths
+        found = found.union(frontier)
+    # A pair is found again only at a lower cost, so its last finding is its best.
+    best = F.min("cost").alias("cost"), F.max("hops").alias("hops")
+    return found.groupBy("origin", "target").agg(*best)

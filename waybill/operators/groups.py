@@ -40,6 +40,7 @@ def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
+    having: Column | None = None,
     **totals: tuple[Aggregate, ColumnOrName],
 ) -> DataFrame:
     """Give every row aggregates of its whole group, as a window over the keys would.
@@ -47,7 +48,7 @@ def with_group_totals(
     Each total is a pair of ``F.min``, ``F.max`` or ``F.sum`` and its input. Groups are salted by
     ``spread_by``, columns that vary within a group. The only window runs over one subtotal per
     salt, and the totals come back through a join on key and salt, so a hot group occupies as many
-    tasks as there are salts.
+    tasks as there are salts. Groups whose totals fail ``having`` are left out before that join.
     """
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows)))
     salted = rows.withColumn("_salt", salt)
@@ -58,6 +59,8 @@ def with_group_totals(
     per_salt = subtotals.withColumns(
         {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     )
+    if having is not None:
+        per_salt = per_salt.where(having)
     return join_null_safe(salted, per_salt, [*keys, "_salt"], "inner")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.times import DAY, HOUR, MILLISECOND, MINUTE, micros, micros_between, whole
 from waybill.jobs.validate import accepted_records, judge_lines
 from waybill.model import PARTITION_KEY, RECORD_KEY
+from waybill.operators.groups import lookup
 from waybill.operators.ordered import greatest, latest, with_preceding
 from waybill.sources import dataset
 from waybill.sources.topics import committed_positions, with_pending_flag
@@ -106,6 +107,50 @@ def reconcile(**stages: DataFrame) -> DataFrame:
     )
 
 
+def audit_batches(checkpoint_offsets: DataFrame, commits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per batch and partition, hold the offsets that were landed against the range that was read.
+
+    A range runs from the end of the partition's previous batch to its own end. Lines of a batch
+    that the checkpoint does not know all lie outside it.
+    """
+    batch_key = ["batch_id", *PARTITION_KEY]
+    start, end, offset = F.col("start_offset"), F.col("end_offset"), F.col("kafka_offset")
+    before = {"start_offset": latest("end_offset")}
+    planned = materialize(with_preceding(checkpoint_offsets, PARTITION_KEY, ["batch_id"], before))
+
+    batch_ids = commits.select("file_name", "batch_id")
+    committed = lookup(lines, batch_ids, ["file_name"], ["line_no"], "inner")
+    inside = F.when((start.isNull() | (offset >= start)) & (offset < end), F.col("count"))
+    landed = (
+        accepted_records(judge_lines(committed))
+        .groupBy(*batch_key, "kafka_offset")
+        .count()
+        .transform(lambda offsets: lookup(offsets, planned, batch_key, ["kafka_offset"]))
+        .groupBy(*batch_key)
+        .agg(
+            F.count(inside).alias("landed_records"),
+            F.sum(inside - 1).alias("repeated_lines"),
+            F.sum(F.when(inside.isNull(), F.col("count"))).alias("outside_lines"),
+        )
+    )
+    counts = ["landed_records", "repeated_lines", "outside_lines"]
+    missing = F.greatest(end, start) - start - F.col("landed_records")
+    return (
+        planned.join(landed, batch_key, "full")
+        .fillna(0, counts)
+        .select(*batch_key, start, end, "is_committed", *counts, missing.alias("missing_offsets"))
+    )
+
+
+def checkpoint_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each micro-batch landed what it read, to find those that may need a replay."""
+    return audit_batches(
+        dataset.checkpoint_offsets(spark, data_dir),
+        dataset.landing_commits(spark, data_dir),
+        dataset.landing_lines(spark, data_dir),
+    )
+
+
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the unread backlog of every partition, to tell whether ingestion keeps up."""
     return consumer_lag(

@@ -17,7 +17,7 @@ from waybill.model import (
 from waybill.operators.groups import top_per_group, with_group_totals
 from waybill.sources import dataset
 from waybill.sources.table import publish_table
-from waybill.workspace import new_folder
+from waybill.workspace import materialize, new_folder
 
 COVERAGE_COLUMNS = {
     "with_tracking_id": "tracking_id",
@@ -130,20 +130,21 @@ def outcome_sample(events: DataFrame, size: int = 25) -> DataFrame:
 def sender_retries(events: DataFrame) -> DataFrame:
     """The events that repeat an earlier one's topic, send time and text under another offset.
 
-    Texts are compared by their SHA-256 digests, so that only narrow rows are shuffled.
+    Texts are compared by their SHA-256 digests, so that they are read once and never shuffled.
     """
     place = F.struct("partition_id", "kafka_offset")
     messages = events.where(F.col("kafka_timestamp").isNotNull()).select(
         *RECORD_KEY, "kafka_timestamp", digest("raw_message").alias("digest")
     )
     counted = with_group_totals(
-        messages,
+        materialize(messages),
         ["topic", "kafka_timestamp", "digest"],
         RECORD_KEY,
+        having=F.col("copies") > 1,
         original=(F.min, place),
         copies=(F.sum, F.lit(1)),
     )
-    return counted.where((F.col("copies") > 1) & (place != F.col("original"))).select(
+    return counted.where(place != F.col("original")).select(
         *RECORD_KEY,
         F.col("original.partition_id").alias("original_partition_id"),
         F.col("original.kafka_offset").alias("original_offset"),

@@ -2,17 +2,28 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import all_labels
 from waybill.functions.times import HOUR, elapsed, shifted
-from waybill.model import DELIVERED, EN_ROUTE, ENDED, RECORD_KEY, RETURNED, SHIPPED, UNDER_WAY
-from waybill.operators.ordered import greatest, latest, total
+from waybill.model import (
+    DELIVERED,
+    EN_ROUTE,
+    ENDED,
+    EVENT_ORDER,
+    RECORD_KEY,
+    RETURNED,
+    SHIPPED,
+    UNDER_WAY,
+)
+from waybill.operators.ordered import greatest, latest, with_slices
 from waybill.plans.timeline import last_known, timeline, with_earlier
 from waybill.sources import dataset
 from waybill.sources.table import publish_table
-from waybill.workspace import new_folder
+from waybill.workspace import materialize, new_folder
+
+_SLICE = ["tracking_id", "_slice"]
 
 
 def current_state(events: DataFrame) -> DataFrame:
@@ -53,29 +64,60 @@ def stalled(events: DataFrame, patience: timedelta = 72 * HOUR) -> DataFrame:
 def status_periods(events: DataFrame) -> DataFrame:
     """One row per run of equal statuses of a shipment, valid from its start until the next run.
 
-    The event that opens a period also reports its time to the period before, so that a single
-    aggregation yields both ends.
+    One shuffle reduces the events to runs. Only the runs of the few shipments that are large
+    enough to be walked in slices have to be joined up afterwards.
     """
-    sent = F.col("kafka_timestamp")
-    opens = ~F.col("shipment_status").eqNullSafe(F.col("status_before"))
-    version = F.col("periods_before") + opens.cast("int")
-    numbered = with_earlier(
-        timeline(events, "shipment_status"),
-        {"status_before": latest("shipment_status")},
-        {"periods_before": total(opens.cast("int"))},
+    sliced = with_slices(timeline(events, "shipment_status"), ["tracking_id"], EVENT_ORDER)
+    in_slice = Window.partitionBy(*_SLICE)
+    in_order = in_slice.orderBy(*EVENT_ORDER)
+    opens = ~F.col("shipment_status").eqNullSafe(F.lag("shipment_status").over(in_order))
+    runs = materialize(
+        sliced.withColumn("opens", opens)
+        .withColumn("version", F.count_if("opens").over(in_order))
+        .groupBy(*_SLICE, "version", "shipment_status")
+        .agg(F.min("kafka_timestamp").alias("valid_from"), F.count("*").alias("events"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice.orderBy("version")))
+    )
+    whole = runs.where(F.col("_slice") == 0).drop("_slice")
+    return whole.unionByName(_join_slices(runs.where(F.col("_slice") > 0))).select(
+        "tracking_id",
+        "version",
+        "shipment_status",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        "events",
+    )
+
+
+def _join_slices(runs: DataFrame) -> DataFrame:
+    """Number runs across slices, and unite those that a cut has divided."""
+    along = Window.partitionBy("tracking_id").orderBy("_slice")
+    goes_on = F.col("first").eqNullSafe(F.lag("last").over(along)).cast("int")
+    slices = (
+        runs.groupBy(*_SLICE)
+        .agg(
+            F.min_by("shipment_status", "version").alias("first"),
+            F.max_by("shipment_status", "version").alias("last"),
+            F.min("valid_from").alias("start"),
+            F.count("*").alias("runs"),
+        )
+        .withColumn("new_runs", F.col("runs") - goes_on)
+        .select(
+            *_SLICE,
+            (F.sum("new_runs").over(along) - F.col("runs")).alias("shift"),
+            F.lead("start").over(along).alias("end"),
+        )
     )
-    inside = F.col("steps_back") == 0
-    status = F.when(inside, F.col("shipment_status")).otherwise(F.col("status_before"))
+    # The number of slices is bounded whatever the size of the table.
     return (
-        numbered.withColumn("steps_back", F.explode(F.sequence(F.lit(0), opens.cast("int"))))
-        .withColumn("version", version - F.col("steps_back"))
-        .where(F.col("version") > 0)
-        .groupBy("tracking_id", "version", status.alias("shipment_status"))
+        runs.join(F.broadcast(slices), _SLICE)
+        .withColumn("version", F.col("version") + F.col("shift"))
+        .groupBy("tracking_id", "version", "shipment_status")
         .agg(
-            F.min(sent).alias("valid_from"),
-            F.max(F.when(~inside, sent)).alias("valid_to"),
-            F.bool_and(inside).alias("is_current"),
-            F.count_if(inside).alias("events"),
+            F.min("valid_from").alias("valid_from"),
+            F.sum("events").alias("events"),
+            F.max_by(F.coalesce("valid_to", "end"), "_slice").alias("valid_to"),
         )
     )
 

@@ -22,17 +22,19 @@ def volume_cube(events: DataFrame) -> DataFrame:
     """Events, distinct shipments and size by day, carrier and status, with every subtotal.
 
     ``level`` tells a subtotal from a null value: it adds 4 if the day is summed over, 2 for the
-    carrier and 1 for the status.
+    carrier and 1 for the status. Events are summed per shipment before the cube multiplies them.
     """
     dimensions = ("event_day", "carrier", "shipment_status")
     return (
         events.withColumn("event_day", utc_day("kafka_timestamp"))
+        .groupBy(*dimensions, "tracking_id")
+        .agg(F.count("*").alias("events"), F.sum("message_size_bytes").alias("size"))
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("events"),
+            F.sum("events").alias("events"),
             F.count_distinct("tracking_id").alias("shipments"),
-            F.coalesce(F.sum("message_size_bytes"), F.lit(0)).alias("total_size"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("total_size"),
         )
         .select("level", *dimensions, "events", "shipments", "total_size")
     )
