@@ -46,7 +46,8 @@ def test_many_shards_and_blocks_with_ties_and_odd_rows_match_brute_force(spark):
     vectors += [(7, [4, 4, -4, 4])] * 2 + [(600, [0] * 4), (601, [9]), (602, [])]
     vectors += [(603, [2**30 + 1, 1]), (604, [2**30 + 1, 2]), (605, [2**30 + 1, 3])]
     queries = vectors[::9] + vectors[-8:]
-    unusable = [(700, None), (701, [9, None]), (None, [9, 9]), (702, [2**40])]
+    vectors.append((606, [0, 0, 0, 2**55 + 1]))
+    unusable = [(700, None), (701, [9, None]), (None, [9, 9])]
     found = search(
         spark, vectors + unusable, queries + unusable, k=5, shard_components=200, leaf_rows=4
     )
@@ -59,6 +60,11 @@ def test_fewer_candidates_than_asked_for(spark):
     assert search(spark, [], two) == search(spark, two, []) == []
 
 
+def test_scores_beyond_64_bits_are_clamped(spark):
+    huge = [(1, [2**40]), (2, [2**40]), (3, [-(2**40)])]
+    assert search(spark, huge, huge[:1]) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2 - 2**63)]
+
+
 def test_quantizing_floors_and_voids_what_is_not_finite(spark):
     vector = F.lit([0.5, -0.0001, math.nan, math.inf, -math.inf, 1e300])
     assert spark.range(1).select(quantized(vector)).first()[0] == [512, -1, *[None] * 4]

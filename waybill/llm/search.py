@@ -32,7 +32,7 @@ _QUERIES_PER_WALK = 2048
 
 
 def quantized(vector: Column, scale: int = 1024) -> Column:
-    """Each component as ``floor(scale * x)``; null in place of one that is not finite."""
+    """Each component as ``floor(scale * x)``; null if that is not a 64-bit number."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
@@ -52,10 +52,10 @@ def top_k(
 ) -> DataFrame:
     """Each query row's best ``k`` rows of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables hold integer vectors, so scores are exact. Ties go to the smaller id, and repeated
-    rows count one by one. A shorter vector is continued with zeros. A row takes no part if its id,
-    its vector or a component is null, or if its length is 2^31 or more, where scores could
-    overflow. Shards and blocks of queries hold about ``shard_components`` numbers at most.
+    Both tables hold integer vectors, such as :func:`quantized` makes, so scores are exact; one
+    beyond 64 bits is clamped. Ties go to the smaller id, and repeated rows count one by one. A
+    shorter vector is continued with zeros. A row takes no part if its id, its vector or a component
+    is null. Shards and blocks of queries hold about ``shard_components`` numbers at most.
     """
     spark = vectors.sparkSession
     with Scratch(spark) as scratch:
@@ -96,13 +96,12 @@ def top_k(
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """The rows that take part, numbered, so that equal rows are dealt out like any others."""
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
     return (
         rows.select(
             F.col(id_column).cast("long").alias("vec_id"),
             F.col(vector_column).cast("array<long>").alias("vector"),
         )
-        .where(F.col("vec_id").isNotNull() & (squared_length < float(1 << 62)))
+        .where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
         .withColumn("serial", F.monotonically_increasing_id())
     )
 
@@ -127,7 +126,7 @@ class Ball:
     @classmethod
     def around(cls, points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> "Ball":
         """Split at the median along the line between two far-apart points."""
-        inside = points[rows]
+        inside = points[rows].astype(float)
         centre = inside.mean(0)
         distances = np.linalg.norm(inside - centre, axis=1)
         # The margin makes up for rounding, so that a bound is never too low.
@@ -146,6 +145,7 @@ class Ball:
 
         The caller raises ``floors`` in place as it finds better scores.
         """
+        queries = queries.astype(float)
         lengths = np.linalg.norm(queries, axis=1)
         arrival = count()
         heap = [(0.0, next(arrival), self, np.arange(len(queries)), np.full(len(queries), np.inf))]
@@ -158,6 +158,7 @@ class Ball:
                 yield ball.rows, asking
             for half in ball.halves:
                 bounds = queries[asking] @ half.centre + lengths[asking] * half.radius
+                bounds = np.maximum(bounds, _LOWEST)
                 heapq.heappush(heap, (-bounds.max(), next(arrival), half, asking, bounds))
 
 
@@ -197,14 +198,17 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int, leaf_row
 
 def _exact_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Floating point is much faster, and exact while no partial sum can reach 2^53."""
-    if np.abs(queries).max() * np.abs(points).max() * points.shape[1] < 1 << 53:
-        return (queries @ points.T).astype(np.int64)
-    return queries.astype(np.int64) @ points.astype(np.int64).T
+    asked, held = queries.astype(float), points.astype(float)
+    rough = asked @ held.T
+    if np.abs(asked).max() * np.abs(held).max() * held.shape[1] < 1 << 53:
+        return rough.astype(np.int64)
+    clamped = np.where(rough > 0, _HIGHEST, _LOWEST + 1)
+    return np.where(np.abs(rough) < _HIGHEST, queries @ points.T, clamped)
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
     vectors = table["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros(len(vectors) * width)
+    matrix = np.zeros(len(vectors) * width, np.int64)
     matrix[ranges(np.arange(len(vectors)) * width, lengths)] = vectors.flatten().to_numpy()
     return matrix.reshape(len(vectors), width)
