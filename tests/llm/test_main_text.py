@@ -85,6 +85,7 @@ def test_odd_pages(spark, weights):
         "": "",
         "<nav><a>Home</a></nav>": "",
         "no markup at all": "no markup at all",
+        f"<p>a &#{'9' * 5_000}; &amp;lt; &nothing;</p>": "a \ufffd &lt; ¬hing;",
         "<p>cut off <a href='": "cut off",
         "<P>Upper</DIV></P><script>never closed": "Upper",
         "<form><div><p>A page that is one form.</p></div></form>": "",

@@ -31,6 +31,7 @@ _FURNITURE_NAME = re.compile(
     r"|toolbar|topbar|widget)(?![a-z])"
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 
@@ -88,7 +89,7 @@ def tokenize(html: str) -> list[Token]:
     for text, _, closing, name, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         around = elements.stack[-1]
         if text and not around.is_furniture:
-            tokens.append(Token(around.words, around.marker, block, unescape(text)))
+            tokens.append(Token(around.words, around.marker, block, _decoded(text)))
         if not name or (name := name.lower()) in UNSEEN:
             continue
 
@@ -124,6 +125,11 @@ def blocks_of(tokens: list[Token]) -> dict[int, str]:
     return {block: text for block, text in texts.items() if text}
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, and none of them names a character.
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _element(name: str, attributes: str, around: _Element) -> _Element:
     if name in ("html", "body", "main"):
         return _Element(name, False, "main" if name == "main" else None, around.words)
