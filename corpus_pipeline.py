@@ -2,14 +2,19 @@
 
 Each stage takes all that the stage before it kept. All but the last return rows of the documents
 table with whatever columns it has, and an empty table passes through as an empty result.
+
+Run it as ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm.exact_dedup import drop_exact_duplicates
 from waybill.llm.jaccard import drop_near_duplicates
 from waybill.llm.language import fit_network, keep_identified
 from waybill.llm.queries import read_table, training_mix, training_sequences
+from waybill.session import build_session
 from waybill.workspace import Scratch, materialize
 
 
@@ -67,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the pieces")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)
