@@ -19,9 +19,10 @@ from tests.support import (
 )
 from waybill.jobs.load import last_in_file_order, to_events
 from waybill.jobs.lost_offsets import lost_offset_ranges
+from waybill.jobs.publish import decode_probes
 from waybill.jobs.validate import judge_lines
 from waybill.model import BUSINESS_FIELDS, CHECKPOINT_COLUMNS, COMMIT_COLUMNS
-from waybill.plans import landing_audit, offsets, quality
+from waybill.plans import landing_audit, offsets, payloads, quality
 from waybill.sources.topics import committed_positions
 
 
@@ -202,3 +203,36 @@ def test_a_retry_needs_the_same_topic_time_and_text(spark):
         ("scans", 0, 2, 0, 1, 3),
         ("scans", 1, 0, 0, 1, 3),
     ]
+
+
+def test_text_views_count_code_points_and_bytes_apart(spark):
+    values = ["a\x00📦\n", b"\xff", "", None]
+    records = records_frame(spark, [record(n, value) for n, value in enumerate(values)] * 2)
+    assert [row[3:] for row in rows_of(payloads.text_views(records))] == [
+        ("a|||", "a📦\n", 4, 7, 1, True),
+        ("|", "\ufffd", 1, 1, 0, False),
+        ("", "", 0, 0, 0, True),
+    ]
+
+
+def test_every_way_in_which_key_and_payload_can_agree(spark):
+    pairs = [(b"TRAB1", value) for value in ("TRAB1", "TRAB10", "TRAB2", "trab1", None)]
+    pairs += [(b"TRAB2", "TRAB2"), (b"TRAB1\n", "TRAB1"), (None, "")]
+    rows = [record(n, value, key=key) for n, (key, value) in enumerate(pairs)]
+    assert rows_of(payloads.key_agreement(records_frame(spark, rows * 2))) == [
+        ("scans", "different", 1, 1),
+        ("scans", "equal", 2, 2),
+        ("scans", "extra_digits", 1, 1),
+        ("scans", "key_only", 1, 1),
+        ("scans", "neither", 1, 0),
+        ("scans", "payload_only", 1, 0),
+    ]
+
+
+def test_a_probe_may_arrive_before_it_was_sent_and_a_torn_one_says_nothing(spark):
+    sound = '{"event_id": 7, "source": 1, "message": "", "sent_at": "2025-04-01T02:00:00.5+02:00"}'
+    rows = [record(n, value, key=b"event-7") for n, value in enumerate([sound, sound[:-1], " {}"])]
+    assert [row[3:] for row in rows_of(decode_probes(records_frame(spark, rows)))] == [
+        (True, 7, None, "", at(0.5 / 3600), True, -500_000),
+        (False, None, None, None, None, False, None),
+    ]

@@ -14,7 +14,7 @@ from tests.support import (
 )
 from waybill.learning.baskets import frequent_sets, shipment_baskets
 from waybill.model import DELIVERED, EN_ROUTE, RETURNED, SHIPPED
-from waybill.plans import carriers, shipments, volume
+from waybill.plans import carriers, network, shipments, volume
 
 MONDAY = date(2025, 3, 31)
 FIELDS = ("tracking_id", "hours", "shipment_status", "carrier", "destination_code")
@@ -195,6 +195,34 @@ def test_exactly_four_times_the_baseline_is_no_anomaly(spark):
     ]
 
 
+def test_ids_that_name_each_other_form_groups_even_without_events_of_their_own(spark):
+    notes = [("TRAB2", "TRAB10,TRAB2"), ("TRAB3", "was TRAB2"), ("TRAB2", "TRAB3"), (None, "TRAB9")]
+    rows = [event(n, tracking_id=own, event_message=note) for n, (own, note) in enumerate(notes)]
+    assert rows_of(network.linked_groups(events_frame(spark, rows))) == [
+        ("TRAB10", "TRAB10", 3, 1),
+        ("TRAB2", "TRAB10", 3, 2),
+        ("TRAB3", "TRAB10", 3, 1),
+    ]
+
+
+def test_a_connection_needs_three_shipments_and_equal_costs_go_to_fewer_legs(spark):
+    legs = {"XY": [1, 2, 3, 9], "YZ": [1, 1, 1], "XZ": [3, 3, 3], "ZW": [5, 5, 5], "WX": [1, 1]}
+    rows = [
+        (f"{stops}{n}", hours, None, None, stop)
+        for stops, durations in legs.items()
+        for n, duration in enumerate(durations)
+        for stop, hours in zip(stops, (0, duration))
+    ]
+    assert rows_of(network.fastest_routes(scans(spark, *rows))) == [
+        ("X", "W", 8 * 3600, 2),
+        ("X", "Y", 2 * 3600, 1),
+        ("X", "Z", 3 * 3600, 1),
+        ("Y", "W", 6 * 3600, 2),
+        ("Y", "Z", 1 * 3600, 1),
+        ("Z", "W", 5 * 3600, 1),
+    ]
+
+
 def test_a_frequent_set_needs_five_first_baskets(spark):
     contents = ["Jar\x02Cup\x02Pen\x02Cup"] * 5 + ["Box\x02Cup"] * 4 + ["Mat"]
     rows = [record(n, payload(f"TRAB{n}", items=items)) for n, items in enumerate(contents)]
