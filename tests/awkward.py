@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from tests.support import TABLES, arrow_table, at, envelope
 from waybill.model import CARRIERS, STATUSES
 
-TOPICS = ["scans", "scans", "Scans", "dépôt/2", "007", "kiosk_scans"]
+TOPICS = ["scans", "kiosk_scans", "Scans", "dépôt/2", "007"]
 STOPS = ["LON", "NY", "BER", "HAM", "OSL"]
 # An outage on day 9 is followed by a burst.
 INGEST_DAYS = [*range(9), *[10] * 6, 11]
