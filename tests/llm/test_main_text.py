@@ -78,6 +78,13 @@ def test_furniture_goes_whether_or_not_the_article_is_marked(spark, weights):
     assert extract(spark, weights, pages) == [ARTICLE] * 3
 
 
+def test_containers_inside_an_article_do_not_cut_off_its_short_ends(spark, weights):
+    body = "<div><div><p>Many more words stand in the middle of this made-up article.</div></div>"
+    page = f"<article><header><h1>Hi</h1></header>{body}<section><p>Bye</p></section></article>"
+    (text,) = extract(spark, weights, [f"<div><p>Before</p></div>{page}<p>And after it</p>"])
+    assert text.startswith("Hi\n\nMany") and text.endswith("article.\n\nBye")
+
+
 def test_odd_pages(spark, weights):
     long = prose(random.Random(7), 100_000)
     cases = {

@@ -95,6 +95,7 @@ def tokenize(html: str) -> list[Token]:
 
         if closing:
             element = elements.close(name)
+            around = elements.stack[-1]
         else:
             if name in BLOCKS:
                 elements.close("p")
@@ -107,10 +108,10 @@ def tokenize(html: str) -> list[Token]:
 
         block += name in BLOCKS
         if not element.is_furniture:
-            tokens.append(Token(_tag_kind(name, element), element.marker, block, None))
+            tokens.append(Token(_tag_kind(name, around), around.marker, block, None))
             if name == "br":
-                tokens.append(Token(element.words, element.marker, block, " "))
-        elif not around.is_furniture:
+                tokens.append(Token(around.words, around.marker, block, " "))
+        elif not (closing or around.is_furniture):
             tokens.append(Token("furniture tag", around.marker, block, None))
     return tokens
 
@@ -158,5 +159,5 @@ def _part(name: str, around: _Element) -> str | None:
     return "link" if name == "a" and around.words not in ("prose word", "heading word") else None
 
 
-def _tag_kind(name: str, element: _Element) -> str:
-    return f"{_part(name, element) or ('container' if name in CONTAINERS else 'inline')} tag"
+def _tag_kind(name: str, around: _Element) -> str:
+    return f"{_part(name, around) or ('container' if name in CONTAINERS else 'inline')} tag"
