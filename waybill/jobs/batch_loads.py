@@ -32,7 +32,7 @@ def load_new_batches(
     """
     require(quarantine=quarantine)
     loaded = FileLedger(target.spark, f"{target.path}/_loaded_files")
-    commits = loaded.unseen(landing.commits())
+    commits = materialize(loaded.unseen(landing.commits()))
     if commits.isEmpty():
         return LoadReport(0, 0, 0, 0, 0)
 

@@ -11,7 +11,7 @@ from waybill.settings import require
 from waybill.sources import dataset
 from waybill.sources.files import Folder
 from waybill.sources.landing import CommittedLanding, FileLedger, LandingExport
-from waybill.workspace import cached, new_folder
+from waybill.workspace import cached, materialize, new_folder
 
 LAYOUT = ("topic", "ingest_day")
 
@@ -27,7 +27,7 @@ def compact(landing: CommittedLanding, archive: str) -> None:
     commits = landing.commits()
     spark = commits.sparkSession
     archived = FileLedger(spark, f"{archive}/files")
-    commits = archived.unseen(commits)
+    commits = materialize(archived.unseen(commits))
     with cached(judge_lines(landing.lines_of(commits))) as judged:
         quarantine_rejected(judged, f"{archive}/rejected")
         landed = judged.where(is_accepted()).select(

@@ -53,9 +53,9 @@ def drain_and_load(
     drain(topic, landing.path, checkpoint, start)
     commits = materialize(landing.commits())
     loaded = FileLedger(landing.spark, f"{checkpoint}/loaded_files")
-    unseen = loaded.unseen(commits)
+    lines, unseen = landing.remaining_lines(commits), loaded.unseen(commits)
     landing.check_present(unseen)
-    report = load_lines(landing.remaining_lines(commits), target, quarantine)
+    report = load_lines(lines, target, quarantine)
     loaded.record(unseen)
     return report
 

@@ -55,10 +55,10 @@ class FileLedger:
         self._files = VersionedTable(spark, path)
 
     def unseen(self, commits: DataFrame) -> DataFrame:
-        """The commits that are not in the ledger, fixed so that later ones do not slip in."""
-        if self._files.exists():
-            commits = commits.join(self._files.read(), list(self.IDENTITY), "left_anti")
-        return materialize(commits)
+        """The commits that are not in the ledger now."""
+        if not self._files.exists():
+            return commits
+        return commits.join(self._files.read(), list(self.IDENTITY), "left_anti")
 
     def record(self, commits: DataFrame) -> None:
         """Add commits once their lines are safely stored."""
@@ -145,12 +145,14 @@ class LandingFolder:
     def lines_of(self, commits: DataFrame) -> DataFrame:
         """The lines of the files that the given commits name, which must all be there.
 
-        Spark's own listing leaves out the files written before them, so these are not opened.
+        Spark's own listing leaves out the files written before them, so these are not opened. It
+        is taken before the check, so a file that goes in between fails the read.
         """
-        self.check_present(commits)
         (since,) = commits.agg(F.unix_seconds(F.min("modified_at"))).first()
         is_recent = F.unix_seconds("_metadata.file_modification_time") >= F.lit(since)
-        return _only_files(self._lines(is_recent), commits)
+        lines = _only_files(self._lines(is_recent), commits)
+        self.check_present(commits)
+        return lines
 
     def check_present(self, commits: DataFrame) -> None:
         """Raise :class:`LostFilesError` if one of these files is gone or not as it was written."""
