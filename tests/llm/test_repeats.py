@@ -80,8 +80,8 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     "options",
     [
         {"length": 200},
-        {"length": 200, "shard_bytes": 1_000, "frequent": 12},
-        {"length": 9, "shard_bytes": 300, "frequent": 3},
+        {"length": 200, "shard_bytes": 1_000, "route_segments": 12},
+        {"length": 9, "shard_bytes": 300, "route_segments": 3},
     ],
 )
 def test_planted_repeats_and_odd_rows_match_brute_force(spark, options):

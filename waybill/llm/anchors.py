@@ -31,9 +31,8 @@ def find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         data, bounds = flat_bytes(batch["body"])
         if len(data) < length:
             continue
-        chunks = overlapping(data, "<u8")
         anchor_bytes = max(length // 24, 1) * 8
-        chosen = _lowest_places(chunks, len(data) - length + 1, length - anchor_bytes + 1)
+        chosen = _lowest_places(data, len(data) - length + 1, length - anchor_bytes + 1)
 
         # Windows that reach into the next text are set apart, and then left out.
         ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
@@ -46,26 +45,33 @@ def find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         inside = starts < ends[rows]
         starts, windows, rows = starts[inside], windows[inside], rows[inside]
 
-        anchors = np.zeros(len(starts), np.uint64)
-        for offset in range(0, anchor_bytes, 8):
-            anchors = scramble(anchors + chunks[chosen[starts] + offset])
+        anchors = string_hashes(data, chosen[starts], anchor_bytes)
         starts -= bounds[rows]
-        heads = np.flatnonzero(changes(rows) | changes(anchors) | changes(starts // _JOINED_WINDOWS))
+        opens = changes(rows) | changes(anchors) | changes(starts // _JOINED_WINDOWS)
+        heads = np.flatnonzero(opens)
         yield pa.record_batch(
             {
                 "key_id": batch["key_id"].take(rows[heads]),
                 "key_hash": batch["key_hash"].take(rows[heads]),
                 "start": starts[heads].astype(np.int32),
                 "windows": np.add.reduceat(windows, heads).astype(np.int32),
-                "anchor": anchors[heads].view(np.int64),
+                "anchor": anchors[heads],
                 "weight": np.diff(heads, append=len(starts)).astype(np.int32),
             }
         )
 
 
-def _lowest_places(chunks: np.ndarray, windows: int, choices: int) -> np.ndarray:
+def string_hashes(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes, at least eight, that start at each of the places."""
+    chunks, hashes = overlapping(data, "<u8"), np.zeros(len(places), np.uint64)
+    for offset in range(0, length, 8):
+        hashes = scramble(hashes + chunks[places + min(offset, length - 8)])
+    return hashes.view(np.int64)
+
+
+def _lowest_places(data: np.ndarray, windows: int, choices: int) -> np.ndarray:
     """For each window, the first of its first ``choices`` places with the lowest hash."""
-    chosen = np.empty(windows, np.uint32)
+    chunks, chosen = overlapping(data, "<u8"), np.empty(windows, np.uint32)
     for first in range(0, windows, _STRETCH_BYTES):
         stop = min(first + _STRETCH_BYTES, windows)
         places = np.arange(first, stop + choices - 1, dtype=np.uint64)

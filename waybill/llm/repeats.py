@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from waybill.llm.anchors import MIN_LENGTH, SEGMENTS, find_segments
+from waybill.llm.anchors import MIN_LENGTH, SEGMENTS, find_segments, string_hashes
 from waybill.llm.arrays import binary_column, bounds_of, changes, flat_bytes, ranges, slices
-from waybill.llm.rows import DOC_KEY, bytes_of, doc_key, id_of, text_of
+from waybill.llm.rows import DOC_KEY, bytes_of, doc_key, id_of, text_of, use_small_batches
 from waybill.llm.suffix_arrays import common_prefixes, shared_between_runs, suffix_array
 from waybill.workspace import Scratch, materialize
 
@@ -47,8 +47,7 @@ _SPANS = pa.schema({"key_id": "int64", "key_hash": "int64", "start": "int32", "s
 _FINDINGS = pa.schema(
     [
         *_SPANS,
-        ("anchor", "int64"),
-        ("occurrences", "int64"),
+        ("route", "int64"),
         ("body", "binary"),
         ("order", pa.list_(pa.int16())),
     ]
@@ -61,7 +60,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = 1 << 18,
-    frequent: int = 4096,
+    route_segments: int = 2048,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -69,23 +68,25 @@ def remove_repeats(
     place, in the same text or any other. All occurrences go, so repeated rows of that length lose
     everything. Spans are maximal, each a ``start`` and a ``stop``, and may cut a character. Null,
     empty and short texts lose nothing; long ones are spread over shards of ``shard_bytes``. An
-    anchor with more than ``frequent`` occurrences is not merged in a single task.
+    anchor's windows are merged in one part for every ``route_segments`` of its occurrences.
     """
     if not MIN_LENGTH <= length <= MAX_LENGTH:
         raise ValueError(f"The length must be between {MIN_LENGTH} and {MAX_LENGTH}")
+    use_small_batches(docs.sparkSession)
     key = doc_key(id_column, text_of(text_column))
     bodies = docs.select(*key, id_of(id_column), bytes_of(text_column))
 
     with Scratch(docs.sparkSession) as scratch:
         texts = bodies.drop("doc_id")
         segments = scratch.store(texts.mapInArrow(partial(find_segments, length=length), SEGMENTS))
-        suspects = scratch.store(_suspect_segments(segments))
+        suspects = scratch.store(_suspect_segments(segments, scratch))
         pieces = texts.join(suspects, DOC_KEY).mapInArrow(partial(_cut, length=length), _PIECES)
-        search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
-        findings = scratch.store(_by_content(pieces).mapInArrow(search, from_arrow_schema(_FINDINGS)))
+        search = partial(_search_shards, length, shard_bytes, route_segments)
+        shards = _by_content(pieces)
+        findings = scratch.store(shards.mapInArrow(search, from_arrow_schema(_FINDINGS)))
 
         within = findings.where(F.col("stop").isNotNull()).select(*_SPANS.names)
-        runs = _routed(findings.where(F.col("stop").isNull()), length, frequent)
+        runs = _by_route(findings.where(F.col("stop").isNull()).drop("stop"))
         across = runs.mapInArrow(partial(_merge_runs, length=length), from_arrow_schema(_SPANS))
         found = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("found")
         spans = materialize(within.union(across).groupBy(*DOC_KEY).agg(found))
@@ -94,11 +95,14 @@ def remove_repeats(
     return bodies.join(spans, DOC_KEY, "left").mapInArrow(_remove, schema)
 
 
-def _suspect_segments(segments: DataFrame) -> DataFrame:
-    """Per text, the segments whose anchor has several ``occurrences`` in the corpus."""
+def _suspect_segments(segments: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per text, the segments whose anchor has several ``occurrences`` in the corpus.
+
+    The counts are stored first, so that adaptive execution can split the join at a frequent anchor.
+    """
     counts = segments.groupBy("anchor").agg(F.sum("weight").alias("occurrences"))
     return (
-        segments.join(counts.where(F.col("occurrences") > 1), "anchor")
+        segments.join(scratch.store(counts.where(F.col("occurrences") > 1)), "anchor")
         .groupBy(*DOC_KEY)
         .agg(F.sort_array(F.collect_set(F.struct(*_SEGMENT))).alias("segments"))
     )
@@ -140,7 +144,7 @@ def _by_content(pieces: DataFrame) -> DataFrame:
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int
+    length: int, shard_bytes: int, route_segments: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard in slices(batches, "body", shard_bytes):
         data, bounds = flat_bytes(shard["body"])
@@ -152,7 +156,7 @@ def _search_shards(
         rows, (starts, *_) = _segments_of(shard)
         origins = starts[changes(rows)]
         yield _as_findings(_spans(shard, bounds, origins, repeats, length))
-        yield _as_findings(_runs(shard, origins, order[~is_copy], repeats, length))
+        yield _as_findings(_runs(shard, origins, order[~is_copy], repeats, length, route_segments))
 
 
 def _runs(
@@ -161,61 +165,49 @@ def _runs(
     distinct: np.ndarray,
     repeats: np.ndarray,
     length: int,
+    route_segments: int,
 ) -> dict[str, pa.Array]:
-    """The segments whose anchor other shards have too, with their distinct windows in order.
+    """The distinct windows whose anchor other shards have too, by segment and ``route``.
 
-    A run whose windows are all known to repeat only serves the other shards, and has no key.
+    Equal windows have the same route: their anchor, plus a number that their own hash picks from a
+    range that grows with the anchor's frequency. A run whose windows are all known to repeat only
+    serves the other shards, and has no key.
     """
     data, bounds = flat_bytes(shard["body"])
     rows, (starts, windows, anchors, weights, occurrences) = _segments_of(shard)
     _, kinds = np.unique(anchors, return_inverse=True)
     is_open = np.bincount(kinds, weights)[kinds] < occurrences
-    firsts = bounds[rows] + starts - origins[rows]
-
-    owners = np.full(len(data), -1, np.int32)
-    open_windows = ranges(firsts[is_open], windows[is_open])
-    owners[open_windows] = np.repeat(np.flatnonzero(is_open), windows[is_open])
-    places = distinct[owners[distinct] >= 0]
-    places = places[np.argsort(owners[places], kind="stable")]
-    heads = np.flatnonzero(changes(owners[places]))
-    sent = owners[places[heads]]
-
-    is_settled = np.logical_and.reduceat(repeats[places], heads)
-    sizes = windows[sent] + length - 1
-    offsets = pa.array(np.append(heads, len(places)), pa.int32())
-    order = (places - firsts[owners[places]]).astype(np.int16)
-    return _keys(shard, pa.array(rows[sent], mask=is_settled)) | {
-        "start": pa.array(starts[sent], mask=is_settled),
-        "anchor": anchors[sent],
-        "occurrences": occurrences[sent],
-        "body": binary_column(data[ranges(firsts[sent], sizes)], bounds_of(sizes)),
-        "order": pa.ListArray.from_arrays(offsets, order),
+    shifts = origins[rows] - bounds[rows]
+
+    segment_at = np.full(len(data), -1, np.int32)
+    open_windows = ranges((starts - shifts)[is_open], windows[is_open])
+    segment_at[open_windows] = np.repeat(np.flatnonzero(is_open), windows[is_open])
+    places = distinct[segment_at[distinct] >= 0]
+
+    routes = anchors[segment_at[places]]
+    parts = -(-occurrences // route_segments)[segment_at[places]]
+    is_split = parts > 1
+    routes[is_split] += string_hashes(data, places[is_split], length) % parts[is_split]
+
+    by_run = np.lexsort((routes, segment_at[places]))
+    places, routes = places[by_run], routes[by_run]
+    heads = np.flatnonzero(changes(segment_at[places]) | changes(routes))
+    firsts, offsets = np.minimum.reduceat(places, heads), np.append(heads, len(places))
+    sizes = np.maximum.reduceat(places, heads) - firsts + length
+    order = (places - np.repeat(firsts, np.diff(offsets))).astype(np.int16)
+    is_settled, owners = np.logical_and.reduceat(repeats[places], heads), segment_at[firsts]
+    return _keys(shard, pa.array(rows[owners], mask=is_settled)) | {
+        "start": pa.array(firsts + shifts[owners], pa.int32(), mask=is_settled),
+        "route": routes[heads],
+        "body": binary_column(data[ranges(firsts, sizes)], bounds_of(sizes)),
+        "order": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), order),
     }
 
 
-def _routed(runs: DataFrame, length: int, frequent: int) -> DataFrame:
-    """Sort the runs by a ``route`` that equal windows share, and that few runs take.
-
-    The route is the anchor. If that is frequent, each window travels alone and by its own hash.
-    Runs without a key are the same in every shard that has them, and only one is needed.
-    """
-    is_settled, is_frequent = F.col("start").isNull(), F.col("occurrences") > frequent
-    window = F.substring("body", F.col("offset") + 1, length)
-    whole = runs.where(~is_frequent).select("anchor", *DOC_KEY, "start", "body", "order")
-    single = (
-        runs.where(is_frequent)
-        .distinct()
-        .withColumn("offset", F.explode("order"))
-        .select(
-            F.xxhash64(window),
-            *DOC_KEY,
-            F.col("start") + F.col("offset"),
-            window,
-            F.array(F.lit(0).cast("short")),
-        )
-    )
-    routed = whole.union(single).withColumnRenamed("anchor", "route")
-    needed = routed.where(~is_settled).union(routed.where(is_settled).distinct())
+def _by_route(runs: DataFrame) -> DataFrame:
+    """Bring each route together. Of equal runs without a key, only one is needed."""
+    is_settled = F.col("start").isNull()
+    needed = runs.where(~is_settled).union(runs.where(is_settled).distinct())
     return needed.repartition("route").sortWithinPartitions("route")
 
 
