@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -44,6 +45,7 @@ def check_report(report, rows):
 def test_the_query_meets_every_target_without_python(spark, sample_dir):
     report = source_mix(spark, sample_dir)
     assert not any(word in physical_plan(report) for word in ("Python", "Arrow", "Pandas"))
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*slot", physical_plan(report))
     check_report(report.toArrow(), stored(sample_dir, "documents", "doc_id", "text", "source"))
 
 

@@ -16,12 +16,11 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.llm.rows import DOC_KEY, doc_key, id_of, text_of, with_documents
 from waybill.operators.groups import join_null_safe, shuffle_partitions
-from waybill.operators.ordered import total, with_preceding
 from waybill.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -83,7 +82,7 @@ class Mix:
         picks = self.draws.where(2 * F.col("taken") >= F.col("size"))
         return (
             with_documents(picks.select(*DOC_KEY, "shard", "position"), self.docs, self.key)
-            .repartition("shard")
+            .repartitionById(shuffle_partitions(picks), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "position")
             .select("document.*")
         )
@@ -122,7 +121,7 @@ def mix_sources(
     source_sizes = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     if source_sizes.count() > MAX_SOURCES:
         raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
-    sources = (
+    sources = materialize(
         source_targets(source_sizes, weight, budget, max_epochs)
         .withColumn("words", F.round("target").cast("long"))
         .withColumn("quota", _div(F.col("words") + block_words - 1, block_words))
@@ -134,6 +133,8 @@ def mix_sources(
         "shard",
         F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)).alias("slot"),
     )
+    # Spark takes whatever grows out of the tree's one root for small, and would broadcast it.
+    slots = slots.hint("merge")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "start"), "serial", "epoch")
     draws = (
         _draws(sized, block_words, seed)
@@ -262,12 +263,12 @@ def _hypergeometric(
 def _draws(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Each use of a document, with its block and the ``slot`` to which that block is permuted."""
     lots = sized.where(F.col("size") > 0).withColumn("lot", F.xxhash64(F.lit(seed), *DOC_KEY))
-    lined_up = with_preceding(lots, ["source_rank"], ["lot", "serial"], {"offset": total("size")})
     last_epoch = _div(F.col("words") - F.col("offset") - 1, F.col("source_size"))
     shift = F.xxhash64(F.lit(seed), "source_rank")
     slot = F.pmod(F.col("block").cast("decimal(18)") * _PRIME + shift, F.col("quota"))
     return (
-        lined_up.where(F.col("offset") < F.col("words"))
+        _lined_up(lots)
+        .where(F.col("offset") < F.col("words"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("start", F.col("epoch") * F.col("source_size") + F.col("offset"))
         .withColumn("taken", F.least("size", F.col("words") - F.col("start")))
@@ -276,5 +277,25 @@ def _draws(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
+def _lined_up(lots: DataFrame) -> DataFrame:
+    """Add ``offset``: the words of the same source with a lower ``lot``.
+
+    Lots are uniform, so their leading bits cut even the largest source into even stretches. Each
+    is summed on its own, and starts where the stretches before it end.
+    """
+    stretch = ["source_rank", "stretch"]
+    bits = shuffle_partitions(lots).bit_length() + 1
+    cut = lots.withColumn("stretch", F.shiftright("lot", 64 - bits))
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    sums = cut.groupBy(*stretch).agg(F.sum("size").alias("size"))
+    first = words_before(Window.partitionBy("source_rank").orderBy("stretch")).alias("first_word")
+    within = words_before(Window.partitionBy(*stretch).orderBy("lot", "serial"))
+    placed = cut.join(sums.select(*stretch, first), stretch)
+    return placed.withColumn("offset", F.col("first_word") + within)
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
