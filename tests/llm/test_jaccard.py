@@ -90,3 +90,15 @@ def test_exactly_the_threshold_links_and_whole_rows_stay(spark):
     kept = drop_near_duplicates(docs, shingle_words=1, threshold=0.8)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "lang") == [(1, "de"), (3, None), (4, None), (4, None)]
+
+
+def test_counted_links_match_brute_force(spark):
+    dice = random.Random(22)
+    original = prose(dice, 30)
+    texts = [edited(dice, original, dice.randint(0, 4)) for _ in range(80)] + ["", "", "alone"]
+    sets = [set(text.split()) for text in texts]
+    groups = similar_groups(documents(spark, enumerate(texts)), 1, 0.8, count_links=True)
+    assert [links for _, links in rows_of(groups, "doc_id", "n_links")] == [
+        sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0
+        for one in sets
+    ]

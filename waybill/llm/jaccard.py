@@ -20,9 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import list_column, slices
-from waybill.llm.rows import DOC_KEY, bytes_of, doc_key, id_of, text_of, with_documents
+from waybill.llm.rows import (
+    DOC_KEY,
+    bytes_of,
+    doc_key,
+    id_of,
+    text_of,
+    use_small_batches,
+    with_documents,
+)
 from waybill.llm.shingles import SLICE_BYTES, set_profiles, shingle_frequencies, shingle_sets
-from waybill.operators.graphs import connected_components, undirected_links
+from waybill.operators.graphs import both_directions, connected_components, undirected_links
 from waybill.operators.groups import with_group_totals
 from waybill.workspace import Scratch, materialize
 
@@ -36,6 +44,7 @@ def similar_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     orders: int = 3,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -46,9 +55,13 @@ def similar_groups(
     one row with that id is ``kept``. Words lie between ASCII white space, with A-Z in lower case.
     A text with fewer words than a shingle is one shingle. A null or wordless text has an empty
     set and is a group of its own, even beside an equal row.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Every link
+    between different sets must then be verified, which is quadratic in a family of near copies.
     """
     if not 0 < threshold <= 1 or orders < 2 or shingle_words < 1:
         raise ValueError("Needs a threshold in (0, 1], two orders and one word at least")
+    use_small_batches(docs.sparkSession)
     similarity = Fraction(threshold).limit_denominator(10_000)
     key = doc_key(id_column, text_of(text_column))
     bodies = docs.select(*key, id_of(id_column), bytes_of(text_column))
@@ -57,10 +70,12 @@ def similar_groups(
         profiles = scratch.store(_profiles(bodies, shingle_words, similarity, orders))
         members = scratch.store(_collapse_equal_sets(profiles))
         nodes = members.where(F.col("serial") == F.col("node"))
-        postings = scratch.store(_postings(profiles.join(nodes, "serial", "left_semi")))
+        indexed = profiles.join(nodes, "serial", "left_semi").select("serial", "size", "rarest")
+        postings = scratch.store(_postings(scratch.store(indexed), scratch))
         prefixes = profiles.select(F.col("serial").alias("node"), "prefixes")
 
-        is_crowded, leads = F.col("members") > CROWDED, F.col("node") == F.col("leader")
+        is_crowded = (F.col("members") > CROWDED) & F.lit(not count_links)
+        leads = F.col("node") == F.col("leader")
         pairs = _candidates(postings.withColumn("label", F.col("node")), ~is_crowded | leads)
         first = scratch.store(_filtered(pairs, prefixes, similarity))
 
@@ -70,9 +85,12 @@ def similar_groups(
         sets = scratch.store(_sets(bodies, wanted, shingle_words))
         links = scratch.store(_verified(first, sets, similarity))
 
-        pairs = _candidates(scratch.store(_unsettled(crowds, links)), F.col("is_outside"))
+        unsettled = scratch.store(_unsettled(crowds, scratch.store(_labels(links))))
+        pairs = _candidates(unsettled, F.col("is_outside"))
         rest = _verified(_filtered(pairs, prefixes, similarity), sets, similarity)
         graph = scratch.store(undirected_links(links.union(rest), "one", "other"))
+        if count_links:
+            members = _with_link_counts(members, graph, scratch)
         return materialize(_groups(members, connected_components(graph)))
 
 
@@ -112,20 +130,20 @@ def _collapse_equal_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _postings(profiles: DataFrame) -> DataFrame:
+def _postings(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """The index, without buckets of one member.
 
     A bucket's leader has the shingle earliest in its prefix. It thus has the fewest rarer
-    shingles of its own, and is the likeliest original of a family of edited copies.
+    shingles of its own, and is the likeliest original of a family of edited copies. The buckets
+    are stored first, because adaptive execution cannot split a join that reads an aggregate.
     """
     postings = profiles.select(
         F.col("serial").alias("node"), "size", F.posexplode("rarest").alias("place", "shingle")
     )
-    buckets = postings.groupBy("shingle").agg(F.count("*").alias("members"))
-    shared = postings.join(buckets.where(F.col("members") > 1), "shingle")
-    earliest = F.min(F.struct("place", "node"))["node"].alias("leader")
-    leaders = shared.where(F.col("members") > CROWDED).groupBy("shingle").agg(earliest)
-    return shared.join(leaders, "shingle", "left")
+    buckets = postings.groupBy("shingle").agg(
+        F.count("*").alias("members"), F.min_by("node", "place").alias("leader")
+    )
+    return postings.join(scratch.store(buckets.where(F.col("members") > 1)), "shingle")
 
 
 def _candidates(postings: DataFrame, probes: Column) -> DataFrame:
@@ -193,17 +211,20 @@ def _sets(bodies: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "body").mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _unsettled(crowds: DataFrame, links: DataFrame) -> DataFrame:
-    """Label the postings of crowded buckets so that nodes with the same label are connected.
-
-    A node takes the name of the node that reached it in the fullest bucket. Two postings with
-    different labels cannot both have their leader's, so one of them ``is_outside``.
-    """
-    labels = (
+def _labels(links: DataFrame) -> DataFrame:
+    """Name each node after the one that reached it in the fullest bucket; namesakes are linked."""
+    return (
         links.select(F.explode(F.array("one", "other")).alias("node"), "members", "one")
         .groupBy("node")
         .agg(F.max(F.struct("members", "one"))["one"].alias("label"))
     )
+
+
+def _unsettled(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label the postings of crowded buckets, apart from their leaders.
+
+    Two postings with different labels cannot both have their leader's, so one ``is_outside``.
+    """
     return (
         crowds.where(F.col("node") != F.col("leader"))
         .join(labels, "node", "left")
@@ -213,6 +234,14 @@ def _unsettled(crowds: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _with_link_counts(members: DataFrame, graph: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row links with the other rows of its node, and with all rows of its node's neighbours."""
+    sizes = scratch.store(members.groupBy(F.col("node").alias("neighbour")).count())
+    reached = both_directions(graph).union(sizes.select("neighbour", "neighbour"))
+    counts = reached.join(sizes, "neighbour").groupBy("node").agg(F.sum("count") - 1)
+    return members.join(scratch.store(counts.toDF("node", "n_links")), "node")
+
+
 def _groups(members: DataFrame, components: DataFrame) -> DataFrame:
     grouped = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -226,5 +255,5 @@ def _groups(members: DataFrame, components: DataFrame) -> DataFrame:
         F.col("first.doc_id").alias("component_id"),
         "group_size",
         (F.col("serial") == F.col("first.serial")).alias("kept"),
-        *DOC_KEY,
+        *members.drop("doc_id", "size", "serial", "node").columns,
     )
