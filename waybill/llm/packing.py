@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waybill.llm.arrays import slices
-from waybill.llm.rows import bytes_of, id_of
+from waybill.llm.rows import bytes_of, id_of, use_small_batches
 from waybill.llm.tokens import TOKEN, WordCachingEncoder
 
-POOL_BYTES = 4 << 20
+POOL_BYTES = 6 << 20
 
 PIECES = pa.schema(
     {
@@ -86,6 +86,7 @@ def pack_documents(
     tiers = sorted(tiers, reverse=True)
     if tiers[-1] < 1 or any(tiers[0] % size for size in tiers):
         raise ValueError("Every tier must divide the longest")
+    use_small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
@@ -106,7 +107,8 @@ def pack_documents(
         if steps:
             yield from steps.add({tiers[0]: [left_over] if left_over else []}, is_last=True)
 
-    rows = docs.select(id_of(id_column), bytes_of(text_column), F.spark_partition_id().alias("task"))
+    task = F.spark_partition_id().alias("task")
+    rows = docs.select(id_of(id_column), bytes_of(text_column), task)
     return rows.mapInArrow(pack, from_arrow_schema(PIECES))
 
 

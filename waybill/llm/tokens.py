@@ -1,6 +1,7 @@
 """Tokenise many texts while encoding each distinct word only once."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,7 @@ from waybill.llm.arrays import binary_column, bounds_of, flat_bytes, ranges
 TOKEN = np.dtype("<u4")
 
 # The words met first are mostly the frequent ones, so a full cache just stops growing.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
 _ENCODE_AT_ONCE = 4096
 
 
@@ -25,6 +26,8 @@ class WordCachingEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library's threads would only cost it time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
