@@ -10,6 +10,7 @@ from tests.support import physical_plan, rows_of
 from waybill.llm import mixing
 from waybill.llm.mixing import cycling_weights, mix_sources, named_weights, split_quotas
 from waybill.llm.queries import source_mix
+from waybill.operators import groups
 
 
 def reshared_targets(sizes):
@@ -100,7 +101,32 @@ def test_the_mixed_documents_are_whole_rows_repeated_or_left_out(spark):
     assert Counter((row[3], count) for row, count in copies.items()) == {("a", 2): 10, ("b", 1): 5}
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="at most 1 sources"):
-        mix_sources(documents(spark, [(1, "a", None, "x"), (2, "b")]), cycling_weights(1))
+def test_several_trees_meet_all_quotas_and_fill_the_shards_evenly(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUNDLE_SOURCES", 7)
+    dice = random.Random(4)
+    quotas = [2_000, *(dice.choice([0, 1, 1, 2, 30]) for _ in range(300))]
+    sources = spark.createDataFrame(enumerate(quotas), "source_rank int, quota long")
+    parts = rows_of(split_quotas(sources, 40, seed=5), "source_rank", "first", "quota", "shard")
+
+    slots, blocks = defaultdict(list), Counter()
+    for source, first, quota, shard in parts:
+        slots[source].extend(range(first, first + quota))
+        blocks[shard] += quota
+    assert [slots[source] for source in range(301)] == [list(range(quota)) for quota in quotas]
+    assert sorted(blocks) == list(range(-(-sum(quotas) // 40)))
+    assert set(blocks.values()) <= {39, 40}
+
+
+def test_more_sources_than_a_broadcast_or_a_tree_holds_meet_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 100)
+    dice = random.Random(6)
+    sources = [*(f"site {n}" for n in range(2_500)), *["hot"] * 1_200, "", None]
+    rows = [(n, prose(dice, dice.randint(0, 30)), None, source) for n, source in enumerate(sources)]
+    report = mix_sources(documents(spark, rows), cycling_weights(3, 1, 2), 1.5, 2).report()
+    check_report(report.toArrow(), [(n, text, source) for n, text, _, source in rows])
+
+
+def test_a_budget_beyond_all_caps_takes_every_weighted_source_in_full(spark):
+    docs = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y"), (3, "d", None, "z")])
+    report = mix_sources(docs, named_weights({"x": 1, "y": 5}), budget=9, max_epochs=2).report()
+    assert rows_of(report, "doc_id", "target", "taken") == [(1, 4, 4), (2, 2, 2), (3, 0, 0)]

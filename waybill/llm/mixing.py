@@ -6,10 +6,11 @@
 3. A binary tree splits the quotas among the shards. Each node draws its left half from the
    multivariate hypergeometric distribution, so a shard's make-up is distributed as if all blocks
    had been shuffled together, while every quota and every shard's block count is met exactly.
+   A tree holds a bounded bundle of sources; each further bundle has a tree of its own.
 4. Each shard takes its own range of every source's permuted blocks and shuffles them locally.
 
 All of this works on narrow rows, and all randomness comes from hashes, so retried tasks and reruns
-agree. A source of any size is spread over many tasks.
+agree. A source of any size is spread over many tasks, and there may be any number of sources.
 """
 
 import math
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.llm.rows import DOC_KEY, doc_key, id_of, text_of, with_documents
-from waybill.operators.groups import join_null_safe, shuffle_partitions
+from waybill.operators.groups import lookup, shuffle_partitions
+from waybill.operators.ordered import total, with_preceding
 from waybill.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# One row per source is ranked in a single task, broadcast, and held by the root of the tree.
-MAX_SOURCES = 20_000
+# A node of a tree is one row, with the quotas of at most so many sources.
+BUNDLE_SOURCES = 1024
 
 # A prime above any quota, so that multiplying by it permutes the blocks of every source.
 _PRIME = (1 << 61) - 1
@@ -119,21 +121,22 @@ def mix_sources(
         )
     )
     source_sizes = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    if source_sizes.count() > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
+    # A digest stands for the name, so that the number of sources bounds the size of a broadcast.
+    source_key = F.coalesce(F.unhex(F.sha2("source", 256)), F.lit(b"")).alias("source_key")
     sources = materialize(
         source_targets(source_sizes, weight, budget, max_epochs)
+        .select(source_key, "source_rank", "source_size", "target")
         .withColumn("words", F.round("target").cast("long"))
         .withColumn("quota", _div(F.col("words") + block_words - 1, block_words))
     )
-    sized = join_null_safe(sizes, F.broadcast(sources), ["source"], "inner")
+    sized = lookup(sizes.select("*", source_key), sources, ["source_key"], ["serial"], "inner")
 
     slots = split_quotas(sources, shard_blocks, seed).select(
         "source_rank",
         "shard",
         F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)).alias("slot"),
     )
-    # Spark takes whatever grows out of the tree's one root for small, and would broadcast it.
+    # Spark takes whatever grows out of a few roots for small, and would broadcast it.
     slots = slots.hint("merge")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "start"), "serial", "epoch")
     draws = (
@@ -150,40 +153,48 @@ def source_targets(
 ) -> DataFrame:
     """Add ``source_rank`` and ``target``: a share by weight, with what exceeds a cap reshared.
 
-    Suppose that the sources which fill up soonest, up to any one of them, are capped, and share
-    the rest among the others. The highest of the resulting words per weight is the true level.
+    The level, in words per weight, rises as sources fill up and leave the rest to the others.
+    Each rise is one aggregate over the sources. This is Newton's method, so a few are enough.
     """
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
+    named = source_sizes.withColumn("is_unnamed", F.col("source").isNull())
+    ranked = with_preceding(named, [], ["is_unnamed", "source"], {"source_rank": total(F.lit(1))})
+    weighed = materialize(ranked.drop("is_unnamed").withColumn("weight", weight))
+
     cap = F.col("source_size") * float(max_epochs)
-    filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_rank")
-    capped = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    sharing = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    words = F.sum("source_size").over(Window.partitionBy()) * float(budget)
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return (
-        source_sizes.withColumn("source_rank", F.row_number().over(by_name) - 1)
-        .withColumn("weight", weight)
-        .withColumn("level", F.try_divide(words - capped, sharing))
-        .withColumn("target", F.least(cap, level * F.col("weight")))
-        .drop("level")
-    )
+    words = F.sum("source_size") * float(budget)
+    level = 0.0
+    while True:
+        share = F.col("weight") * level
+        rest = words - F.sum(F.when(share >= cap, cap).otherwise(0))
+        sharing = F.sum(F.when(share < cap, F.col("weight")))
+        risen = weighed.agg(F.try_divide(rest, sharing)).first()[0] or 0.0
+        if not risen > level:
+            return weighed.withColumn("target", F.least(cap, share))
+        level = risen
 
 
 def split_quotas(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Per ``shard`` and ``source_rank``, the ``first`` of the ``quota`` slots that it gets."""
-    blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    shards = max(math.ceil(blocks / shard_blocks), 1)
-    low, high, parts = F.col("low"), F.col("high"), F.col("parts")
+    drawn_from = sources.where(F.col("quota") > 0)
+    count, blocks = drawn_from.agg(F.count("*"), F.sum("quota")).first()
+    shards = math.ceil((blocks or 1) / shard_blocks)
+    low, high, parts, bundle = F.col("low"), F.col("high"), F.col("parts"), F.col("bundle")
     middle = _div(low + high + 1, 2)
 
     def blocks_until(shard: Column) -> Column:
-        return _div(shard * blocks, shards) - _div(low * blocks, shards)
+        """What the shards from ``low`` on get of a bundle if all blocks are dealt in turn."""
+
+        def among_first(dealt: Column) -> Column:
+            last_lap = F.least(dealt % shards, shard) - F.least(dealt % shards, low)
+            return _div(dealt, shards) * (shard - low) + last_lap
+
+        return among_first(bundle["stop"]) - among_first(bundle["start"])
 
     def child(start: Column, stop: Column, share: Callable[[Column, Column], Column]) -> Column:
         shares = F.filter(F.zip_with(parts, "drawn", share), lambda part: part["quota"] > 0)
         return F.struct(start.alias("low"), stop.alias("high"), shares.alias("parts"))
 
-    node_seed = F.xxhash64(F.lit(seed), low, high)
+    node_seed = F.xxhash64(F.lit(seed), bundle, low, high)
     drawn = _draw_colours(parts["quota"], blocks_until(high), blocks_until(middle), node_seed)
     children = F.array(
         child(low, middle, lambda p, left: _part(p["source_rank"], p["first"], left)),
@@ -194,20 +205,30 @@ def split_quotas(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         ),
     )
 
-    zero = F.lit(0).cast("long")
-    whole = _part(F.col("source_rank"), zero, F.col("quota"))
-    nodes = sources.where(F.col("quota") > 0).agg(
-        zero.alias("low"),
-        (zero + shards).alias("high"),
-        F.sort_array(F.collect_list(whole)).alias("parts"),
-    )
+    nodes = _roots(drawn_from, math.ceil((count or 1) / BUNDLE_SOURCES), shards)
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = materialize(nodes).repartition(shuffle_partitions(nodes), "low")
-        nodes = nodes.withColumn("drawn", drawn).select(F.inline(children)).where(low < high)
+            nodes = materialize(nodes).repartition(shuffle_partitions(nodes), bundle, low)
+        split = nodes.withColumn("drawn", drawn).select(bundle, F.inline(children))
+        nodes = split.where(F.size(parts) > 0)
     return nodes.select(low.alias("shard"), F.inline(parts))
 
 
+def _roots(sources: DataFrame, bundles: int, shards: int) -> DataFrame:
+    """A node over all shards for each ``bundle``, which is named by its stretch of all blocks."""
+    zero = F.lit(0).cast("long")
+    bundled = sources.groupBy((F.col("source_rank") % bundles).alias("number"))
+    stop = F.sum("blocks").over(Window.orderBy("number"))
+    stretch = F.struct((stop - F.col("blocks")).alias("start"), stop.alias("stop"))
+    stretches = bundled.agg(F.sum("quota").alias("blocks")).withColumn("bundle", stretch)
+    parts = F.sort_array(F.collect_list(_part(F.col("source_rank"), zero, F.col("quota"))))
+    return (
+        bundled.agg(parts.alias("parts"))
+        .join(stretches, "number")
+        .select("bundle", zero.alias("low"), (zero + shards).alias("high"), "parts")
+    )
+
+
 def _part(source_rank: Column, first: Column, quota: Column) -> Column:
     return F.struct(source_rank.alias("source_rank"), first.alias("first"), quota.alias("quota"))
 
