@@ -85,6 +85,22 @@ def test_containers_inside_an_article_do_not_cut_off_its_short_ends(spark, weigh
     assert text.startswith("Hi\n\nMany") and text.endswith("article.\n\nBye")
 
 
+def test_an_article_survives_a_wrapper_that_looks_like_furniture(spark, weights):
+    body = (
+        "<header><h1>Hi</h1></header><p>Some words.</p><div class=ad>Buy</div><p>More.</p>"
+        "</article><div class=sidebar><article><h1>Other</h1><p>Not this.</p></article></div>"
+    )
+    cases = {
+        '<div class="content-sidebar-wrap"><article>': "Hi\n\nSome words.\n\nMore.",
+        '<form id="page"><nav>Home</nav><article>': "Hi\n\nSome words.\n\nMore.",
+        '<article class="post tag-social">': "Hi\n\nSome words.\n\nMore.",
+        '<p>The real text.</p><div class="related"><article>': "The real text.",
+        "<aside><article>": "",
+        "<div hidden><article>": "",
+    }
+    assert extract(spark, weights, [start + body for start in cases]) == list(cases.values())
+
+
 def test_odd_pages(spark, weights):
     long = prose(random.Random(7), 100_000)
     cases = {

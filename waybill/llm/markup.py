@@ -60,6 +60,7 @@ class _Element(NamedTuple):
     is_furniture: bool
     marker: str | None
     words: str
+    may_wrap: bool = True
 
 
 class _OpenElements:
@@ -81,11 +82,25 @@ class _OpenElements:
                 return element
         return self.stack[-1]
 
+    def unwrap(self) -> None:
+        self.stack = [element._replace(is_furniture=False) for element in self.stack]
+
 
 def tokenize(html: str) -> list[Token]:
-    """The tokens in page order. A piece of furniture is one tag, with nothing inside."""
-    tokens, elements, block = [], _OpenElements(), 0
+    """The tokens in page order. A piece of furniture is one tag, with nothing inside.
+
+    Some layouts wrap everything in a form, or in a name such as ``content-sidebar-wrap``. If no
+    prose is left, the elements around the first headline of an ``<article>`` count as wrappers.
+    """
     parts = _MARKUP.split(html) + [None] * _MARKUP.groups
+    tokens = _read(parts, seeks_wrappers=False)
+    if any(token.kind == "prose word" and not token.text.isspace() for token in tokens):
+        return tokens
+    return _read(parts, seeks_wrappers=True)
+
+
+def _read(parts: list[str | None], seeks_wrappers: bool) -> list[Token]:
+    tokens, elements, block = [], _OpenElements(), 0
     for text, _, closing, name, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         around = elements.stack[-1]
         if text and not around.is_furniture:
@@ -101,6 +116,9 @@ def tokenize(html: str) -> list[Token]:
                 elements.close("p")
             if name in ITEMS and elements.stack[-1].name in ITEMS:
                 elements.close(elements.stack[-1].name)
+            if seeks_wrappers and name == "h1" and around.marker == "article" and around.may_wrap:
+                elements.unwrap()
+                seeks_wrappers = False
             around = elements.stack[-1]
             element = _element(name, attributes, around)
             if name not in VOID and not (name == "svg" and attributes.endswith("/")):
@@ -145,7 +163,9 @@ def _element(name: str, attributes: str, around: _Element) -> _Element:
     is_furniture = bool(around.is_furniture or signs or is_hidden)
     part = _part(name, around)
     words = around.words if part is None or around.words == "link word" else f"{part} word"
-    return _Element(name, is_furniture, "article" if name == "article" else around.marker, words)
+    marker = "article" if name == "article" else around.marker
+    may_wrap = around.may_wrap and not is_hidden and (name == "form" or name not in signs)
+    return _Element(name, is_furniture, marker, words, may_wrap)
 
 
 def _part(name: str, around: _Element) -> str | None:
